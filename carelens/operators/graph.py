@@ -12,24 +12,34 @@ def components_through_hubs(links: DataFrame, node: str, hub: str) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``links`` holds (node, hub) pairs; two nodes are connected when they share a
-    hub, transitively.  Minimum-label propagation: each round takes, per hub,
-    the least label of its nodes and, per node, the least label of its hubs.
-    Both steps are aggregations combined map-side, so a hub shared by a large
-    share of all nodes stays cheap.  Rounds repeat until no label changes (the
-    number of rounds follows the component diameter); each round's labels are
-    checkpointed to the shared folder to keep the plan short.
+    hub, transitively.  Each round does minimum-label propagation (per hub the
+    least label of its nodes, per node the least label of its hubs) followed by
+    pointer jumping (a node also takes the label of its label), which shortens
+    long chains geometrically.  Propagation steps are aggregations combined
+    map-side, so a hub shared by a large share of all nodes stays cheap.
+    Rounds repeat until no label changes; each round's labels are checkpointed
+    to the shared folder, which cuts the lineage and survives lost executors.
+
+    Labels only decrease and are always ids of nodes in the same component, so
+    at the fixpoint every component carries its smallest id.
 
     Output: node, component.
     """
     shared_dir(links.sparkSession)
     edges = links.select(F.col(node).alias("n"), F.col(hub).alias("h")).dropDuplicates().checkpoint()
-    labels = edges.select("n").distinct().withColumn("label", F.col("n"))
+    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     while True:
         hub_label = edges.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
-        new = edges.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("label")).checkpoint()
-        changed = new.alias("a").join(labels.alias("b"), "n").filter(F.col("a.label") < F.col("b.label"))
-        if changed.isEmpty():
-            labels = new
-            break
+        spread = edges.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("label"))
+        # pointer jumping: the label of my label is in my component too
+        jump = spread.select(F.col("n").alias("__via"), F.col("label").alias("__far"))
+        new = (
+            spread.join(jump, F.col("label") == F.col("__via"), "left")
+            .select("n", F.least("label", F.coalesce("__far", "label")).alias("label"))
+            .checkpoint()
+        )
+        moved = new.alias("a").join(labels.alias("b"), "n").filter(F.col("a.label") < F.col("b.label"))
         labels = new
+        if moved.isEmpty():
+            break
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

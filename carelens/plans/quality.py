@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
+    MapType,
     NumericType,
     StringType,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
@@ -36,48 +39,82 @@ def _text(col: str, dtype) -> F.Column:
     return c.cast("string")
 
 
+def _distinct_key(name: str, dtype) -> F.Column:
+    """A text key equal for two values exactly when the values are equal."""
+    c = F.col(name)
+    if isinstance(dtype, StringType):
+        return c
+    if isinstance(dtype, ArrayType | StructType | MapType):
+        return F.to_json(c)
+    return c.cast("string")
+
+
 def column_profile(src: SourceTables, s: Settings = DEFAULT, tables=schemas.TABLES) -> DataFrame:
     """Per (table, column): rows, NULLs, distinct non-NULL values, and the
     smallest and largest value as text (numbers, dates, timestamps, strings).
 
-    One aggregation per table computes every column; lists and structs are
-    compared as whole values.
+    Per table, counts and ranges come from one global aggregation (no
+    shuffle), and distinct counts from one unpivot of (column, value key)
+    de-duplicated in a single shuffle, so the work is linear in the cells
+    however many columns a table has.  Lists and structs are compared as
+    whole values.
     """
     parts = []
     for t in tables:
         df = src.table(t)
+        fields = df.schema.fields
         aggs = [F.count(F.lit(1)).alias("__rows")]
-        for f in df.schema.fields:
-            aggs += [F.count(F.col(f.name)).alias(f"{f.name}__nn"), F.count_distinct(F.col(f.name)).alias(f"{f.name}__nd")]
-            if isinstance(f.dataType, NumericType | DateType | TimestampType | TimestampNTZType | StringType):
+        for f in fields:
+            aggs.append(F.count(F.col(f.name)).alias(f"{f.name}__nn"))
+            if _ranged(f.dataType):
                 aggs += [F.min(f.name).alias(f"{f.name}__min"), F.max(f.name).alias(f"{f.name}__max")]
         prof = df.agg(*aggs)
         rows = []
-        for f in df.schema.fields:
-            ranged = isinstance(f.dataType, NumericType | DateType | TimestampType | TimestampNTZType | StringType)
+        for f in fields:
             rows.append(
                 F.struct(
                     F.lit(f.name).alias("columnName"),
                     (F.col("__rows") - F.col(f"{f.name}__nn")).alias("nullCount"),
-                    F.col(f"{f.name}__nd").alias("distinctCount"),
-                    (_text(f"{f.name}__min", f.dataType) if ranged else F.lit(None).cast("string")).alias("minValue"),
-                    (_text(f"{f.name}__max", f.dataType) if ranged else F.lit(None).cast("string")).alias("maxValue"),
+                    (_text(f"{f.name}__min", f.dataType) if _ranged(f.dataType) else F.lit(None).cast("string")).alias(
+                        "minValue"
+                    ),
+                    (_text(f"{f.name}__max", f.dataType) if _ranged(f.dataType) else F.lit(None).cast("string")).alias(
+                        "maxValue"
+                    ),
                 )
             )
+        counts = prof.select(F.col("__rows").alias("rowCount"), F.explode(F.array(*rows)).alias("__p")).select(
+            "rowCount", "__p.*"
+        )
+        cells = F.explode(
+            F.array(*[F.struct(F.lit(f.name).alias("c"), _distinct_key(f.name, f.dataType).alias("v")) for f in fields])
+        )
+        distinct = (
+            df.select(cells.alias("__cell"))
+            .select("__cell.c", "__cell.v")
+            .filter(F.col("v").isNotNull())
+            .distinct()
+            .groupBy(F.col("c").alias("__col"))
+            .agg(F.count(F.lit(1)).alias("distinctCount"))
+        )
         parts.append(
-            prof.select(F.col("__rows").alias("rowCount"), F.explode(F.array(*rows)).alias("__p")).select(
+            counts.join(distinct, F.col("columnName") == F.col("__col"), "left").select(
                 F.lit(t).alias("tableName"),
-                "__p.columnName",
+                "columnName",
                 "rowCount",
-                F.col("__p.nullCount").cast("bigint").alias("nullCount"),
-                F.col("__p.distinctCount").cast("bigint").alias("distinctCount"),
-                "__p.minValue",
-                "__p.maxValue",
+                F.col("nullCount").cast("bigint").alias("nullCount"),
+                F.coalesce("distinctCount", F.lit(0)).cast("bigint").alias("distinctCount"),
+                "minValue",
+                "maxValue",
             )
         )
     return _union(parts)
 
 
+def _ranged(dtype) -> bool:
+    return isinstance(dtype, NumericType | DateType | TimestampType | TimestampNTZType | StringType)
+
+
 # Referencing column -> (target table, target code set or None).
 REFERENCES: tuple[tuple[str, str, str, str | None], ...] = (
     ("care_allocations", "clientObjectId", "care_recipients", None),

@@ -21,6 +21,26 @@ class MissingColumnsError(ValueError):
     """A source table lacks declared columns."""
 
 
+# Footer schemas already checked in this process, by (path, modification time).
+_CHECKED: dict[tuple[str, int], tuple[str, ...]] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
+def file_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names stored in a Parquet table (read from its footer once per
+    version of the path)."""
+    key = (path, _modified(spark, path))
+    if key not in _CHECKED:
+        _CHECKED[key] = tuple(spark.read.parquet(path).columns)
+    return _CHECKED[key]
+
+
 class SourceTables:
     """Name -> DataFrame resolver for the source extracts.
 
@@ -53,7 +73,15 @@ class SourceTables:
         if name in self.loaders:
             return self.loaders[name]()
         if self.kind == "parquet":
-            return self.spark.read.parquet(self.path(name))
+            declared = schemas.SCHEMAS.get(name)
+            path = self.path(name)
+            if declared is None:
+                return self.spark.read.parquet(path)
+            missing = sorted(set(declared.fieldNames()) - set(file_columns(self.spark, path)))
+            if missing:
+                raise MissingColumnsError(f"table {name!r} lacks columns {missing}")
+            # the declared schema spares a footer read per query
+            return self.spark.read.schema(declared).parquet(path)
         if self.kind == "catalog":
             return self.spark.table(f"{self.root}.{name}" if self.root else name)
         raise KeyError(f"no loader for table {name!r}")
