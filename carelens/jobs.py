@@ -13,7 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.plans import approx, careplans, cohorts, contacts, documents, funding, groups, locations, periods, quality, reports
+from carelens.operators.joins import add_all_client_info
+from carelens.session import stable_folder
 from carelens.settings import Settings
+from carelens.sources import checks, ingest, snapshot
+from carelens.sources.sql import sql_over_sources
 from carelens.sources.tables import SourceTables, parquet_sources
 
 
@@ -291,3 +295,47 @@ def heavy_notification_clients(spark: SparkSession, source_dir: str, share: floa
 
 def allocation_duration_quantiles(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
     return approx.allocation_duration_quantiles(*_ctx(spark, source_dir, **kw))
+
+
+# -- sources -------------------------------------------------------------------
+
+def source_table_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which expected tables exist in ``source_dir`` and which columns they lack."""
+    return checks.source_table_check(parquet_sources(spark, source_dir))
+
+
+def ingest_source_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate every extract, write clean and quarantined rows, report counts.
+
+    Without ``out_dir`` the output goes to a folder below spark.checkpoint.dir
+    that is fixed for this source folder, so reruns replace it.
+    """
+    out = out_dir or stable_folder(spark, "ingest", source_dir)
+    return ingest.ingest_source_tables(parquet_sources(spark, source_dir), out)
+
+
+def snapshot_source_table(
+    spark: SparkSession, source_dir: str, table: str = "client_notifications", target: str | None = None
+) -> DataFrame:
+    """Copy one source table into a Parquet snapshot and return the snapshot.
+
+    Parquet extracts are read in parallel by file splits; for a database use
+    ``carelens.sources.snapshot.read_jdbc_split`` as the reader.
+    """
+    out = target or stable_folder(spark, "snapshot", source_dir, table)
+    return snapshot.write_snapshot(parquet_sources(spark, source_dir).table(table), out)
+
+
+ORDERS_PER_CLIENT_SQL = """
+SELECT clientObjectId, COUNT(*) AS orders, MIN(beginDate) AS firstOrder
+FROM care_orders
+WHERE clientObjectId IS NOT NULL
+GROUP BY clientObjectId
+"""
+
+
+def ad_hoc_sql(spark: SparkSession, source_dir: str, query: str = ORDERS_PER_CLIENT_SQL, args: dict | None = None) -> DataFrame:
+    """Run user SQL over the source tables and append the six client identity
+    and contact columns to the client-keyed result."""
+    src = parquet_sources(spark, source_dir)
+    return sql_over_sources(src, query, args).transform(lambda df: add_all_client_info(df, src.table("care_recipients")))

@@ -596,6 +596,47 @@ HEAVY_NOTIFICATION_CLIENTS = """
 SELECT clientObjectId, CAST(count(*) AS DOUBLE) AS rowsEstimate FROM client_notifications
 GROUP BY clientObjectId HAVING count(*) >= 0.01 * (SELECT count(*) FROM client_notifications)"""
 
+
+# -- sources ----------------------------------------------------------------------
+
+
+def _ingest_sql() -> str:
+    parts = []
+    for t in schemas.TABLES:
+        key = schemas.KEYS[t]
+        if t in schemas.UNIQUE:
+            bad = f"{key} IS NULL OR {key} IN (SELECT {key} FROM {t} GROUP BY {key} HAVING count(*) > 1)"
+        else:
+            bad = f"{key} IS NULL"
+        parts.append(
+            f"SELECT '{t}' AS tableName, count(*) AS rowsRead, count(*) FILTER (WHERE NOT ({bad})) AS rowsWritten, "
+            f"count(*) FILTER (WHERE {bad}) AS rowsQuarantined FROM {t}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+INGEST_SOURCE_TABLES = _ingest_sql()
+
+SOURCE_TABLE_CHECK = (
+    "WITH declared(tableName, columnName) AS (VALUES "
+    + ", ".join(f"('{t}', '{c}')" for t in schemas.TABLES for c in schemas.SCHEMAS[t].fieldNames())
+    + """),
+stored AS (SELECT table_name, column_name FROM information_schema.columns)
+SELECT d.tableName, true AS present,
+       coalesce(list(d.columnName ORDER BY d.columnName) FILTER (WHERE s.column_name IS NULL), []) AS missingColumns
+FROM declared d LEFT JOIN stored s ON s.table_name = d.tableName AND s.column_name = d.columnName
+GROUP BY d.tableName"""
+)
+
+SNAPSHOT_SOURCE_TABLE = "SELECT * FROM client_notifications"
+
+AD_HOC_SQL = """
+SELECT o.clientObjectId, o.orders, o.firstOrder, c.identificationNo, c.bsn AS clientBsn, c.name AS clientName,
+       c.gender AS clientGender, c.emailAddress AS clientEmail, c.mobilePhone AS clientMobile
+FROM (SELECT clientObjectId, count(*) AS orders, min(beginDate) AS firstOrder FROM care_orders
+      WHERE clientObjectId IS NOT NULL GROUP BY clientObjectId) o
+LEFT JOIN care_recipients c ON c.objectId = o.clientObjectId"""
+
 # Query name -> statement.
 BY_QUERY: dict[str, str] = {
     "all_clients": ALL_CLIENTS,
@@ -657,4 +698,8 @@ BY_QUERY: dict[str, str] = {
     "ward_occupancy": WARD_OCCUPANCY,
     "monthly_ward_census": MONTHLY_WARD_CENSUS,
     "heavy_notification_clients": HEAVY_NOTIFICATION_CLIENTS,
+    "ingest_source_tables": INGEST_SOURCE_TABLES,
+    "source_table_check": SOURCE_TABLE_CHECK,
+    "snapshot_source_table": SNAPSHOT_SOURCE_TABLE,
+    "ad_hoc_sql": AD_HOC_SQL,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/carelens/{purpose}/{uuid.uuid4().hex}"
+
+
+def stable_folder(spark: SparkSession, purpose: str, *identity: str) -> str:
+    """A folder below the shared folder that is the same for the same inputs,
+    so that a rerun replaces its earlier output."""
+    digest = hashlib.sha1("\x00".join(identity).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/carelens/{purpose}/{digest}"
