@@ -12,7 +12,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens.plans import approx, careplans, cohorts, contacts, documents, funding, groups, locations, periods, quality, reports
+from carelens.plans import (
+    approx,
+    careplans,
+    cohorts,
+    contacts,
+    documents,
+    extract,
+    funding,
+    groups,
+    locations,
+    model,
+    periods,
+    quality,
+    reports,
+)
 from carelens.operators.joins import add_all_client_info
 from carelens.session import stable_folder
 from carelens.settings import Settings
@@ -339,3 +353,16 @@ def ad_hoc_sql(spark: SparkSession, source_dir: str, query: str = ORDERS_PER_CLI
     and contact columns to the client-keyed result."""
     src = parquet_sources(spark, source_dir)
     return sql_over_sources(src, query, args).transform(lambda df: add_all_client_info(df, src.table("care_recipients")))
+
+
+# -- exploration and prediction -------------------------------------------------
+
+def pseudonymised_extract(spark: SparkSession, source_dir: str, fraction: float = 0.01, salt: str = "", **kw) -> DataFrame:
+    """A keyed-hash sample of clients without direct identifiers.  Pass a
+    secret ``salt`` in production so pseudonyms cannot be recomputed."""
+    return extract.pseudonymised_extract(*_ctx(spark, source_dir, **kw), fraction=fraction, salt=salt)
+
+
+def careplan_signature_model(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
+    """Probability that each active care plan stays unsigned."""
+    return model.careplan_signature_model(*_ctx(spark, source_dir, **kw))
