@@ -100,3 +100,42 @@ def inner_join_on(left: DataFrame, right: DataFrame, left_on: str, right_on: str
 def with_tag(df: DataFrame, tag_column: str, tag: int) -> DataFrame:
     """Rows whose tag list contains ``tag``; repeated tags do not repeat rows."""
     return df.filter(F.coalesce(F.array_contains(F.col(tag_column), F.lit(tag)), F.lit(False)))
+
+
+def add_identification_number(df: DataFrame, clients: DataFrame) -> DataFrame:
+    return add_client_columns(df, clients, [("identificationNo", "identificationNo")])
+
+
+def add_client_bsn(df: DataFrame, clients: DataFrame) -> DataFrame:
+    return add_client_columns(df, clients, [("bsn", "clientBsn")])
+
+
+def add_client_name(df: DataFrame, clients: DataFrame) -> DataFrame:
+    return add_client_columns(df, clients, [("name", "clientName")])
+
+
+def add_client_gender(df: DataFrame, clients: DataFrame) -> DataFrame:
+    return add_client_columns(df, clients, [("gender", "clientGender")])
+
+
+def add_client_email(df: DataFrame, clients: DataFrame) -> DataFrame:
+    return add_client_columns(df, clients, [("emailAddress", "clientEmail")])
+
+
+def add_client_mobile(df: DataFrame, clients: DataFrame) -> DataFrame:
+    return add_client_columns(df, clients, [("mobilePhone", "clientMobile")])
+
+
+def lookup_chain(df: DataFrame, steps: Sequence[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Successive left joins through lookup tables.
+
+    Each step is (lookup table, column of the running result, key column of
+    the lookup); the lookup's key column is dropped after the join, its other
+    columns are appended.
+    """
+    out = df
+    for i, (lookup, left_col, key_col) in enumerate(steps):
+        k = f"__lookup_key_{i}"
+        right = lookup.withColumnRenamed(key_col, k)
+        out = out.join(right, F.col(left_col) == F.col(k), "left").drop(k)
+    return out

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import equals_ci, not_ended
+from carelens.operators.clients import clients_per_location
 from carelens.operators.hierarchy import ancestry
 from carelens.operators.history import distinct_count_null_as_value
 from carelens.operators.intervals import far_future
@@ -114,7 +115,9 @@ def cohort_client_locations(src: SourceTables, s: Settings, cohort: str) -> Data
     (allocation, assignment) pairs: a semi join against the clients in care.
     """
     locs, id_col, name_col, out = _cohort_locations(src, s, cohort)
-    assigned = _assigned(src, s, locs, id_col, name_col, out).select(KEY, "locationObjectId", out).distinct()
+    names = locs.select(F.col(id_col).alias("__lid"), F.col(name_col).alias(out)).distinct()
+    where = main_assignments(src, s).select(KEY, "locationObjectId").distinct()
+    assigned = where.join(names, F.col("locationObjectId") == F.col("__lid"), "inner").drop("__lid")
     care = clients_in_care(src, s).select(F.col(KEY).alias("__care_client")).distinct()
     return assigned.join(care, F.col(KEY).eqNullSafe(F.col("__care_client")), "left_semi")
 
@@ -126,13 +129,7 @@ def census(src: SourceTables, s: Settings, cohort: str) -> DataFrame:
     client gets 0.
     """
     name = _cohort_locations(src, s, cohort)[3]
-    pairs = cohort_client_locations(src, s, cohort)
-    return (
-        pairs.filter(F.col(name).isNotNull())
-        .groupBy(name)
-        .agg(F.count_distinct(F.col(KEY)).alias("clients"))
-        .orderBy(name)
-    )
+    return clients_per_location(cohort_client_locations(src, s, cohort), name)
 
 
 def residential_clients(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions import contains_any_ci, not_ended, usable_text
 from carelens.operators.history import latest_with_ties
+from carelens.operators.joins import lookup_chain
 from carelens.plans import cohorts as C
 from carelens.plans.locations import employees
 from carelens.settings import DEFAULT, Settings
@@ -49,10 +50,8 @@ def _legal_persons(src: SourceTables, s: Settings) -> DataFrame:
     cats = src.codes("relation_category").select(
         F.col("objectId").alias("__category_id"), F.col("description").alias("relatieCategorie")
     )
-    cp = src.table("contact_persons")
-    return cp.join(types, F.col("clientContactRelationTypeId") == F.col("__type"), "inner").join(
-        cats, F.col("__category") == F.col("__category_id"), "left"
-    )
+    cp = src.table("contact_persons").join(types, F.col("clientContactRelationTypeId") == F.col("__type"), "inner")
+    return lookup_chain(cp, [(cats, "__category", "__category_id")])
 
 
 def legal_representatives(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:

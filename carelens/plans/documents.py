@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import contains_any_ci, contains_flag
+from carelens.operators.aggregates import presence_flag
+from carelens.operators.filters import filter_codes
 from carelens.operators.history import latest_with_ties, pick_one_per_key
 from carelens.operators.joins import with_tag
 from carelens.settings import DEFAULT, Settings
@@ -41,14 +43,10 @@ def care_agreements(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
 def calculation_modules(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     """Clients with a non-deleted calculation-module document and its latest
     update time."""
-    f = src.table("client_files")
+    f = filter_codes(src.table("client_files"), "status", [s.deleted_status], negate=True)
     frag = [s.calc_module_fragment]
-    cand = f.filter(
-        F.col("status").isNotNull()
-        & (F.col("status") != s.deleted_status)
-        & (contains_any_ci("filename", frag) | contains_any_ci("description", frag))
-    )
-    return cand.groupBy(KEY).agg(F.max("updatedAt").alias("updatedAt")).withColumn("Rekenmodule", F.lit(True))
+    mentions = contains_any_ci("filename", frag) | contains_any_ci("description", frag)
+    return presence_flag(f, KEY, mentions, "updatedAt", "Rekenmodule")
 
 
 def admission_notifications(src: SourceTables, s: Settings = DEFAULT, strict: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import not_ended, relabel_containing
+from carelens.operators.filters import exclude_values
 from carelens.settings import DEFAULT, Settings
 from carelens.sources.tables import SourceTables
 
@@ -22,9 +23,8 @@ def finance_labels(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     Descriptions equal (exactly) to an excluded kind are dropped; NULL stays.
     Then the relabelling rules run in order on the remaining descriptions.
     """
-    ft = src.codes("finance_type")
-    keep = F.col("description").isNull() | ~F.col("description").isin(list(s.excluded_funding))
-    return ft.filter(keep).select(
+    ft = exclude_values(src.codes("finance_type"), "description", s.excluded_funding)
+    return ft.select(
         F.col("objectId").alias("__finance_type"),
         relabel_containing("description", s.funding_labels).alias("indication"),
     )

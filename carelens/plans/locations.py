@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions import contains_any_ci, like_any_ci, not_empty_string
+from carelens.functions import contains_any_ci
+from carelens.operators.filters import drop_empty, filter_codes, match_text, require_present
 from carelens.operators.hierarchy import ancestry, rooms_with_ward_and_site, self_and_children
 from carelens.operators.joins import exclude_members
 from carelens.settings import DEFAULT, Settings
@@ -80,16 +81,16 @@ def residential_sites(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
 
 def home_care_locations(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     """Locations on the home-care id list, whatever their type or name."""
-    loc = src.table("care_locations")
-    return loc.filter(F.col("objectId").isin(list(s.home_care_ids))).select(
+    loc = filter_codes(src.table("care_locations"), "objectId", s.home_care_ids)
+    return loc.select(
         F.col("objectId").alias("locationId"), F.col("name").alias("locatieNaam")
     )
 
 
 def psychogeriatric_wards(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     """Locations on the psychogeriatric ward id list (no rental exclusion)."""
-    loc = src.table("care_locations")
-    return loc.filter(F.col("objectId").isin(list(s.pg_ward_ids))).select(
+    loc = filter_codes(src.table("care_locations"), "objectId", s.pg_ward_ids)
+    return loc.select(
         F.col("objectId").alias("afdelingId"), F.col("name").alias("afdelingNaam")
     )
 
@@ -99,16 +100,16 @@ def employees(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
 
     NULL and blank-only emails are kept, as stored.
     """
-    staff = src.table("staff_members")
-    return staff.filter(F.col("dateOfBirth").isNotNull() & not_empty_string("emailAddress")).select(
+    staff = drop_empty(require_present(src.table("staff_members"), "dateOfBirth"), "emailAddress")
+    return staff.select(
         F.col("objectId").alias("employeeObjectId"), F.col("emailAddress").alias("employeeEmail")
     )
 
 
 def locations_by_name(src: SourceTables, s: Settings = DEFAULT, patterns: Sequence[str] = ("%Huur%",)) -> DataFrame:
     """Locations whose whole name matches any SQL LIKE pattern, ignoring case."""
-    loc = src.table("care_locations")
-    return loc.filter(like_any_ci("name", patterns)).select(
+    loc = match_text(src.table("care_locations"), ["name"], patterns)
+    return loc.select(
         F.col("objectId").alias("locationId"), F.col("name").alias("locatieNaam"), "type"
     )
 
