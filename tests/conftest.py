@@ -21,6 +21,5 @@ def spark(tmp_path_factory):
     # tests set their own shared folder only when the session has none
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         d = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", d)
         session.sparkContext.setCheckpointDir(d)
     yield session
