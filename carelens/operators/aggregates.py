@@ -26,6 +26,36 @@ def presence_flag(df: DataFrame, key: str, predicate: Column, ts: str, flag: str
     return df.filter(predicate).groupBy(key).agg(F.max(ts).alias(ts)).withColumn(flag, F.lit(True))
 
 
+def override_where(df: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:
+    """Set several columns to new values on the rows meeting ``condition``.
+
+    The condition is evaluated once on the incoming row, before any column
+    changes, so a condition on a column that is itself overridden still sees
+    its old value for every assignment.
+    """
+    flag = "__override_where"
+    out = df.withColumn(flag, condition).withColumns(
+        {name: F.when(F.col(flag), value).otherwise(F.col(name)) for name, value in values.items()}
+    )
+    return out.drop(flag)
+
+
 def sort_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Ascending sort by code point, NULLs last."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+
+
+def sorted_list_agg(df: DataFrame, key: str, value: str, sep: str = ", ") -> DataFrame:
+    """Per non-NULL key: its distinct non-NULL values, sorted by code point and
+    joined by ``sep``; NULL when it has none.
+
+    The per-key set is bounded by the number of distinct labels, and sets are
+    merged map-side, so a key owning many rows stays cheap.
+    """
+    labels = F.array_sort(F.collect_set(F.col(value)))
+    return (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(labels.alias("__labels"))
+        .select(key, F.when(F.size("__labels") > 0, F.array_join("__labels", sep)).alias(value))
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import not_ended, relabel_containing
+from carelens.operators.aggregates import sorted_list_agg
 from carelens.operators.filters import exclude_values
 from carelens.settings import DEFAULT, Settings
 from carelens.sources.tables import SourceTables
@@ -56,22 +57,6 @@ def indication_history(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def sorted_label_list(df: DataFrame, key: str, value: str, sep: str = ", ") -> DataFrame:
-    """Per non-NULL key: its distinct non-NULL values, sorted by code point and
-    joined by ``sep``; NULL when it has none.
-
-    The per-key set is bounded by the number of distinct labels, and sets are
-    merged map-side, so a key owning many rows stays cheap.
-    """
-    labels = F.array_sort(F.collect_set(F.col(value)))
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(labels.alias("__labels"))
-        .select(key, F.when(F.size("__labels") > 0, F.array_join("__labels", sep)).alias(value))
-    )
-
-
 def indications_per_client(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     """One line per client with its distinct current funding labels."""
-    return sorted_label_list(indications(src, s), KEY, "indication")
+    return sorted_list_agg(indications(src, s), KEY, "indication")

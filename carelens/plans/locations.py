@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import contains_any_ci
+from carelens.operators.aggregates import override_where
 from carelens.operators.filters import drop_empty, filter_codes, match_text, require_present
 from carelens.operators.hierarchy import ancestry, rooms_with_ward_and_site, self_and_children
 from carelens.operators.joins import exclude_members
@@ -52,12 +53,10 @@ def residential_rooms(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
         )
         rooms = rooms.join(target, F.col("locationId") == F.col("__repair_site"), "left")
         repair_name = F.col("__repair_name")
-    at_site = F.col("locationId") == F.lit(s.repair_site_id)
-    rooms = rooms.withColumns(
-        {
-            "locationId": F.when(at_site, F.lit(s.repair_target_id).cast("bigint")).otherwise(F.col("locationId")),
-            "locatieNaam": F.when(at_site, repair_name).otherwise(F.col("locatieNaam")),
-        }
+    rooms = override_where(
+        rooms,
+        F.col("locationId") == F.lit(s.repair_site_id),
+        {"locationId": F.lit(s.repair_target_id).cast("bigint"), "locatieNaam": repair_name},
     )
     rooms = exclude_members(rooms, "kamerId", rental_locations(src, s), "locationId")
     return rooms.select(

@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from carelens.operators.aggregates import override_where, sorted_list_agg
 from carelens.operators.graph import components_through_hubs
 from carelens.operators.hierarchy import ancestry, self_and_children
 from carelens.operators.history import distinct_count_null_as_value, latest_with_ties, pick_one_per_key
@@ -154,3 +155,19 @@ def test_components_match_union_find(spark):
         groups.setdefault(find(n), set()).add(n)
     expected = {n: min(g) for g in groups.values() for n in g}
     assert got == expected
+
+
+def test_override_where_tests_the_row_before_any_change(spark):
+    df = spark.createDataFrame([(1, "one"), (2, "two"), (None, "none")], "site bigint, name string")
+    out = override_where(df, F.col("site") == 1, {"site": F.lit(9).cast("bigint"), "name": F.lit("nine")})
+    assert out.columns == ["site", "name"]
+    assert sorted(map(tuple, out.collect()), key=repr) == sorted([(9, "nine"), (2, "two"), (None, "none")], key=repr)
+
+
+def test_sorted_list_agg_drops_null_keys_and_values(spark):
+    df = spark.createDataFrame(
+        [(1, "b"), (1, "a"), (1, "b"), (1, None), (2, None), (None, "z"), (3, "Z"), (3, "a")],
+        "k bigint, v string",
+    )
+    out = {r.k: r.v for r in sorted_list_agg(df, "k", "v").collect()}
+    assert out == {1: "a, b", 2: None, 3: "Z, a"}
