@@ -32,21 +32,30 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _text(col: str, dtype) -> F.Column:
-    c = F.col(col)
+def _q(name: str) -> str:
+    """A column name quoted as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _text_sql(expr: str, dtype) -> str:
+    """SQL rendering a value as text: timestamps to the second, others cast."""
     if isinstance(dtype, TimestampNTZType | TimestampType):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    return c.cast("string")
+        return f"date_format({expr}, 'yyyy-MM-dd HH:mm:ss')"
+    return f"CAST({expr} AS STRING)"
 
 
-def _distinct_key(name: str, dtype) -> F.Column:
-    """A text key equal for two values exactly when the values are equal."""
-    c = F.col(name)
+def _distinct_key_sql(name: str, dtype) -> str:
+    """SQL for a text key equal for two values exactly when the values are equal."""
     if isinstance(dtype, StringType):
-        return c
+        return _q(name)
     if isinstance(dtype, ArrayType | StructType | MapType):
-        return F.to_json(c)
-    return c.cast("string")
+        return f"to_json({_q(name)})"
+    return f"CAST({_q(name)} AS STRING)"
 
 
 def column_profile(src: SourceTables, s: Settings = DEFAULT, tables=schemas.TABLES) -> DataFrame:
@@ -57,53 +66,45 @@ def column_profile(src: SourceTables, s: Settings = DEFAULT, tables=schemas.TABL
     shuffle), and distinct counts from one unpivot of (column, value key)
     de-duplicated in a single shuffle, so the work is linear in the cells
     however many columns a table has.  Lists and structs are compared as
-    whole values.
+    whole values.  The per-column expressions are written as SQL text, which
+    keeps plan building to a few calls per table even for wide tables.
     """
     parts = []
     for t in tables:
         df = src.table(t)
         fields = df.schema.fields
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for f in fields:
-            aggs.append(F.count(F.col(f.name)).alias(f"{f.name}__nn"))
-            if _ranged(f.dataType):
-                aggs += [F.min(f.name).alias(f"{f.name}__min"), F.max(f.name).alias(f"{f.name}__max")]
-        prof = df.agg(*aggs)
+        aggs = ["count(1) AS __rows"]
         rows = []
-        for f in fields:
+        cells = []
+        for i, f in enumerate(fields):
+            aggs.append(f"count({_q(f.name)}) AS __nn{i}")
+            if _ranged(f.dataType):
+                aggs += [f"min({_q(f.name)}) AS __min{i}", f"max({_q(f.name)}) AS __max{i}"]
+                lo, hi = _text_sql(f"__min{i}", f.dataType), _text_sql(f"__max{i}", f.dataType)
+            else:
+                lo = hi = "CAST(NULL AS STRING)"
             rows.append(
-                F.struct(
-                    F.lit(f.name).alias("columnName"),
-                    (F.col("__rows") - F.col(f"{f.name}__nn")).alias("nullCount"),
-                    (_text(f"{f.name}__min", f.dataType) if _ranged(f.dataType) else F.lit(None).cast("string")).alias(
-                        "minValue"
-                    ),
-                    (_text(f"{f.name}__max", f.dataType) if _ranged(f.dataType) else F.lit(None).cast("string")).alias(
-                        "maxValue"
-                    ),
-                )
+                f"named_struct('columnName', {_lit(f.name)}, 'nullCount', __rows - __nn{i}, "
+                f"'minValue', {lo}, 'maxValue', {hi})"
             )
-        counts = prof.select(F.col("__rows").alias("rowCount"), F.explode(F.array(*rows)).alias("__p")).select(
-            "rowCount", "__p.*"
-        )
-        cells = F.explode(
-            F.array(*[F.struct(F.lit(f.name).alias("c"), _distinct_key(f.name, f.dataType).alias("v")) for f in fields])
+            cells.append(f"named_struct('c', {_lit(f.name)}, 'v', {_distinct_key_sql(f.name, f.dataType)})")
+        counts = df.agg(*[F.expr(a) for a in aggs]).selectExpr(
+            "__rows AS rowCount", f"inline(array({', '.join(rows)}))"
         )
         distinct = (
-            df.select(cells.alias("__cell"))
-            .select("__cell.c", "__cell.v")
-            .filter(F.col("v").isNotNull())
+            df.selectExpr(f"inline(array({', '.join(cells)}))")
+            .filter("v IS NOT NULL")
             .distinct()
-            .groupBy(F.col("c").alias("__col"))
-            .agg(F.count(F.lit(1)).alias("distinctCount"))
+            .groupBy("c")
+            .agg(F.expr("count(1) AS distinctCount"))
         )
         parts.append(
-            counts.join(distinct, F.col("columnName") == F.col("__col"), "left").select(
-                F.lit(t).alias("tableName"),
+            counts.join(distinct, F.col("columnName") == F.col("c"), "left").selectExpr(
+                f"{_lit(t)} AS tableName",
                 "columnName",
                 "rowCount",
-                F.col("nullCount").cast("bigint").alias("nullCount"),
-                F.coalesce("distinctCount", F.lit(0)).cast("bigint").alias("distinctCount"),
+                "CAST(nullCount AS BIGINT) AS nullCount",
+                "CAST(coalesce(distinctCount, 0) AS BIGINT) AS distinctCount",
                 "minValue",
                 "maxValue",
             )
