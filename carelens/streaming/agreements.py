@@ -10,7 +10,7 @@ from carelens.functions import contains_flag
 from carelens.operators.history import pick_one_per_key
 from carelens.operators.joins import with_tag
 from carelens.settings import DEFAULT, Settings
-from carelens.streaming.history import append_new_rows, bucket_of, read_partitions, replace_partitions
+from carelens.streaming.history import bucket_of, read_partitions, rewrite_partitions
 
 SCHEMA = schemas.SCHEMAS["client_files"]
 CANDIDATE = ["clientObjectId", "employeeObjectId", "filename", "status", "updatedAt", "objectId"]
@@ -27,29 +27,34 @@ def maintain_care_agreements(
 ) -> DataFrame:
     """Merge batches of changed documents into the newest-agreement table.
 
-    Each batch keeps its agreement candidates (tagged, with updatedAt), at most
-    one per client, in a history bucketed by client; the touched buckets of the
-    target are then recomputed: per client the newest candidate, ties to the
-    highest objectId.  The result does not depend on batch boundaries, and a
-    replayed batch adds nothing to the history, so it changes nothing.
+    The newest agreement of a client is the largest of its candidates (tagged,
+    with updatedAt) by (updatedAt, objectId), and taking the largest is
+    associative and idempotent.  So the target table itself is the whole
+    state: each batch picks its best candidate per client, and the touched
+    client buckets of the target are rewritten with, per client, the larger of
+    the stored row and the batch's candidate.  A batch costs the size of the
+    touched buckets of the target (one row per client), not of the document
+    history; the result does not depend on batch boundaries, and a replayed
+    batch changes nothing.
     """
-    history = f"{work_dir}/candidates"
     target = f"{work_dir}/target"
+    stored = [*CANDIDATE, "Getekend", "bucket"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         cand = with_tag(batch, "tagIds", s.agreement_tag).filter(F.col("updatedAt").isNotNull()).select(*CANDIDATE)
         best = pick_one_per_key(cand, "clientObjectId", ["updatedAt", "objectId"])
-        rows = best.withColumn("bucket", bucket_of("clientObjectId", buckets))
-        touched = append_new_rows(rows, history, "bucket")
+        rows = best.select(
+            *CANDIDATE,
+            contains_flag("filename", s.signed_marker).alias("Getekend"),
+            bucket_of("clientObjectId", buckets).alias("bucket"),
+        )
+        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
         if not touched:
             return
-        known = read_partitions(spark, history, rows.schema, "bucket", touched)
-        newest = pick_one_per_key(known, "clientObjectId", ["updatedAt", "objectId"])
-        out = newest.select(
-            "clientObjectId", "employeeObjectId", "filename", "status", "updatedAt",
-            contains_flag("filename", s.signed_marker).alias("Getekend"), "bucket",
-        )
-        replace_partitions(out, target, "bucket")
+        old = read_partitions(spark, target, rows.schema, "bucket", touched)
+        merged = rows if old is None else rows.unionByName(old.select(*stored))
+        newest = pick_one_per_key(merged, "clientObjectId", ["updatedAt", "objectId"])
+        rewrite_partitions(newest.select(*stored), target, "bucket")
 
     q = (
         spark.readStream.schema(SCHEMA)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+
 def bucket_of(col: str, buckets: int) -> F.Column:
     """Stable hash bucket of a key (NULL keys get a bucket too)."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
@@ -51,3 +52,16 @@ def append_new_rows(batch: DataFrame, path: str, part_col: str) -> list:
 def replace_partitions(df: DataFrame, path: str, part_col: str) -> None:
     """Overwrite only the partitions present in ``df``."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path)
+
+
+def rewrite_partitions(df: DataFrame, path: str, part_col: str) -> None:
+    """Overwrite the partitions present in ``df`` when ``df`` is computed from
+    those same partitions.
+
+    Dynamic partition overwrite writes the new files to a staging folder and
+    removes the replaced partitions only when the job commits, so tasks that
+    are retried after a lost executor still read the old files.  Rows are
+    grouped by partition value first, so a partition's content (a share of a
+    per-key state table, not of a feed) is written by one task as one file.
+    """
+    replace_partitions(df.repartition(F.col(part_col)), path, part_col)

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from carelens import schemas
-from carelens.operators.history import latest_with_ties
 from carelens.settings import DEFAULT, Settings
-from carelens.streaming.history import append_new_rows, bucket_of, read_partitions, replace_partitions
+from carelens.streaming.history import (
+    append_new_rows,
+    bucket_of,
+    read_partitions,
+    replace_partitions,
+    rewrite_partitions,
+)
 
 SCHEMA = schemas.SCHEMAS["client_notifications"]
 COLUMNS = SCHEMA.fieldNames()
@@ -71,24 +77,61 @@ def maintain_admission_notifications(
 ) -> DataFrame:
     """Keep each client's latest-admission notifications current as rows arrive.
 
-    Every batch appends its new distinct rows to a history bucketed by client,
-    then recomputes the latest-admission rows of the touched buckets from the
-    history and replaces those buckets of the target.  Late rows therefore
-    count whenever they arrive: a newer admission replaces a client's rows, an
-    older one changes nothing.
+    The wanted rows of a client are all its distinct notifications at the time
+    of its newest admission notification.  Two tables hold the state: the
+    history of distinct rows, partitioned by month of createdAt, and the target
+    (the current rows, whole, partitioned by a client bucket).  Per batch:
+
+    * new distinct rows are appended to the history; only the months the batch
+      touches are read to recognise redelivered copies;
+    * a client whose newest admission time does not move keeps its stored rows
+      plus the batch's rows at that time;
+    * a client whose newest admission time moves gets the history's rows at the
+      new time, read from the batch's months only;
+    * the touched client buckets of the target are rewritten.
+
+    Late rows count whenever they arrive, and a batch costs the touched buckets
+    of the target plus the touched months of the history, not the whole feed.
+    A batch that is run again (after a failure, or replayed) changes nothing.
     """
     history = f"{work_dir}/history"
     target = f"{work_dir}/target"
+    key = "clientObjectId"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*COLUMNS).withColumn("bucket", bucket_of("clientObjectId", buckets))
-        touched = append_new_rows(rows, history, "bucket")
-        if not touched:
+        rows = batch.select(*COLUMNS).filter(F.col(key).isNotNull()).dropDuplicates()
+        months = append_new_rows(rows.withColumn("month", _month("createdAt")), history, "month")
+        if not months:
             return
-        known = read_partitions(spark, history, rows.schema, "bucket", touched)
-        is_admission = F.col("notificationTypeObjectId") == s.admission_type
-        latest = latest_with_ties(known, "clientObjectId", "createdAt", is_admission)
-        replace_partitions(latest.select("clientObjectId", "createdAt", "title", "subtitle", "bucket"), target, "bucket")
+        rows = rows.withColumn("bucket", bucket_of(key, buckets))
+        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+        old = read_partitions(spark, target, rows.schema, "bucket", touched)
+        if old is None:
+            old = spark.createDataFrame([], rows.schema)
+        clients = rows.select(F.col(key).alias("__c")).distinct()
+        stored = old.groupBy(F.col(key).alias("__c")).agg(F.max("createdAt").alias("__old"))
+        arrived = (
+            rows.filter(F.col("notificationTypeObjectId") == s.admission_type)
+            .groupBy(F.col(key).alias("__c"))
+            .agg(F.max("createdAt").alias("__new"))
+        )
+        times = clients.join(stored, "__c", "left").join(arrived, "__c", "left")
+        moves = F.col("__new").isNotNull() & (F.col("__old").isNull() | (F.col("__new") > F.col("__old")))
+        times = times.withColumn("__moves", moves)
+
+        at_time = (F.col(key) == F.col("__c")) & (F.col("createdAt") == F.col("__t"))
+        stay = times.filter(~F.col("__moves") & F.col("__old").isNotNull()).select("__c", F.col("__old").alias("__t"))
+        kept = old.unionByName(rows).join(stay, at_time, "left_semi").dropDuplicates()
+
+        # a new newest time is the time of a row of this batch, so it lies in
+        # one of the batch's months
+        moved = times.filter(F.col("__moves")).select("__c", F.col("__new").alias("__t"))
+        history_schema = rows.drop("bucket").withColumn("month", _month("createdAt")).schema
+        known = read_partitions(spark, history, history_schema, "month", months)
+        fresh = known.join(moved, at_time, "left_semi").select(*COLUMNS, bucket_of(key, buckets).alias("bucket"))
+
+        others = old.join(clients, F.col(key) == F.col("__c"), "left_anti")
+        rewrite_partitions(others.unionByName(kept).unionByName(fresh), target, "bucket")
 
     q = (
         read_feed(spark, landing_dir, files_per_batch)
@@ -98,7 +141,13 @@ def maintain_admission_notifications(
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(target).select("clientObjectId", "createdAt", "title", "subtitle")
+    stored = StructType([*SCHEMA.fields, StructField("bucket", IntegerType())])
+    return spark.read.schema(stored).parquet(target).select("clientObjectId", "createdAt", "title", "subtitle")
+
+
+def _month(col: str) -> F.Column:
+    """First day of the month of a timestamp column."""
+    return F.trunc(F.to_date(col), "month")
 
 
 def maintain_daily_counts(
@@ -120,7 +169,7 @@ def maintain_daily_counts(
     target = f"{work_dir}/counts"
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*COLUMNS).withColumn("month", F.trunc(F.to_date("createdAt"), "month"))
+        rows = batch.select(*COLUMNS).withColumn("month", _month("createdAt"))
         touched = append_new_rows(rows, history, "month")
         if not touched:
             return
