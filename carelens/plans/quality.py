@@ -139,24 +139,41 @@ REFERENCES: tuple[tuple[str, str, str, str | None], ...] = (
 
 def dangling_references(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     """Per referencing column: non-NULL references, those pointing at no row,
-    and distinct dangling values."""
-    parts = []
+    and distinct dangling values.
+
+    The referencing columns that point at the same target are stacked into
+    one (reference, value) table and matched against the target's distinct
+    keys in a single join, so each target is shuffled (or broadcast) once
+    however many columns refer to it.  Counting is one aggregation per
+    reference; a column without any non-NULL value still gets its row of
+    zeros.
+    """
+    by_target: dict[tuple[str, str | None], list[tuple[str, str]]] = {}
     for table, col, target, code_set in REFERENCES:
-        if code_set is None:
-            keys = src.table(target).select(F.col("objectId").alias("__target"))
-        else:
-            keys = src.codes(code_set).select(F.col("objectId").alias("__target"))
-        refs = src.table(table).select(F.col(col).alias("__ref")).filter(F.col("__ref").isNotNull())
-        j = refs.join(keys.distinct().withColumn("__hit", F.lit(True)), F.col("__ref") == F.col("__target"), "left")
+        by_target.setdefault((target, code_set), []).append((table, col))
+    parts = []
+    for (target, code_set), refs in by_target.items():
+        keys = src.table(target) if code_set is None else src.codes(code_set)
+        keys = keys.select(F.col("objectId").alias("__target")).distinct().withColumn("__hit", F.lit(True))
+        stacked = None
+        for table, col in refs:
+            one = src.table(table).select(F.lit(f"{table}.{col}").alias("reference"), F.col(col).alias("__ref"))
+            stacked = one if stacked is None else stacked.unionByName(one)
+        j = stacked.filter(F.col("__ref").isNotNull()).join(keys, F.col("__ref") == F.col("__target"), "left")
         dangling = F.col("__hit").isNull()
         parts.append(
-            j.agg(
+            j.groupBy("reference").agg(
                 F.count(F.lit(1)).alias("nonNullRefs"),
                 F.count(F.when(dangling, 1)).alias("dangling"),
                 F.count_distinct(F.when(dangling, F.col("__ref"))).alias("distinctDangling"),
-            ).select(F.lit(f"{table}.{col}").alias("reference"), "nonNullRefs", "dangling", "distinctDangling")
+            )
         )
-    return _union(parts)
+    names = src.spark.createDataFrame([(f"{t}.{c}",) for t, c, _, _ in REFERENCES], "reference string")
+    counts = _union(parts)
+    return names.join(counts, "reference", "left").select(
+        "reference",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("nonNullRefs", "dangling", "distinctDangling")],
+    )
 
 
 DUPLICATE_TABLES = ("care_allocations", "location_assignments", "care_orders", "employee_relations", "client_notifications")
