@@ -43,14 +43,14 @@ def heavy_notification_clients(src: SourceTables, s: Settings = DEFAULT, share:
     """Clients owning at least ``share`` of all notification rows.
 
     The per-client counts are exact (a partial aggregation bounded by the
-    number of clients) and compared with the total row count in the same plan.
+    number of clients) and compared with the total row count, a scalar
+    subquery of the same plan.
     """
     n = src.table("client_notifications")
     per = n.groupBy(KEY).agg(F.count(F.lit(1)).alias("__rows"))
-    total = n.agg(F.count(F.lit(1)).alias("__total")).withColumn("__one", F.lit(1))
-    # the total is one row (a global aggregate), so broadcasting it is bounded
-    per = per.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-    return per.filter(F.col("__rows") >= F.lit(share) * F.col("__total")).select(
+    # the total is a global aggregate, evaluated once as a scalar subquery
+    total = n.agg(F.count(F.lit(1))).scalar()
+    return per.filter(F.col("__rows") >= F.lit(share) * total).select(
         KEY, F.col("__rows").cast("double").alias("rowsEstimate")
     )
 

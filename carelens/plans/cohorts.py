@@ -207,11 +207,7 @@ def monthly_ward_census(
     else:
         last = F.last_day(F.lit(to_month).cast("date"))
         first = F.trunc(F.lit(from_month or to_month).cast("date"), "month")
-    months = (
-        src.spark.range(1)
-        .select(F.explode(F.sequence(first, F.trunc(last, "month"), F.expr("interval 1 month"))).alias("__m"))
-        .select(F.last_day("__m").alias("asOf"))
-    )
+    month_ends = F.transform(F.sequence(first, F.trunc(last, "month"), F.expr("interval 1 month")), F.last_day)
     far = far_future()
     locs = L.residential_rooms(src, s).select("afdelingId", "afdelingNaam").distinct()
     a = src.table("location_assignments").filter(equals_ci("locationType", s.main_assignment_type))
@@ -233,7 +229,9 @@ def monthly_ward_census(
     by_day = pairs.groupBy("afdelingNaam", "__until").agg(
         F.count(KEY).alias("__n"), F.count(F.lit(1)).alias("__rows")
     )
-    joined = by_day.join(months, F.col("__until") > F.col("asOf"), "inner")
+    # each (ward, last day) row counts at every month end before that day
+    counted = F.filter(month_ends, lambda m: m < F.col("__until"))
+    joined = by_day.select("afdelingNaam", "__n", "__rows", F.explode(counted).alias("asOf"))
     return (
         joined.groupBy("asOf", "afdelingNaam")
         .agg(F.sum("__n").cast("bigint").alias("clients"), F.sum("__rows").alias("__rows"))

@@ -48,11 +48,8 @@ def residential_rooms(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     if s.repair_name is not None:
         repair_name = F.lit(s.repair_name)
     else:
-        target = loc.filter(F.col("objectId") == s.repair_target_id).select(
-            F.lit(s.repair_site_id).cast("bigint").alias("__repair_site"), F.col("name").alias("__repair_name")
-        )
-        rooms = rooms.join(target, F.col("locationId") == F.col("__repair_site"), "left")
-        repair_name = F.col("__repair_name")
+        # the target's stored name (ids are unique), as a scalar subquery
+        repair_name = loc.filter(F.col("objectId") == s.repair_target_id).agg(F.max("name")).scalar()
     rooms = override_where(
         rooms,
         F.col("locationId") == F.lit(s.repair_site_id),
