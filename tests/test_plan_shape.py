@@ -11,6 +11,9 @@ LAZY_JOBS = [
     "care_agreements", "careplan_documents", "first_careplans", "legal_representatives",
     "indications_per_client", "care_episodes", "length_of_stay", "assignments_outside_care",
     "location_subtree_census", "dangling_references", "column_profile", "duplicate_client_identities",
+    "residential_rooms", "residential_wards", "residential_sites", "ward_occupancy", "monthly_ward_census",
+    "heavy_notification_clients", "clients_without_legal_representative", "clients_without_responsible_employee",
+    "staff_caseload", "representatives_per_client", "careplan_coverage", "indication_history",
 ]
 
 
