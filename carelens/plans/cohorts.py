@@ -163,21 +163,38 @@ def clients_per_psychogeriatric_ward(src: SourceTables, s: Settings = DEFAULT) -
 
 
 def cohort_totals(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
-    """Distinct clients per cohort; NULL counts as one more client when present."""
-    parts = [
-        ("all_clients", all_clients(src, s)),
-        ("clients_in_care", clients_in_care(src, s)),
-        ("residential_clients", cohort_client_locations(src, s, "residential")),
-        ("home_care_clients", cohort_client_locations(src, s, "home_care")),
-        ("psychogeriatric_clients", cohort_client_locations(src, s, "psychogeriatric")),
-    ]
+    """Distinct clients per cohort; NULL counts as one more client when present.
+
+    The three location cohorts share one pass: the distinct running main
+    assignments are matched once against a small table of (cohort, location)
+    and once against the clients in care, then counted per cohort.  Every
+    cohort gets a row, zero when it has no client.
+    """
+    cohorts = ["residential", "home_care", "psychogeriatric"]
+    at = None
+    for cohort in cohorts:
+        locs, id_col, _, _ = _cohort_locations(src, s, cohort)
+        one = locs.select(F.lit(f"{cohort}_clients").alias("cohort"), F.col(id_col).alias("__lid"))
+        at = one if at is None else at.unionByName(one)
+    where = main_assignments(src, s).select(KEY, "locationObjectId").distinct()
+    care = clients_in_care(src, s).select(F.col(KEY).alias("__care_client")).distinct()
+    members = (
+        where.join(at.distinct(), F.col("locationObjectId") == F.col("__lid"), "inner")
+        .join(care, F.col(KEY).eqNullSafe(F.col("__care_client")), "left_semi")
+        .groupBy("cohort")
+        .agg(distinct_count_null_as_value(KEY).alias("total_clients"))
+    )
+    names = src.spark.createDataFrame([(f"{c}_clients",) for c in cohorts], "cohort string")
+    located = names.join(members, "cohort", "left").select(
+        "cohort", F.coalesce("total_clients", F.lit(0)).cast("bigint").alias("total_clients")
+    )
     out = None
-    for name, df in parts:
+    for name, df in [("all_clients", all_clients(src, s)), ("clients_in_care", clients_in_care(src, s))]:
         one = df.agg(distinct_count_null_as_value(KEY).alias("total_clients")).select(
             F.lit(name).alias("cohort"), F.col("total_clients").cast("bigint")
         )
         out = one if out is None else out.unionByName(one)
-    return out
+    return out.unionByName(located)
 
 
 def client_wards(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
