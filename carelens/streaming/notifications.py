@@ -177,7 +177,8 @@ def maintain_daily_counts(
         counts = known.groupBy("month", F.to_date("createdAt").alias("day"), "notificationTypeObjectId").agg(
             F.count(F.lit(1)).alias("notifications"), F.count_distinct("clientObjectId").alias("clients")
         )
-        replace_partitions(counts, target, "month")
+        # a month of counts is days x types rows: one task and one file per month
+        replace_partitions(counts.repartition("month"), target, "month")
 
     q = (
         read_feed(spark, landing_dir, files_per_batch)
