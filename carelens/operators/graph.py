@@ -12,34 +12,47 @@ def components_through_hubs(links: DataFrame, node: str, hub: str) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``links`` holds (node, hub) pairs; two nodes are connected when they share a
-    hub, transitively.  Each round does minimum-label propagation (per hub the
-    least label of its nodes, per node the least label of its hubs) followed by
-    pointer jumping (a node also takes the label of its label), which shortens
-    long chains geometrically.  Propagation steps are aggregations combined
-    map-side, so a hub shared by a large share of all nodes stays cheap.
-    Rounds repeat until no label changes; each round's labels are checkpointed
-    to the shared folder, which cuts the lineage and survives lost executors.
+    hub, transitively.  A round has three steps, each of which only lowers
+    labels:
 
-    Labels only decrease and are always ids of nodes in the same component, so
-    at the fixpoint every component carries its smallest id.
+    * spread: a node takes the least label found at any of its hubs;
+    * hook: the node that a label names takes the least label that its former
+      followers have just found, so whole groups merge at once;
+    * jump: a node takes the label of its label.
+
+    Hooking keeps the number of rounds near the logarithm of the longest chain,
+    also when ids are scattered along it.  The steps are aggregations combined
+    map-side, so a hub shared by a large share of all nodes stays cheap.  Each
+    round's labels are checkpointed to the shared folder, which cuts the lineage
+    and survives lost executors.
+
+    Labels are always ids of nodes in the same component, so when a round
+    changes nothing, every component carries its smallest id.
 
     Output: node, component.
     """
+    labels, _ = label_components(links, node, hub)
+    return labels
+
+
+def label_components(links: DataFrame, node: str, hub: str) -> tuple[DataFrame, int]:
+    """As ``components_through_hubs``, with the number of rounds it took."""
     shared_dir(links.sparkSession)
     edges = links.select(F.col(node).alias("n"), F.col(hub).alias("h")).dropDuplicates().checkpoint()
-    labels = edges.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    labels = edges.select("n").distinct().withColumn("label", F.col("n"))
+    rounds = 0
     while True:
-        hub_label = edges.join(labels, "n").groupBy("h").agg(F.min("label").alias("hl"))
-        spread = edges.join(hub_label, "h").groupBy("n").agg(F.min("hl").alias("label"))
-        # pointer jumping: the label of my label is in my component too
-        jump = spread.select(F.col("n").alias("__via"), F.col("label").alias("__far"))
-        new = (
-            spread.join(jump, F.col("label") == F.col("__via"), "left")
-            .select("n", F.least("label", F.coalesce("__far", "label")).alias("label"))
+        rounds += 1
+        near = edges.join(labels, "n").groupBy("h").agg(F.min("label").alias("low"))
+        spread = edges.join(near, "h").groupBy("n").agg(F.min("low").alias("label"))
+        moved = spread.join(labels.select("n", F.col("label").alias("old")), "n")
+        hooks = moved.groupBy(F.col("old").alias("n")).agg(F.min("label").alias("hook"))
+        hooked = moved.join(hooks, "n", "left").select("n", "old", F.least("label", "hook").alias("label"))
+        far = hooked.select(F.col("n").alias("label"), F.col("label").alias("far"))
+        labels = (
+            hooked.join(far, "label", "left")
+            .select("n", F.least("label", "far").alias("label"), (F.least("label", "far") < F.col("old")).alias("moved"))
             .checkpoint()
         )
-        moved = new.alias("a").join(labels.alias("b"), "n").filter(F.col("a.label") < F.col("b.label"))
-        labels = new
-        if moved.isEmpty():
-            break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+        if labels.filter("moved").isEmpty():
+            return labels.select(F.col("n").alias(node), F.col("label").alias("component")), rounds

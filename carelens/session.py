@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,11 +15,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Iterative operators checkpoint there, and jobs that must write intermediate
     tables put them there.  The setting is read from the session; it must be a
-    folder every executor can reach.
+    folder every executor can reach.  A session that runs in one process gets a
+    temporary folder where nothing is set.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        d = tempfile.mkdtemp(prefix="carelens-")
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     if not spark.sparkContext.getCheckpointDir():

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from carelens.operators.aggregates import override_where, sorted_list_agg
-from carelens.operators.graph import components_through_hubs
+from carelens.operators.graph import components_through_hubs, label_components
 from carelens.operators.hierarchy import ancestry, self_and_children
 from carelens.operators.history import distinct_count_null_as_value, latest_with_ties, pick_one_per_key
 from carelens.operators.intervals import covered_segments, day_events
@@ -171,3 +171,13 @@ def test_sorted_list_agg_drops_null_keys_and_values(spark):
     )
     out = {r.k: r.v for r in sorted_list_agg(df, "k", "v").collect()}
     assert out == {1: "a, b", 2: None, 3: "Z, a"}
+
+
+def test_component_rounds_follow_the_logarithm_of_a_chain(spark):
+    # a chain whose ids are scattered along it, so no run of falling ids helps
+    ids = list(range(600))
+    random.Random(3).shuffle(ids)
+    rows = [(ids[i + step], i) for i in range(len(ids) - 1) for step in (0, 1)]
+    labels, rounds = label_components(spark.createDataFrame(rows, "node long, hub long"), "node", "hub")
+    assert {r.component for r in labels.collect()} == {0}
+    assert rounds <= 12
