@@ -97,19 +97,25 @@ def links_within(prints: DataFrame, max_bits: int) -> DataFrame:
     )
     crowds = table.groupBy("half", "bits").count().filter(F.col("count") > CROWD).select("half", "bits").checkpoint()
 
+    # one lookup serves both: a crowd answers with its half alone, others with each fingerprint they hold
     calm = table.join(crowds, ["half", "bits"], "left_anti")
-    pairs = (
-        looks.join(calm, ["half", "bits"])
-        .filter(F.col("seeker") != F.col("fingerprint"))
-        .filter(F.bit_count(F.col("seeker").bitwiseXOR(F.col("fingerprint"))) <= max_bits)
-        .select(F.least("seeker", "fingerprint").alias("hub"), F.greatest("seeker", "fingerprint").alias("other"))
+    entries = calm.unionByName(crowds.withColumn("fingerprint", F.lit(None).cast("long")))
+    apart = F.bit_count(F.col("seeker").bitwiseXOR(F.col("fingerprint")))
+    matches = (
+        looks.join(entries, ["half", "bits"])
+        .filter(F.col("fingerprint").isNull() | apart.between(1, max_bits))
+        .select("seeker", "fingerprint")
         .distinct()
+        .checkpoint()
+    )
+    pairs = matches.filter("fingerprint IS NOT NULL").select(
+        F.least("seeker", "fingerprint").alias("hub"), F.greatest("seeker", "fingerprint").alias("other")
     )
     links = pairs.select(F.explode(F.array("hub", "other")).alias("fingerprint"), "hub")
     if crowds.isEmpty():
         return links
 
-    crowded = looks.join(crowds, ["half", "bits"], "left_semi").select(F.col("seeker").alias("fingerprint")).distinct()
+    crowded = matches.filter("fingerprint IS NULL").select(F.col("seeker").alias("fingerprint"))
     ball = F.explode(F.sequence(F.lit(-1), F.lit(63))).alias("bit")
     near = crowded.select("fingerprint", ball).select(
         "fingerprint",
