@@ -163,6 +163,8 @@ def _blocks(rows: DataFrame, hashes: Hashes, as_queries: bool, name: str) -> Dat
 
 def _nearest(found: np.ndarray, k: int) -> np.ndarray:
     """Of (query, id, score) records, the k best per query, each pair once."""
+    if not len(found):
+        return found
     found = found[np.lexsort((found["id"], -found["score"], found["query"]))]
     again = np.r_[False, (found["query"][1:] == found["query"][:-1]) & (found["id"][1:] == found["id"][:-1])]
     found = found[~again]

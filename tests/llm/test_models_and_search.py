@@ -115,6 +115,8 @@ def test_few_vectors_are_all_returned(spark):
     got = nearest.nearest_by_inner_product(rows, rows.filter("id = 3"), k=20).orderBy("rank").collect()
     assert [(r.rank, r.id, r.score) for r in got] == [(1, 5, 16.0), (2, 4, 13.0), (3, 2, 7.0), (4, 1, 4.0), (5, 0, 1.0)]
     assert nearest.nearest_by_inner_product(rows.filter("false"), rows, k=20).count() == 0
+    alone = nearest.nearest_by_inner_product(rows.filter("id = 3"), rows.filter("id = 3"), k=20)
+    assert alone.count() == 0
 
 
 def test_quality_scores_on_held_out_documents(spark):
