@@ -106,7 +106,7 @@ def mix(
     targets = share_out(total_share * sum(sizes), sizes, [area(p) for p in plans], max_repeats)
     per_source = docs.sparkSession.createDataFrame(
         [(r.source, r.words, t, _segments(p)) for r, t, p in zip(sources, targets, plans, strict=True)],
-        "__source string, source_size long, target double, "
+        "__name string, source_size long, target double, "
         "__segments array<struct<end: double, done: double, time: double, rate: double, slope: double>>",
     )
 
@@ -118,9 +118,6 @@ def mix(
         F.col("docs").alias("__docs"),
         F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("__before"),
     )
-    places = places.alias("p").join(
-        F.broadcast(per_source.alias("s")), F.col("p.__source").eqNullSafe(F.col("s.__source"))
-    ).drop(F.col("s.__source"))
     if slices.count() <= MAX_BROADCAST_ROWS:
         places = F.broadcast(places)
 
@@ -141,7 +138,8 @@ def mix(
         return F.least(s.time + F.coalesce(2 * more / F.nullif(s.rate + root, F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
 
     return (
-        rows.join(places, F.col("source").eqNullSafe(F.col("__source")) & (F.col("__slice") == F.col("__of")))
+        rows.join(F.broadcast(per_source), F.col("source").eqNullSafe(F.col("__name")))
+        .join(places, F.col("source").eqNullSafe(F.col("__source")) & (F.col("__slice") == F.col("__of")))
         .withColumn("positions", F.transform(uses, when_reached))
         .withColumn("taken", F.size("positions") * F.col("size"))
         .select(*[c for c in docs.columns if c not in new], *new)
