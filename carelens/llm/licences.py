@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.edit_distance import closest
+from carelens.llm.sized import broadcast_if_small
 
 #: Phrases that name a licence by themselves.
 PHRASES = ((b"mit license", "mit"), (b"apache license", "apache"), (b"general public license", "gpl"))
 #: Words in a run that is hashed; every statement looked for is at least this long.
 GRAM = 3
 MULTIPLIER = 0x9E3779B97F4A7C15
-#: Candidate rows that are sent to every task; more are joined by shuffle.
-MAX_BROADCAST_ROWS = 500_000
 #: Bytes to words: A-Z in lower case, letters, digits and all beyond ASCII kept, the rest blank.
 _BLANKED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
@@ -140,9 +139,7 @@ def find_licences(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: f
     else 0) and spans (label, first and last word, likeness).
     """
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    candidates = _candidates(narrow, texts, likeness).checkpoint()
-    if candidates.count() <= MAX_BROADCAST_ROWS:
-        candidates = F.broadcast(candidates)
+    candidates = broadcast_if_small(_candidates(narrow, texts, likeness).checkpoint())
     wordings = [(label, words_of(text)) for label, text in texts]
 
     def spans(words: list[bytes], stretches: list[dict]) -> list[tuple[str, int, int, float]]:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.llm.sized import broadcast_if_small
 from carelens.session import shared_dir
 
 #: A weight schedule: (time, weight) knots over training time 0 to 1, linear between them.
@@ -14,8 +15,6 @@ Schedule = Sequence[tuple[float, float]]
 
 #: Equal slices of the hash range in which a source's words are counted.
 SLICES = 2048
-#: Slice rows sent to every task at most; more sources than that are joined by shuffle.
-MAX_BROADCAST_ROWS = 500_000
 
 
 def area(schedule: Schedule) -> float:
@@ -118,8 +117,7 @@ def mix(
         F.col("docs").alias("__docs"),
         F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("__before"),
     )
-    if slices.count() <= MAX_BROADCAST_ROWS:
-        places = F.broadcast(places)
+    places = broadcast_if_small(places)
 
     # a document alone in its slice lies there with its middle; others spread over the slice by hash
     inside = F.when(F.col("__docs") <= 1, F.lit(0.5)).otherwise(F.col("__at") - F.col("__slice"))

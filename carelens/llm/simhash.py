@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.llm.sized import broadcast_if_small
 from carelens.operators.graph import components_through_hubs
 from carelens.session import shared_dir
 
@@ -171,7 +172,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) ->
         .checkpoint()
     )
     repeated = ids.filter("NOT surplus").select("doc_id")
-    kept = docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
     if repeated.isEmpty():
         return kept
     once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)

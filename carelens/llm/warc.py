@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.sized import broadcast_if_small
+
 CRLF = "\r\n"
-#: Rows of a lookup table that are sent to every task; larger ones are joined by shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
 #: Digits of base 32 as Spark's ``conv`` writes them, and as WARC digests do (RFC 4648).
 CONV_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -91,9 +91,7 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:0
 
     # payloads are written from where they lie: only the keys of pages that store none, or whose row is repeated, move
     written = pages.sparkSession.read.parquet(f"{folder}/records")
-    apart = written.filter("surplus OR copies > 1").select("page_id", "key", "surplus").distinct()
-    if apart.count() <= MAX_BROADCAST_ROWS:
-        apart = F.broadcast(apart)
+    apart = broadcast_if_small(written.filter("surplus OR copies > 1").select("page_id", "key", "surplus").distinct())
     same = rows.page_id.eqNullSafe(apart.page_id) & (rows.key == apart.key)
     single = rows.join(apart, same, "left_anti").select("key", "payload")
     repeated = rows.join(apart.filter("NOT surplus"), same, "left_semi").select("key", "payload").dropDuplicates(["key"])
