@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from carelens import schemas
 from carelens.functions import contains_flag
 from carelens.operators.history import pick_one_per_key
 from carelens.operators.joins import with_tag
 from carelens.settings import DEFAULT, Settings
-from carelens.streaming.history import bucket_of, read_partitions, rewrite_partitions
+from carelens.streaming.history import BucketedState, bucket_of
 
 SCHEMA = schemas.SCHEMAS["client_files"]
 CANDIDATE = ["clientObjectId", "employeeObjectId", "filename", "status", "updatedAt", "objectId"]
@@ -37,8 +38,8 @@ def maintain_care_agreements(
     history; the result does not depend on batch boundaries, and a replayed
     batch changes nothing.
     """
-    target = f"{work_dir}/target"
-    stored = [*CANDIDATE, "Getekend", "bucket"]
+    stored = StructType([*[SCHEMA[c] for c in CANDIDATE], StructField("Getekend", BooleanType())])
+    target = BucketedState(spark, f"{work_dir}/target", stored)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         cand = with_tag(batch, "tagIds", s.agreement_tag).filter(F.col("updatedAt").isNotNull()).select(*CANDIDATE)
@@ -48,13 +49,12 @@ def maintain_care_agreements(
             contains_flag("filename", s.signed_marker).alias("Getekend"),
             bucket_of("clientObjectId", buckets).alias("bucket"),
         )
+        rows = rows.persist()  # one row per client of the batch
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        old = read_partitions(spark, target, rows.schema, "bucket", touched)
-        merged = rows if old is None else rows.unionByName(old.select(*stored))
-        newest = pick_one_per_key(merged, "clientObjectId", ["updatedAt", "objectId"])
-        rewrite_partitions(newest.select(*stored), target, "bucket")
+        if touched:
+            merged = rows.unionByName(target.read(touched))
+            target.replace(pick_one_per_key(merged, "clientObjectId", ["updatedAt", "objectId"]), touched)
+        rows.unpersist()
 
     q = (
         spark.readStream.schema(SCHEMA)
@@ -66,6 +66,6 @@ def maintain_care_agreements(
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(target).select(
+    return target.read().select(
         "clientObjectId", "employeeObjectId", "filename", "status", "updatedAt", "Getekend"
     )

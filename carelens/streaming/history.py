@@ -1,10 +1,10 @@
-"""Partitioned, duplicate-free history tables fed batch by batch."""
+"""Tables that streams feed batch by batch: duplicate-free histories and per-key state."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def bucket_of(col: str, buckets: int) -> F.Column:
@@ -12,56 +12,100 @@ def bucket_of(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop file system and path object of a folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def read_partitions(spark: SparkSession, path: str, schema, part_col: str, values: list) -> DataFrame | None:
-    """Rows of the given partitions of a table, or None when it does not exist."""
-    if not _exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path).filter(F.col(part_col).isin(values))
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a stream writes; empty while nothing has been written."""
+    fs, p = _folder(spark, path)
+    return spark.read.schema(schema).parquet(path) if fs.exists(p) else spark.createDataFrame([], schema)
 
 
 def append_new_rows(batch: DataFrame, path: str, part_col: str) -> list:
     """Append the batch's rows that the history does not hold yet.
 
     Rows are compared on all columns, NULLs equal, so redelivered copies and a
-    replayed batch add nothing.  Returns the partition values the batch touched
-    (bounded by the number of partitions, e.g. hash buckets or days).
+    replayed batch add nothing, however late they come.  Only the partitions
+    that the batch touches are read.  Returns their values (bounded by the number
+    of partitions, e.g. months).  Rows are grouped by partition before writing,
+    and a large partition is split over several files.
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates()
     values = [r[0] for r in rows.select(part_col).distinct().collect()]
     if not values:
         return []
-    known = read_partitions(spark, path, rows.schema, part_col, values)
-    if known is not None:
-        cond = None
-        for c in rows.columns:
-            e = F.col(f"__n.{c}").eqNullSafe(F.col(f"__k.{c}"))
-            cond = e if cond is None else cond & e
-        rows = rows.alias("__n").join(known.alias("__k"), cond, "left_anti")
-    rows.write.mode("append").partitionBy(part_col).parquet(path)
+    known = read_or_empty(spark, path, rows.schema).filter(_among(part_col, values))
+    same = [F.col(f"__n.{c}").eqNullSafe(F.col(f"__k.{c}")) for c in rows.columns]
+    rows = rows.alias("__n").join(known.alias("__k"), same, "left_anti")
+    rows.hint("rebalance", part_col).write.mode("append").partitionBy(part_col).parquet(path)
     return values
 
 
+def _among(col: str, values: list) -> F.Column:
+    found = F.col(col).isin([v for v in values if v is not None])
+    return found | F.col(col).isNull() if None in values else found
+
+
 def replace_partitions(df: DataFrame, path: str, part_col: str) -> None:
-    """Overwrite only the partitions present in ``df``."""
+    """Overwrite only the partitions present in ``df``, which must not be computed from them."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path)
 
 
-def rewrite_partitions(df: DataFrame, path: str, part_col: str) -> None:
-    """Overwrite the partitions present in ``df`` when ``df`` is computed from
-    those same partitions.
+class BucketedState:
+    """A per-key table in hash buckets whose old content stays until the new is complete.
 
-    Dynamic partition overwrite writes the new files to a staging folder and
-    removes the replaced partitions only when the job commits, so tasks that
-    are retried after a lost executor still read the old files.  Rows are
-    grouped by partition value first, so a partition's content (a share of a
-    per-key state table, not of a feed) is written by one task as one file.
+    Every bucket has two places.  A batch writes a bucket's new content to the
+    place not in use and then, as one small table with the next number, which
+    place holds each bucket.  The newest complete such table counts, so a batch
+    that stops half-way changes nothing and can simply run again.
     """
-    replace_partitions(df.repartition(F.col(part_col)), path, part_col)
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        """``schema`` has the stored columns, without the bucket."""
+        self.spark, self.path, self.columns = spark, path, schema.fieldNames()
+        self.schema = StructType(
+            [*schema.fields, StructField("place", IntegerType()), StructField("bucket", IntegerType())]
+        )
+
+    def _places(self) -> tuple[int, dict[int, int]]:
+        """Number of the newest complete list of places, and the place of each bucket."""
+        fs, p = _folder(self.spark, f"{self.path}/places")
+        numbers = [int(s.getPath().getName()) for s in fs.listStatus(p)] if fs.exists(p) else []
+        for number in sorted(numbers, reverse=True):
+            fs, done = _folder(self.spark, f"{self.path}/places/{number}/_SUCCESS")
+            if fs.exists(done):
+                rows = self.spark.read.parquet(f"{self.path}/places/{number}").collect()
+                return max(numbers), {r.bucket: r.place for r in rows}
+        return max(numbers, default=0), {}
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of those given, with their bucket."""
+        places = {b: p for b, p in self._places()[1].items() if buckets is None or b in buckets}
+        here = F.lit(False)
+        for place in (0, 1):
+            own = [b for b, p in places.items() if p == place]
+            here = here | ((F.col("place") == place) & F.col("bucket").isin(own))
+        return read_or_empty(self.spark, f"{self.path}/rows", self.schema).filter(here).drop("place")
+
+    def replace(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Make ``rows`` (with their bucket) the whole content of the given buckets."""
+        number, places = self._places()
+        moved = {b: 1 - places.get(b, 1) for b in buckets}
+        place = F.when(F.col("bucket").isin([b for b, p in moved.items() if p]), 1).otherwise(0)
+        (
+            rows.select(*self.columns, place.alias("place"), "bucket")
+            .repartition("bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("place", "bucket")
+            .parquet(f"{self.path}/rows")
+        )
+        self._switch(number + 1, places | moved)
+
+    def _switch(self, number: int, places: dict[int, int]) -> None:
+        table = self.spark.createDataFrame(sorted(places.items()), "bucket int, place int")
+        table.coalesce(1).write.parquet(f"{self.path}/places/{number}")

@@ -4,20 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from carelens import schemas
 from carelens.settings import DEFAULT, Settings
 from carelens.streaming.history import (
+    BucketedState,
     append_new_rows,
     bucket_of,
-    read_partitions,
+    read_or_empty,
     replace_partitions,
-    rewrite_partitions,
 )
 
 SCHEMA = schemas.SCHEMAS["client_notifications"]
 COLUMNS = SCHEMA.fieldNames()
+BY_MONTH = StructType([*SCHEMA.fields, StructField("month", DateType())])
+COUNTS = StructType(
+    [
+        StructField("day", DateType()),
+        SCHEMA["notificationTypeObjectId"],
+        StructField("notifications", LongType()),
+        StructField("clients", LongType()),
+    ]
+)
 
 
 def read_feed(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,42 +37,47 @@ def read_feed(spark: SparkSession, landing_dir: str, files_per_batch: int | None
     return r.parquet(landing_dir)
 
 
+def _run(feed: DataFrame, handle, checkpoint_dir: str) -> None:
+    """Give each available batch to ``handle``, kept at hand while it is worked on."""
+
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*COLUMNS).persist()
+        try:
+            handle(batch)
+        finally:
+            batch.unpersist()
+
+    q = (
+        feed.writeStream.foreachBatch(kept)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
 def ingest_notifications(
     spark: SparkSession,
     landing_dir: str,
     target_dir: str,
     checkpoint_dir: str,
-    allowed_lateness: str = "1 day",
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append arriving notifications to ``target_dir``, dropping redelivered copies.
 
-    A redelivered copy is an exact repeat, receivedAt included, so duplicates
-    are dropped on all columns with a watermark on receivedAt: state for a row
-    is kept until the feed has moved ``allowed_lateness`` past its arrival.
-    The file sink's commit log makes the output exactly-once across restarts.
-    Runs until the available files are processed; returns the target table.
+    A redelivered copy is an exact repeat, receivedAt included, so it belongs to
+    the same month of the target, which is partitioned by month of receivedAt.  A
+    batch is compared with the months it touches only.  There is no limit on
+    lateness: a file from any month adds the rows that are missing, and a batch
+    that is run again adds none.  Runs until the available files are processed;
+    returns the target table.
     """
-    feed = read_feed(spark, landing_dir, files_per_batch)
-    # watermarks need a zone-aware timestamp; the arrival instant is a function
-    # of receivedAt, so adding it to the key changes no comparison
-    arrival = F.col("receivedAt").cast("timestamp").alias("__arrival")
-    out = (
-        feed.select(*COLUMNS, arrival)
-        .withWatermark("__arrival", allowed_lateness)
-        .dropDuplicates(COLUMNS + ["__arrival"])
-        .drop("__arrival")
+    _run(
+        read_feed(spark, landing_dir, files_per_batch),
+        lambda batch: append_new_rows(batch.withColumn("month", _month("receivedAt")), target_dir, "month"),
+        checkpoint_dir,
     )
-    q = (
-        out.writeStream.format("parquet")
-        .option("path", target_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(target_dir).select(*COLUMNS)
+    return read_or_empty(spark, target_dir, BY_MONTH).select(*COLUMNS)
 
 
 def maintain_admission_notifications(
@@ -95,19 +109,17 @@ def maintain_admission_notifications(
     A batch that is run again (after a failure, or replayed) changes nothing.
     """
     history = f"{work_dir}/history"
-    target = f"{work_dir}/target"
+    target = BucketedState(spark, f"{work_dir}/target", SCHEMA)
     key = "clientObjectId"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*COLUMNS).filter(F.col(key).isNotNull()).dropDuplicates()
+    def upsert(batch: DataFrame) -> None:
+        rows = batch.filter(F.col(key).isNotNull()).dropDuplicates()
         months = append_new_rows(rows.withColumn("month", _month("createdAt")), history, "month")
         if not months:
             return
         rows = rows.withColumn("bucket", bucket_of(key, buckets))
         touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        old = read_partitions(spark, target, rows.schema, "bucket", touched)
-        if old is None:
-            old = spark.createDataFrame([], rows.schema)
+        old = target.read(touched)
         clients = rows.select(F.col(key).alias("__c")).distinct()
         stored = old.groupBy(F.col(key).alias("__c")).agg(F.max("createdAt").alias("__old"))
         arrived = (
@@ -126,23 +138,14 @@ def maintain_admission_notifications(
         # a new newest time is the time of a row of this batch, so it lies in
         # one of the batch's months
         moved = times.filter(F.col("__moves")).select("__c", F.col("__new").alias("__t"))
-        history_schema = rows.drop("bucket").withColumn("month", _month("createdAt")).schema
-        known = read_partitions(spark, history, history_schema, "month", months)
+        known = read_or_empty(spark, history, BY_MONTH).filter(F.col("month").isin(months))
         fresh = known.join(moved, at_time, "left_semi").select(*COLUMNS, bucket_of(key, buckets).alias("bucket"))
 
         others = old.join(clients, F.col(key) == F.col("__c"), "left_anti")
-        rewrite_partitions(others.unionByName(kept).unionByName(fresh), target, "bucket")
+        target.replace(others.unionByName(kept).unionByName(fresh), touched)
 
-    q = (
-        read_feed(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    stored = StructType([*SCHEMA.fields, StructField("bucket", IntegerType())])
-    return spark.read.schema(stored).parquet(target).select("clientObjectId", "createdAt", "title", "subtitle")
+    _run(read_feed(spark, landing_dir, files_per_batch), upsert, checkpoint_dir)
+    return target.read().select("clientObjectId", "createdAt", "title", "subtitle")
 
 
 def _month(col: str) -> F.Column:
@@ -168,24 +171,16 @@ def maintain_daily_counts(
     history = f"{work_dir}/history"
     target = f"{work_dir}/counts"
 
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*COLUMNS).withColumn("month", _month("createdAt"))
-        touched = append_new_rows(rows, history, "month")
+    def recount(batch: DataFrame) -> None:
+        touched = append_new_rows(batch.withColumn("month", _month("createdAt")), history, "month")
         if not touched:
             return
-        known = read_partitions(spark, history, rows.schema, "month", touched)
+        known = read_or_empty(spark, history, BY_MONTH).filter(F.col("month").isin(touched))
         counts = known.groupBy("month", F.to_date("createdAt").alias("day"), "notificationTypeObjectId").agg(
             F.count(F.lit(1)).alias("notifications"), F.count_distinct("clientObjectId").alias("clients")
         )
         # a month of counts is days x types rows: one task and one file per month
         replace_partitions(counts.repartition("month"), target, "month")
 
-    q = (
-        read_feed(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(recount)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(target).select("day", "notificationTypeObjectId", "notifications", "clients")
+    _run(read_feed(spark, landing_dir, files_per_batch), recount, checkpoint_dir)
+    return read_or_empty(spark, target, COUNTS).select(*COUNTS.fieldNames())

@@ -4,8 +4,10 @@ times, redelivered copies and replayed batches."""
 import collections
 import datetime as dt
 
+import pytest
+
 from carelens import schemas
-from carelens.streaming import agreements, notifications
+from carelens.streaming import agreements, history, notifications
 
 ADMISSION = 152
 
@@ -74,3 +76,61 @@ def test_agreements_take_the_newest_candidate_across_batches(spark, tmp_path):
     got = {r.clientObjectId: (r.filename, r.Getekend) for r in out.collect()}
     # ties on updatedAt go to the highest document id; untagged files never count
     assert got == {10: ("plan_getekend.pdf", True), 11: ("b.pdf", False)}
+
+
+def test_ingest_keeps_files_of_any_age_and_drops_copies(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / n) for n in ("landing", "target", "ckpt"))
+    schema = schemas.SCHEMAS["client_notifications"]
+    new = [_note(1, 5, _ts(9, 20), _ts(10, 20), "new"), _note(None, 5, _ts(9, 20), _ts(10, 20), None)]
+    old = [_note(1, 5, _ts(9), _ts(10), "old"), _note(1, 5, _ts(9), dt.datetime(2023, 1, 1), "older")]
+    assert notifications.ingest_notifications(spark, _made(landing), target, ckpt).count() == 0
+    for rows in ([new[0], *new], old, [*old, *new]):
+        _land(spark, rows, schema, landing)
+        got = notifications.ingest_notifications(spark, landing, target, ckpt).collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter(new + old)
+
+
+def _made(folder):
+    import pathlib
+
+    pathlib.Path(folder).mkdir()
+    return folder
+
+
+def test_daily_counts_take_late_rows(spark, tmp_path):
+    landing, work, ckpt = (str(tmp_path / n) for n in ("landing", "work", "ckpt"))
+    schema = schemas.SCHEMAS["client_notifications"]
+    a, b, late = (_note(c, 5, _ts(h, d), _ts(h, 25), "x") for c, h, d in ((1, 9, 20), (2, 9, 21), (3, 8, 20)))
+    assert notifications.maintain_daily_counts(spark, _made(landing), work, ckpt).count() == 0
+    for rows in ([a, b], [late, a]):
+        _land(spark, rows, schema, landing)
+        got = notifications.maintain_daily_counts(spark, landing, work, ckpt)
+    assert sorted(map(tuple, got.collect())) == [(dt.date(2024, 3, 20), 5, 2, 2), (dt.date(2024, 3, 21), 5, 1, 1)]
+
+
+@pytest.mark.parametrize("step", ["before the switch", "within the switch"])
+def test_a_batch_that_stops_half_way_loses_no_client(spark, tmp_path, monkeypatch, step):
+    landing, work, ckpt = (str(tmp_path / n) for n in ("landing", "work", "ckpt"))
+    schema = schemas.SCHEMAS["client_files"]
+    _land(spark, [_doc(i, i, _ts(9), "first.pdf") for i in range(20)], schema, landing)
+    agreements.maintain_care_agreements(spark, landing, work, ckpt, buckets=2)
+    _land(spark, [_doc(100, 3, _ts(10), "second.pdf")], schema, landing)
+
+    def stop(self, number, places):
+        if step == "within the switch":
+            self.spark.createDataFrame([(0, 0)], "bucket int, place int").write.parquet(f"{self.path}/places/{number}")
+            (tmp_path / "work" / "target" / "places" / str(number) / "_SUCCESS").unlink()
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(history.BucketedState, "_switch", stop)
+        with pytest.raises(Exception, match="stopped"):
+            agreements.maintain_care_agreements(spark, landing, work, ckpt, buckets=2)
+    out = agreements.maintain_care_agreements(spark, landing, work, ckpt, buckets=2)
+    assert {r.clientObjectId: r.filename for r in out.collect()} == {i: "first.pdf" for i in range(20)} | {3: "second.pdf"}
+
+
+def test_agreements_of_a_feed_without_any_are_an_empty_table(spark, tmp_path):
+    landing, work, ckpt = (str(tmp_path / n) for n in ("landing", "work", "ckpt"))
+    _land(spark, [_doc(1, 1, _ts(9), "plan.pdf", (32,))], schemas.SCHEMAS["client_files"], landing)
+    assert agreements.maintain_care_agreements(spark, landing, work, ckpt).count() == 0
