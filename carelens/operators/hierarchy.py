@@ -72,7 +72,7 @@ def ancestry(locations: DataFrame, checkpoint_every: int = 8) -> DataFrame:
     )
     present = nodes.select(F.col("__id").alias("__pid"))
     edges = (
-        nodes.filter(F.col("__parent").isNotNull())
+        nodes.filter(F.col("__parent") != F.col("__id"))
         .join(present, F.col("__parent") == F.col("__pid"), "left_semi")
         .select(F.col("__id").alias("child"), F.col("__parent").alias("parent"))
     )

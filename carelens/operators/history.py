@@ -46,10 +46,12 @@ def pick_one_per_key(
 ) -> DataFrame:
     """At most one row per key: the largest (or smallest) by ``order``.
 
-    NULL keys form one group.  ``order`` should end in a unique column so the
+    NULL keys form one group; rows without a value in the first column of
+    ``order`` are not candidates.  ``order`` should end in a unique column so the
     choice is deterministic (ties on the leading columns go to the highest,
     or lowest, unique value).  One aggregation, combined map-side.
     """
+    df = df.filter(F.col(order[0]).isNotNull())
     cols = df.columns
     payload = [c for c in cols if c != key and c not in order]
     best = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])

@@ -39,9 +39,9 @@ def add_client_columns(
     columns: Sequence[tuple[str | Column, str]],
     key: str = CLIENT_KEY,
 ) -> DataFrame:
-    """Left-join chosen columns of the clients table onto a client-keyed table.
+    """Left-join columns or expressions of the clients table onto a client-keyed table.
 
-    ``columns`` are (expression over the clients table, output name).  Every
+    ``columns`` are (expression over the clients table, output name); text is SQL.  Every
     input row appears exactly once (the clients table is keyed by objectId);
     a NULL client id never matches.  Names clashing with the input get
     ``_x`` (input) and ``_y`` (clients) suffixes.
@@ -50,7 +50,7 @@ def add_client_columns(
     lnames, rnames = _suffixed(df.columns, out_names, key)
     right = clients.select(
         F.col("objectId").alias("__client_key"),
-        *[(F.col(src) if isinstance(src, str) else src).alias(r) for (src, _), r in zip(columns, rnames)],
+        *[(F.expr(src) if isinstance(src, str) else src).alias(r) for (src, _), r in zip(columns, rnames)],
     )
     left = df.toDF(*lnames)
     lkey = lnames[df.columns.index(key)]

@@ -22,8 +22,12 @@ RSD = 0.01
 
 
 def approx_clients_per_ward(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
-    """The ward census with sketch-based distinct client counts."""
-    pairs = C.cohort_client_locations(src, s, "residential").filter(F.col("afdelingNaam").isNotNull())
+    """The ward census with sketch-based distinct client counts.
+
+    The sketches take the running assignments as they are: repeated clients are
+    not removed first.
+    """
+    pairs = C.cohort_client_locations(src, s, "residential", distinct=False).filter(F.col("afdelingNaam").isNotNull())
     return (
         pairs.groupBy("afdelingNaam")
         .agg(F.approx_count_distinct(KEY, RSD).cast("double").alias("clients"))

@@ -63,8 +63,8 @@ def main_assignments(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
 def _assigned(src: SourceTables, s: Settings, locations: DataFrame, id_col: str, name_col: str, out_name: str) -> DataFrame:
     """Distinct running main assignments at the given locations, with the name."""
     locs = locations.select(F.col(id_col).alias("__lid"), F.col(name_col).alias(out_name)).distinct()
-    ma = main_assignments(src, s).distinct()
-    return ma.join(locs, F.col("locationObjectId") == F.col("__lid"), "inner").drop("__lid")
+    ma = main_assignments(src, s)
+    return ma.join(locs, F.col("locationObjectId") == F.col("__lid"), "inner").drop("__lid").distinct()
 
 
 def clients_at(
@@ -108,16 +108,20 @@ def cohort_clients(src: SourceTables, s: Settings, cohort: str) -> DataFrame:
     return clients_at(src, s, locs, id_col, name_col, out)
 
 
-def cohort_client_locations(src: SourceTables, s: Settings, cohort: str) -> DataFrame:
+def cohort_client_locations(src: SourceTables, s: Settings, cohort: str, distinct: bool = True) -> DataFrame:
     """Distinct (clientObjectId, locationObjectId, <name>) of a cohort.
 
     Same clients and locations as the pair listing, without building the
     (allocation, assignment) pairs: a semi join against the clients in care.
+    Assignments elsewhere are gone before rows are compared; without
+    ``distinct``, repeated rows stay.
     """
     locs, id_col, name_col, out = _cohort_locations(src, s, cohort)
     names = locs.select(F.col(id_col).alias("__lid"), F.col(name_col).alias(out)).distinct()
-    where = main_assignments(src, s).select(KEY, "locationObjectId").distinct()
+    where = main_assignments(src, s).select(KEY, "locationObjectId")
     assigned = where.join(names, F.col("locationObjectId") == F.col("__lid"), "inner").drop("__lid")
+    if distinct:
+        assigned = assigned.distinct()
     care = clients_in_care(src, s).select(F.col(KEY).alias("__care_client")).distinct()
     return assigned.join(care, F.col(KEY).eqNullSafe(F.col("__care_client")), "left_semi")
 
@@ -211,20 +215,17 @@ def monthly_ward_census(
 ) -> DataFrame:
     """The ward census at every month end from ``from_month`` to ``to_month``.
 
-    Without a range, the 24 month ends up to the reference date's month.
+    ``to_month`` defaults to the reference date's month, ``from_month`` to the
+    23rd month before the last one.
     A client counts at a ward on day d when some main assignment there and some
     care allocation both end after d (start dates are ignored).  So each
     (client, ward) pair is reduced to the last day it counts, and the census at
     d is a suffix count over those days: no per-month copy of the data is made.
     """
-    as_of = s.as_of_col()
-    if to_month is None:
-        last = F.last_day(as_of)
-        first = F.add_months(F.trunc(as_of, "month"), -23)
-    else:
-        last = F.last_day(F.lit(to_month).cast("date"))
-        first = F.trunc(F.lit(from_month or to_month).cast("date"), "month")
-    month_ends = F.transform(F.sequence(first, F.trunc(last, "month"), F.expr("interval 1 month")), F.last_day)
+    last = F.trunc(s.as_of_col() if to_month is None else F.lit(to_month).cast("date"), "month")
+    first = F.add_months(last, -23) if from_month is None else F.trunc(F.lit(from_month).cast("date"), "month")
+    months = F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month"))).otherwise(F.array())
+    month_ends = F.transform(months, F.last_day)
     far = far_future()
     locs = L.residential_rooms(src, s).select("afdelingId", "afdelingNaam").distinct()
     a = src.table("location_assignments").filter(equals_ci("locationType", s.main_assignment_type))

@@ -16,6 +16,12 @@ from carelens.sources.tables import SourceTables
 KEY = "clientObjectId"
 
 
+def current_relations(src: SourceTables, s: Settings, strict: bool) -> DataFrame:
+    """Staff relations of each client created at its newest running relation's time."""
+    rel = src.table("employee_relations")
+    return latest_with_ties(rel, KEY, "createdAt", not_ended("validTo", s.as_of_col()), strict)
+
+
 def responsible_employees(src: SourceTables, s: Settings = DEFAULT, strict: bool = False) -> DataFrame:
     """Each client's most recently created, not-ended staff relations.
 
@@ -24,8 +30,7 @@ def responsible_employees(src: SourceTables, s: Settings = DEFAULT, strict: bool
     (also ended ones unless ``strict``), with the employee's email from the
     employees dataset.
     """
-    rel = src.table("employee_relations")
-    rows = latest_with_ties(rel, KEY, "createdAt", not_ended("validTo", s.as_of_col()), strict)
+    rows = current_relations(src, s, strict)
     emp = employees(src, s).select(F.col("employeeObjectId").alias("__employee"), "employeeEmail")
     return rows.join(emp, F.col("employeeObjectId") == F.col("__employee"), "left").select(
         KEY, "employeeObjectId", "relationName",
@@ -106,10 +111,16 @@ def clients_without_responsible_employee(src: SourceTables, s: Settings = DEFAUL
 
 
 def staff_caseload(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
-    """Per employee: distinct clients and relations they currently hold."""
-    r = responsible_employees(src, s, strict=True).filter(F.col("employeeObjectId").isNotNull())
-    return r.groupBy("employeeObjectId").agg(
-        F.count_distinct(KEY).alias("clients"),
-        F.count(F.lit(1)).alias("relations"),
-        F.max(F.col("employeeEmail").isNotNull()).alias("hasEmail"),
+    """Per employee: distinct clients and relations they currently hold.
+
+    Relations are counted, with partial counts where they are read, before the
+    email is looked up: a team employee on many rows is one row in that join.
+    """
+    held = current_relations(src, s, strict=True).filter(F.col("employeeObjectId").isNotNull())
+    counted = held.groupBy("employeeObjectId").agg(
+        F.count_distinct(KEY).alias("clients"), F.count(F.lit(1)).alias("relations")
+    )
+    emp = employees(src, s).select(F.col("employeeObjectId").alias("__employee"), "employeeEmail")
+    return counted.join(emp, F.col("employeeObjectId") == F.col("__employee"), "left").select(
+        "employeeObjectId", "clients", "relations", F.col("employeeEmail").isNotNull().alias("hasEmail")
     )

@@ -10,6 +10,8 @@ client with many rows costs one row per partition.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,17 @@ def sampled(df: DataFrame, col: str, fraction: float, salt: str) -> DataFrame:
     return df.filter(F.col(col).isNotNull() & (slot < F.lit(int(round(fraction * 1_000_000)))))
 
 
-def pseudonymised_extract(src: SourceTables, s: Settings = DEFAULT, fraction: float = 0.01, salt: str = "") -> DataFrame:
+def pseudonymised_extract(src: SourceTables, s: Settings = DEFAULT, fraction: float = 0.01, salt: str | None = None) -> DataFrame:
     """Sampled clients with pseudonym, gender and coarse care history.
 
+    ``salt`` is a secret: who knows it can recompute every pseudonym from the
+    client ids.  Without one, a random secret is made for this extract and not
+    kept, so two extracts share no pseudonym.
+
     Columns: pseudoId, gender, allocations, firstCareYear, inCare,
     mainAssignments, distinctLocations.
     """
+    salt = salt or secrets.token_hex(32)
     clients = sampled(src.table("care_recipients"), "objectId", fraction, salt).select(
         F.col("objectId").alias(KEY), F.upper(F.trim("gender")).alias("gender")
     )

@@ -3,8 +3,7 @@
 A logistic regression (Spark ML, trained distributed on the JVM) learns from
 finished plans whether a plan ended without any signature, using features of
 the plan itself and of its client's dossier; it then scores the active plans.
-All features are built with joins and map-side aggregations per client or per
-employee.
+All features are built with joins and aggregations per plan.
 """
 
 from __future__ import annotations
@@ -16,24 +15,31 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.plans.documents import care_agreements
+from carelens.functions import contains_flag
 from carelens.settings import DEFAULT, Settings
 from carelens.sources.tables import SourceTables
 
 KEY = "clientObjectId"
 FEATURES = (
     "sigRequired", "disc0", "disc1", "disc2", "disc3", "discOther", "discMissing",
-    "logDuration", "openEnded", "logClientFiles", "agreementSigned", "logClientRelations", "logEmployeePlans",
+    "logDuration", "openEnded", "logClientFiles", "agreementSigned", "logClientRelations",
 )
 
 
-def _per(df: DataFrame, key: str, alias: str, name: str) -> DataFrame:
-    return df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias(alias)).agg(F.count(F.lit(1)).alias(name))
+def _before(plans: DataFrame, dated: DataFrame, day: str, *found: F.Column) -> DataFrame:
+    """Per plan, aggregates over its client's records dated before the plan began."""
+    begun = plans.select("careplanId", F.col(KEY).alias("__client"), "beginDate")
+    earlier = (F.col("__client") == F.col(KEY)) & (F.to_date(day) < F.col("beginDate"))
+    return begun.join(dated, earlier).groupBy(F.col("careplanId").alias("__plan")).agg(*found)
 
 
 def plan_features(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     """One row per care plan: ids, status, the label ``unsigned`` (no signature
-    given) and the feature columns of ``FEATURES``."""
+    given) and the feature columns of ``FEATURES``.
+
+    Of the client's dossier only what existed before the plan began counts: later
+    records may follow from the signature that is to be predicted.
+    """
     cp = src.table("careplans")
     disc = F.col("signatureMetadata.discussionType")
     plans = cp.select(
@@ -46,22 +52,22 @@ def plan_features(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(F.datediff("endDate", "beginDate"), F.lit(0)), F.lit(0))).alias("logDuration"),
         F.col("endDate").isNull().cast("double").alias("openEnded"),
     )
-    files = _per(src.table("client_files"), KEY, "__f", "__files")
-    rels = _per(src.table("employee_relations"), KEY, "__r", "__rels")
-    emp = _per(cp, "employeeObjectId", "__e", "__plans")
-    agr = care_agreements(src, s).filter(F.col(KEY).isNotNull()).select(
-        F.col(KEY).alias("__g"), F.col("Getekend").cast("double").alias("__signed")
+    agreement = F.when(
+        F.array_contains("tagIds", s.agreement_tag),
+        F.struct("updatedAt", "objectId", contains_flag("filename", s.signed_marker).cast("double").alias("signed")),
+    )
+    files = _before(
+        plans, src.table("client_files"), "updatedAt",
+        F.count(F.lit(1)).alias("__files"), F.max(agreement)["signed"].alias("__signed"),
     )
+    rels = _before(plans, src.table("employee_relations"), "createdAt", F.count(F.lit(1)).alias("__rels"))
     return (
-        plans.join(files, F.col(KEY) == F.col("__f"), "left")
-        .join(rels, F.col(KEY) == F.col("__r"), "left")
-        .join(emp, F.col("employeeObjectId") == F.col("__e"), "left")
-        .join(agr, F.col(KEY) == F.col("__g"), "left")
+        plans.join(files, F.col("careplanId") == F.col("__plan"), "left").drop("__plan")
+        .join(rels, F.col("careplanId") == F.col("__plan"), "left")
         .withColumns(
             {
                 "logClientFiles": F.log1p(F.coalesce("__files", F.lit(0))),
                 "logClientRelations": F.log1p(F.coalesce("__rels", F.lit(0))),
-                "logEmployeePlans": F.log1p(F.coalesce("__plans", F.lit(0))),
                 "agreementSigned": F.coalesce("__signed", F.lit(0.5)),
             }
         )

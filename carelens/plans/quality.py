@@ -42,13 +42,6 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _text_sql(expr: str, dtype) -> str:
-    """SQL rendering a value as text: timestamps to the second, others cast."""
-    if isinstance(dtype, TimestampNTZType | TimestampType):
-        return f"date_format({expr}, 'yyyy-MM-dd HH:mm:ss')"
-    return f"CAST({expr} AS STRING)"
-
-
 def _distinct_key_sql(name: str, dtype) -> str:
     """SQL for a text key equal for two values exactly when the values are equal."""
     if isinstance(dtype, StringType):
@@ -80,7 +73,7 @@ def column_profile(src: SourceTables, s: Settings = DEFAULT, tables=schemas.TABL
             aggs.append(f"count({_q(f.name)}) AS __nn{i}")
             if _ranged(f.dataType):
                 aggs += [f"min({_q(f.name)}) AS __min{i}", f"max({_q(f.name)}) AS __max{i}"]
-                lo, hi = _text_sql(f"__min{i}", f.dataType), _text_sql(f"__max{i}", f.dataType)
+                lo, hi = f"CAST(__min{i} AS STRING)", f"CAST(__max{i} AS STRING)"
             else:
                 lo = hi = "CAST(NULL AS STRING)"
             rows.append(
@@ -142,11 +135,11 @@ def dangling_references(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     and distinct dangling values.
 
     The referencing columns that point at the same target are stacked into
-    one (reference, value) table and matched against the target's distinct
-    keys in a single join, so each target is shuffled (or broadcast) once
-    however many columns refer to it.  Counting is one aggregation per
-    reference; a column without any non-NULL value still gets its row of
-    zeros.
+    one (reference, value) table and counted per value, so a value that a large
+    share of all rows refer to is one row from then on.  These counts are matched
+    against the target's distinct keys in a single join, so each target is
+    shuffled (or broadcast) once however many columns refer to it.  A column
+    without any non-NULL value still gets its row of zeros.
     """
     by_target: dict[tuple[str, str | None], list[tuple[str, str]]] = {}
     for table, col, target, code_set in REFERENCES:
@@ -159,13 +152,16 @@ def dangling_references(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
         for table, col in refs:
             one = src.table(table).select(F.lit(f"{table}.{col}").alias("reference"), F.col(col).alias("__ref"))
             stacked = one if stacked is None else stacked.unionByName(one)
-        j = stacked.filter(F.col("__ref").isNotNull()).join(keys, F.col("__ref") == F.col("__target"), "left")
+        values = stacked.filter(F.col("__ref").isNotNull()).groupBy("reference", "__ref").agg(
+            F.count(F.lit(1)).alias("__rows")
+        )
+        j = values.join(keys, F.col("__ref") == F.col("__target"), "left")
         dangling = F.col("__hit").isNull()
         parts.append(
             j.groupBy("reference").agg(
-                F.count(F.lit(1)).alias("nonNullRefs"),
-                F.count(F.when(dangling, 1)).alias("dangling"),
-                F.count_distinct(F.when(dangling, F.col("__ref"))).alias("distinctDangling"),
+                F.sum("__rows").alias("nonNullRefs"),
+                F.sum(F.when(dangling, F.col("__rows"))).alias("dangling"),
+                F.count(F.when(dangling, 1)).alias("distinctDangling"),
             )
         )
     names = src.spark.createDataFrame([(f"{t}.{c}",) for t, c, _, _ in REFERENCES], "reference string")

@@ -176,7 +176,7 @@ legal AS (
 _ANCESTRY = """
 walk(locationId, ancestorId, depth, chain) AS (
   SELECT c.objectId, p.objectId, 1, [c.objectId, p.objectId]
-  FROM care_locations c JOIN care_locations p ON p.objectId = c.parentObjectId
+  FROM care_locations c JOIN care_locations p ON p.objectId = c.parentObjectId AND p.objectId <> c.objectId
   UNION ALL
   SELECT w.locationId, p.objectId, w.depth + 1, list_append(w.chain, p.objectId)
   FROM walk w
@@ -510,9 +510,7 @@ def _profile_sql() -> str:
     for t, sch in schemas.SCHEMAS.items():
         for f in sch.fields:
             kind = type(f.dataType).__name__
-            if kind == "TimestampNTZType":
-                lo, hi = f"strftime(min({f.name}), '%Y-%m-%d %H:%M:%S')", f"strftime(max({f.name}), '%Y-%m-%d %H:%M:%S')"
-            elif kind in _RANGED:
+            if kind in _RANGED:
                 lo, hi = f"CAST(min({f.name}) AS VARCHAR)", f"CAST(max({f.name}) AS VARCHAR)"
             else:
                 lo = hi = "CAST(NULL AS VARCHAR)"

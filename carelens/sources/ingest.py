@@ -52,12 +52,14 @@ def ingest_table(src: SourceTables, name: str, out_dir: str) -> None:
 
 
 def ingest_counts(src: SourceTables, out_dir: str, tables=schemas.TABLES) -> DataFrame:
-    """Per table, rows written and quarantined, read back from the output."""
+    """Per table, rows of the source, and rows written and quarantined as read
+    back from the output: a row lost on the way shows as a difference."""
     spark = src.spark
     parts = []
     for t in tables:
         w = spark.read.parquet(f"{out_dir}/clean/{t}").select(F.lit(1).alias("__w"), F.lit(0).alias("__q"))
         q = spark.read.parquet(f"{out_dir}/quarantine/{t}").select(F.lit(0).alias("__w"), F.lit(1).alias("__q"))
+        read = src.table(t).agg(F.count(F.lit(1))).scalar()
         counted = w.unionByName(q).agg(
             F.coalesce(F.sum("__w"), F.lit(0)).cast("bigint").alias("rowsWritten"),
             F.coalesce(F.sum("__q"), F.lit(0)).cast("bigint").alias("rowsQuarantined"),
@@ -65,7 +67,7 @@ def ingest_counts(src: SourceTables, out_dir: str, tables=schemas.TABLES) -> Dat
         parts.append(
             counted.select(
                 F.lit(t).alias("tableName"),
-                (F.col("rowsWritten") + F.col("rowsQuarantined")).alias("rowsRead"),
+                read.alias("rowsRead"),
                 "rowsWritten",
                 "rowsQuarantined",
             )

@@ -14,7 +14,10 @@ paused for the copy) and stage all of them in one run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def split_predicates(column: str, lower: int, upper: int, num_partitions: int) -> list[str]:
@@ -62,6 +65,20 @@ def read_jdbc_split(
     return spark.read.jdbc(url, table, predicates=preds, properties=props)
 
 
+def read_split(table: DataFrame, split_column: str, num_partitions: int) -> DataFrame:
+    """A table read as one query per range of a numeric column, every row once.
+
+    For sources that are read through Spark already; each range is pushed down
+    to the source.
+    """
+    column = F.col(split_column)
+    bounds = table.agg(F.min(column).cast("long").alias("lo"), F.max(column).cast("long").alias("hi")).first()
+    if bounds.lo is None:
+        return table
+    ranges = [table.filter(p) for p in split_predicates(f"`{split_column}`", bounds.lo, bounds.hi, num_partitions)]
+    return reduce(DataFrame.unionByName, ranges)
+
+
 def write_snapshot(df: DataFrame, target: str) -> DataFrame:
     """Write a snapshot (replacing any earlier attempt) and return it, read back."""
     df.write.mode("overwrite").parquet(target)
