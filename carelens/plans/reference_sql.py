@@ -635,6 +635,49 @@ FROM (SELECT clientObjectId, count(*) AS orders, min(beginDate) AS firstOrder FR
       WHERE clientObjectId IS NOT NULL GROUP BY clientObjectId) o
 LEFT JOIN care_recipients c ON c.objectId = o.clientObjectId"""
 
+# -- work lists -----------------------------------------------------------------------
+
+SIGNATURE_FOLLOWUP = _with(_RESPONSIBLE, _LEGAL) + """
+SELECT p.objectId AS careplanId, p.clientObjectId, p.endDate AS endCareplanDate,
+       (SELECT count(*) FROM careplan_signature_requests r WHERE r.carePlanObjectId = p.objectId) AS requests,
+       (SELECT max(requestedAt) FROM careplan_signature_requests r WHERE r.carePlanObjectId = p.objectId)
+         AS lastRequestedAt,
+       coalesce((SELECT list_sort(list(DISTINCT employeeEmail)) FROM responsible_strict e
+                 WHERE e.clientObjectId = p.clientObjectId AND trim(employeeEmail) <> ''), []) AS employeeEmails,
+       coalesce((SELECT list_sort(list(DISTINCT email)) FROM legal l
+                 WHERE l.clientObjectId = p.clientObjectId AND trim(email) <> ''), []) AS representativeEmails
+FROM careplans p
+WHERE p.status = 1 AND p.endDate >= CURRENT_DATE AND p.signatureMetadata.signatureRequired
+  AND coalesce(len(list_filter(p.signatureIds, lambda x: x IS NOT NULL)), 0) = 0"""
+
+READMISSIONS_WITHIN_DAYS = """
+WITH episodes AS (""" + CARE_EPISODES + """),
+gaps AS (
+  SELECT clientObjectId, lag(episodeEnd) OVER (PARTITION BY clientObjectId ORDER BY episodeBegin) AS previousEnd,
+         episodeBegin AS returnDate
+  FROM episodes
+),
+stays AS (
+  SELECT a.*, l.name FROM location_assignments a JOIN care_locations l ON l.objectId = a.locationObjectId
+  WHERE lower(a.locationType) = 'main' AND l.type = 2
+),
+found AS (
+  SELECT g.*, s.locationObjectId, s.name,
+         row_number() OVER (PARTITION BY g.clientObjectId, g.returnDate
+                            ORDER BY s.beginDate DESC NULLS LAST, s.locationObjectId) AS pick
+  FROM gaps g LEFT JOIN stays s ON s.clientObjectId = g.clientObjectId AND s.beginDate <= g.returnDate
+                               AND (s.endDate IS NULL OR s.endDate >= g.returnDate)
+  WHERE g.returnDate - g.previousEnd <= 30
+)
+SELECT clientObjectId, previousEnd, returnDate, CAST(returnDate - previousEnd AS INTEGER) AS gapDays,
+       locationObjectId, name AS afdelingNaam
+FROM found WHERE pick = 1"""
+
+ENRICH_WITH_CLIENT_EXPRESSIONS = """
+SELECT n.*, c.identificationNo, c.name || ' (' || c.gender || ')' AS clientLabel,
+       CASE WHEN c.objectId IS NOT NULL THEN c.emailAddress IS NULL OR c.emailAddress = '' END AS lacksEmail
+FROM client_notifications n LEFT JOIN care_recipients c ON c.objectId = n.clientObjectId"""
+
 # Query name -> statement.
 BY_QUERY: dict[str, str] = {
     "all_clients": ALL_CLIENTS,
@@ -700,4 +743,12 @@ BY_QUERY: dict[str, str] = {
     "source_table_check": SOURCE_TABLE_CHECK,
     "snapshot_source_table": SNAPSHOT_SOURCE_TABLE,
     "ad_hoc_sql": AD_HOC_SQL,
+    "signature_followup": SIGNATURE_FOLLOWUP,
+    "readmissions_within_days": READMISSIONS_WITHIN_DAYS,
+    "enrich_with_client_expressions": ENRICH_WITH_CLIENT_EXPRESSIONS,
 }
+
+
+def at_date(statement: str, day: str) -> str:
+    """A statement with ``day`` (YYYY-MM-DD) as its reference date."""
+    return statement.replace("CURRENT_DATE", f"DATE '{day}'")

@@ -18,7 +18,7 @@ def data_dir(scale: str) -> str:
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in schemas.TABLES:
+    for t in (*schemas.TABLES, "careplan_signature_requests"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
