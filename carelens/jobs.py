@@ -16,7 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens import publish
+from carelens import publish, retention
 from carelens.plans import (
     approx,
     careplans,
@@ -410,6 +410,14 @@ def careplan_signature_model(spark: SparkSession, source: Source, **kw) -> DataF
     return model.careplan_signature_model(*_ctx(spark, source, **kw))
 
 
+def purge_expired_dossiers(
+    spark: SparkSession, source: Source, keep_years: int = 5, target: str | None = None, **kw
+) -> DataFrame:
+    """Write all client tables without dossiers past their retention period."""
+    src, s = _ctx(spark, source, **kw)
+    return retention.purge_expired_dossiers(src, target or _folder(spark, source, "retained"), s, keep_years)
+
+
 # -- histories and work lists ----------------------------------------------------
 
 def client_state_history(spark: SparkSession, source: Source, **kw) -> DataFrame:
