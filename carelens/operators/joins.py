@@ -88,13 +88,20 @@ def exclude_members(df: DataFrame, column: str, members: DataFrame, member_colum
 
 
 def inner_join_on(left: DataFrame, right: DataFrame, left_on: str, right_on: str, null_safe: bool = False) -> DataFrame:
-    """Inner join on differently named keys, keeping both key columns."""
-    r = right.withColumnRenamed(right_on, "__right_key")
-    cond = F.col(left_on).eqNullSafe(F.col("__right_key")) if null_safe else F.col(left_on) == F.col("__right_key")
-    out = left.join(r, cond, "inner")
-    if right_on in left.columns:
-        return out.drop("__right_key")
-    return out.withColumnRenamed("__right_key", right_on)
+    """Inner join on differently named keys, keeping both key columns.
+
+    Other columns of the same name get the suffixes ``_x`` (left) and ``_y``
+    (right).  Keys of the same name appear once.
+    """
+    shared = left_on if left_on == right_on else ""
+    lnames, rnames = _suffixed(left.columns, right.columns, shared)
+    l = left.toDF(*lnames)
+    r = right.select(
+        F.col(right_on).alias("__right_key"), *[F.col(c).alias(n) for c, n in zip([c for c in right.columns if c != shared], rnames)]
+    )
+    key = F.col(lnames[left.columns.index(left_on)])
+    cond = key.eqNullSafe(F.col("__right_key")) if null_safe else key == F.col("__right_key")
+    return l.join(r, cond, "inner").select(*lnames, *rnames)
 
 
 def with_tag(df: DataFrame, tag_column: str, tag: int) -> DataFrame:

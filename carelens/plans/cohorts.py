@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import equals_ci, not_ended
+from carelens.operators.aggregates import group_extreme, sort_rows
 from carelens.operators.clients import clients_per_location
 from carelens.operators.hierarchy import ancestry
 from carelens.operators.history import distinct_count_null_as_value
 from carelens.operators.intervals import far_future
+from carelens.operators.joins import inner_join_on
 from carelens.plans import locations as L
 from carelens.settings import DEFAULT, Settings
 from carelens.sources.tables import SourceTables
@@ -64,7 +66,7 @@ def _assigned(src: SourceTables, s: Settings, locations: DataFrame, id_col: str,
     """Distinct running main assignments at the given locations, with the name."""
     locs = locations.select(F.col(id_col).alias("__lid"), F.col(name_col).alias(out_name)).distinct()
     ma = main_assignments(src, s)
-    return ma.join(locs, F.col("locationObjectId") == F.col("__lid"), "inner").drop("__lid").distinct()
+    return inner_join_on(ma, locs, "locationObjectId", "__lid").drop("__lid").distinct()
 
 
 def clients_at(
@@ -119,7 +121,7 @@ def cohort_client_locations(src: SourceTables, s: Settings, cohort: str, distinc
     locs, id_col, name_col, out = _cohort_locations(src, s, cohort)
     names = locs.select(F.col(id_col).alias("__lid"), F.col(name_col).alias(out)).distinct()
     where = main_assignments(src, s).select(KEY, "locationObjectId")
-    assigned = where.join(names, F.col("locationObjectId") == F.col("__lid"), "inner").drop("__lid")
+    assigned = inner_join_on(where, names, "locationObjectId", "__lid").drop("__lid")
     if distinct:
         assigned = assigned.distinct()
     care = clients_in_care(src, s).select(F.col(KEY).alias("__care_client")).distinct()
@@ -169,8 +171,8 @@ def clients_per_psychogeriatric_ward(src: SourceTables, s: Settings = DEFAULT) -
 def cohort_totals(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     """Distinct clients per cohort; NULL counts as one more client when present.
 
-    The three location cohorts share one pass: the distinct running main
-    assignments are matched once against a small table of (cohort, location)
+    The three location cohorts share one pass: the running main assignments are
+    matched once against a small table of (cohort, location)
     and once against the clients in care, then counted per cohort.  Every
     cohort gets a row, zero when it has no client.
     """
@@ -180,10 +182,10 @@ def cohort_totals(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
         locs, id_col, _, _ = _cohort_locations(src, s, cohort)
         one = locs.select(F.lit(f"{cohort}_clients").alias("cohort"), F.col(id_col).alias("__lid"))
         at = one if at is None else at.unionByName(one)
-    where = main_assignments(src, s).select(KEY, "locationObjectId").distinct()
+    where = main_assignments(src, s).select(KEY, "locationObjectId")
     care = clients_in_care(src, s).select(F.col(KEY).alias("__care_client")).distinct()
     members = (
-        where.join(at.distinct(), F.col("locationObjectId") == F.col("__lid"), "inner")
+        inner_join_on(where, at.distinct(), "locationObjectId", "__lid")
         .join(care, F.col(KEY).eqNullSafe(F.col("__care_client")), "left_semi")
         .groupBy("cohort")
         .agg(distinct_count_null_as_value(KEY).alias("total_clients"))
@@ -204,7 +206,7 @@ def cohort_totals(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
 def client_wards(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     """Per non-NULL residential client in care, its smallest non-NULL ward name."""
     pairs = cohort_client_locations(src, s, "residential")
-    return pairs.filter(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min("afdelingNaam").alias("afdelingNaam"))
+    return group_extreme(pairs.filter(F.col(KEY).isNotNull()), KEY, "afdelingNaam", latest=False)
 
 
 def monthly_ward_census(
@@ -250,13 +252,13 @@ def monthly_ward_census(
     # each (ward, last day) row counts at every month end before that day
     counted = F.filter(month_ends, lambda m: m < F.col("__until"))
     joined = by_day.select("afdelingNaam", "__n", "__rows", F.explode(counted).alias("asOf"))
-    return (
+    counts = (
         joined.groupBy("asOf", "afdelingNaam")
         .agg(F.sum("__n").cast("bigint").alias("clients"), F.sum("__rows").alias("__rows"))
         .filter(F.col("__rows") > 0)
         .select("asOf", "afdelingNaam", "clients")
-        .orderBy("asOf", "afdelingNaam")
     )
+    return sort_rows(counts, ["asOf", "afdelingNaam"])
 
 
 def location_subtree_census(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:

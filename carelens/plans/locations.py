@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions import contains_any_ci
-from carelens.operators.aggregates import override_where
+from carelens.operators.aggregates import distinct_rows, override_where
 from carelens.operators.filters import drop_empty, filter_codes, match_text, require_present
 from carelens.operators.hierarchy import ancestry, rooms_with_ward_and_site, self_and_children
 from carelens.operators.joins import exclude_members
@@ -64,13 +64,13 @@ def residential_rooms(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
 
 def residential_wards(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     """Distinct wards holding residential rooms, less rental wards."""
-    wards = residential_rooms(src, s).select("afdelingId", "afdelingNaam", "locationId", "locatieNaam").distinct()
+    wards = distinct_rows(residential_rooms(src, s), ["afdelingId", "afdelingNaam", "locationId", "locatieNaam"])
     return exclude_members(wards, "afdelingId", rental_locations(src, s), "locationId")
 
 
 def residential_sites(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     """Distinct sites holding residential wards, less rental sites."""
-    sites = residential_wards(src, s).select("locationId", "locatieNaam").distinct()
+    sites = distinct_rows(residential_wards(src, s), ["locationId", "locatieNaam"])
     rental = rental_locations(src, s).select(F.col("locationId").alias("__rental"))
     return sites.join(rental, F.col("locationId") == F.col("__rental"), "left_anti")
 

@@ -47,10 +47,10 @@ def paperwork_status_per_ward(src: SourceTables, s: Settings = DEFAULT) -> DataF
         .join(plan, F.col(KEY) == F.col("__plan"), "left")
     )
     return j.groupBy("afdelingNaam").agg(
-        F.count_distinct(KEY).alias("clients"),
-        F.count_distinct("__signed").alias("signedAgreement"),
-        F.count_distinct("__module").alias("calculationModule"),
-        F.count_distinct("__plan").alias("activePlan"),
+        F.count(KEY).alias("clients"),
+        F.count("__signed").alias("signedAgreement"),
+        F.count("__module").alias("calculationModule"),
+        F.count("__plan").alias("activePlan"),
     )
 
 
@@ -123,10 +123,9 @@ def funding_mix_per_ward(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
         .distinct()
     )
     labels = Fu.indications(src, s).select(F.col(KEY).alias("__ind"), "indication").distinct()
-    with_any = _client_set(Fu.indications(src, s), "__has")
-    j = pairs.join(labels, F.col(KEY) == F.col("__ind"), "left").join(with_any, F.col(KEY) == F.col("__has"), "left")
-    label = F.when(F.col("__has").isNull(), F.lit("none")).otherwise(F.col("indication"))
-    return j.groupBy("afdelingNaam", label.alias("indication")).agg(F.count_distinct(KEY).alias("clients"))
+    j = pairs.join(labels, F.col(KEY) == F.col("__ind"), "left")
+    label = F.when(F.col("__ind").isNull(), F.lit("none")).otherwise(F.col("indication"))
+    return j.groupBy("afdelingNaam", label.alias("indication")).agg(F.count(KEY).alias("clients"))
 
 
 def ward_occupancy(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:

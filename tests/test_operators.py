@@ -5,7 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from carelens.operators.aggregates import override_where, sorted_list_agg
+from carelens.operators import joins
+from carelens.operators.aggregates import distinct_rows, group_extreme, override_where, sort_rows, sorted_list_agg
 from carelens.operators.graph import components_through_hubs, label_components
 from carelens.operators.hierarchy import ancestry, self_and_children
 from carelens.operators.history import distinct_count_null_as_value, latest_with_ties, pick_one_per_key
@@ -181,3 +182,42 @@ def test_component_rounds_follow_the_logarithm_of_a_chain(spark):
     labels, rounds = label_components(spark.createDataFrame(rows, "node long, hub long"), "node", "hub")
     assert {r.component for r in labels.collect()} == {0}
     assert rounds <= 12
+
+
+def test_inner_join_keeps_both_keys_and_marks_clashes(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id long, name string")
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "ref long, name string")
+    out = joins.inner_join_on(left, right, "id", "ref")
+    assert out.columns == ["id", "name_x", "ref", "name_y"]
+    assert sorted(map(tuple, out.collect())) == [(1, "a", 1, "x"), (1, "a", 1, "y")]
+    assert joins.inner_join_on(left, right, "id", "ref", null_safe=True).count() == 3
+    same = joins.inner_join_on(left, right.withColumnRenamed("ref", "id"), "id", "id")
+    assert same.columns == ["id", "name_x", "name_y"] and same.count() == 2
+
+
+def test_single_client_columns(spark):
+    clients = spark.createDataFrame(
+        [(1, "A1", "012", "Ann", "F", "a@x", "06")],
+        "objectId long, identificationNo string, bsn string, name string, gender string, emailAddress string, mobilePhone string",
+    )
+    rows = spark.createDataFrame([(1,), (None,)], "clientObjectId long")
+    presets = {
+        joins.add_identification_number: ("identificationNo", "A1"),
+        joins.add_client_bsn: ("clientBsn", "012"),
+        joins.add_client_name: ("clientName", "Ann"),
+        joins.add_client_gender: ("clientGender", "F"),
+        joins.add_client_email: ("clientEmail", "a@x"),
+        joins.add_client_mobile: ("clientMobile", "06"),
+    }
+    for add, (column, value) in presets.items():
+        out = add(rows, clients)
+        assert out.columns == ["clientObjectId", column]
+        assert {tuple(r) for r in out.collect()} == {(1, value), (None, None)}
+
+
+def test_distinct_extreme_and_sorted_rows(spark):
+    df = spark.createDataFrame([(1, 5), (1, None), (None, 2), (None, 3), (1, 5)], "k long, v int")
+    assert distinct_rows(df, ["k"]).count() == 2
+    assert {tuple(r) for r in group_extreme(df, "k", "v").collect()} == {(1, 5), (None, 3)}
+    assert {tuple(r) for r in group_extreme(df, "k", "v", latest=False, name="low").collect()} == {(1, 5), (None, 2)}
+    assert [tuple(r) for r in sort_rows(df, ["k", "v"]).collect()] == [(1, 5), (1, 5), (1, None), (None, 2), (None, 3)]
