@@ -18,6 +18,7 @@ from carelens.llm.sized import broadcast_if_small
 PHRASES = ((b"mit license", "mit"), (b"apache license", "apache"), (b"general public license", "gpl"))
 #: Words in a run that is hashed; every statement looked for is at least this long.
 GRAM = 3
+SLICE_ROWS = 500
 MULTIPLIER = 0x9E3779B97F4A7C15
 #: Bytes to words: A-Z in lower case, letters, digits and all beyond ASCII kept, the rest blank.
 _BLANKED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -62,6 +63,13 @@ def phrase_places(words: Sequence[bytes]) -> list[tuple[int, str]]:
     return found
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``SLICE_ROWS`` documents: a text's hashes take more room than the text."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
 def _candidates(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: float) -> DataFrame:
     """Per document, stretches of words where a licence text may stand."""
     words = [words_of(text) for _, text in texts]
@@ -76,7 +84,7 @@ def _candidates(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: flo
     rules = spark.createDataFrame(rules, "template int, length int, edits int, least int")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
+        for batch in _slices(rows):
             grams = [gram_hashes(words_of(t.as_py())) for t in batch["text"]]
             offsets = np.cumsum([0, *map(len, grams)])
             values = np.concatenate([np.empty(0, np.int64), *grams])
