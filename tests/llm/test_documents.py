@@ -39,7 +39,7 @@ def test_shards_are_contiguous_and_balanced(docs, rows):
         (d is not None, d or 0, len((t or "").encode()) + 1) for d, t, *_ in rows
     )
     line = sorted(got, key=lambda r: (r.shard, r.slot))
-    assert [r.doc_id or -1 for r in line] == sorted(d or -1 for d, *_ in rows) or line[0].doc_id is None
+    assert [r.doc_id for r in line] == sorted((d for d, *_ in rows), key=lambda d: (d is not None, d))
     sizes = collections.Counter()
     for r in got:
         sizes[r.shard] += r.size

@@ -7,7 +7,6 @@ import random
 import re
 
 import numpy as np
-import pytest
 
 from carelens.llm import decontaminate, html_blocks, licences, main_text, nearest, quality, warc
 from carelens.llm.edit_distance import closest
