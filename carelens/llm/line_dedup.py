@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +18,12 @@ from carelens.session import run_folder
 BLANK = b" \t\n\x0b\x0c\r"
 #: Stands for a missing doc_id: the largest, so that such a document never keeps a shared line.
 NO_ID = 2**63 - 1
-#: Lines per index shard, and bytes of index sent to the executors at a time.
+#: Lines per index shard.
 SHARD_LINES = 500_000
-BLOCK_BYTES = 256 << 20
+#: Bytes of index that every executor may receive; lines are sent to the shards of a larger one.
+MAX_BROADCAST_BYTES = 256 << 20
+#: Lines looked up in one copy of a shard; busier shards get more copies.
+COPY_LOOKUPS = 20_000_000
 
 
 def line_keys(lines: list[bytes], min_chars: int) -> tuple[list[int], np.ndarray]:
@@ -68,7 +70,7 @@ def repeated_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def line_index(repeated: DataFrame) -> DataFrame:
-    """Pack repeated lines into shards: shard, how many there are, and the packed arrays.
+    """Pack repeated lines into shards: shard, how many there are, how often their lines occur, and the packed arrays.
 
     A shard holds a minimal perfect hash over its line hashes and, in the order
     of its slots, three arrays: fingerprints (the other half of the hash), counts
@@ -86,47 +88,143 @@ def line_index(repeated: DataFrame) -> DataFrame:
             np.minimum(rows["documents"].to_numpy(np.int64)[order], 2**32 - 1).astype(np.uint32),
             rows["first"].to_numpy(np.int64)[order],
         ]
-        return pd.DataFrame({"shard": [key[0]], "shards": [key[1]], "arrays": [pickle.dumps((lookup, *arrays))]})
+        packed = {"shard": key[0], "shards": key[1], "uses": rows["documents"].sum(), "arrays": pickle.dumps((lookup, *arrays))}
+        return pd.DataFrame([packed])
 
     shards = repeated.count() // SHARD_LINES + 1
     return (
         repeated.withColumns({"shard": F.pmod("key", F.lit(shards)).cast("int"), "shards": F.lit(int(shards))})
         .groupBy("shard", "shards")
-        .applyInPandas(pack, "shard int, shards int, arrays binary")
+        .applyInPandas(pack, "shard int, shards int, uses long, arrays binary")
     )
 
 
-def _probe(index: Broadcast, min_chars: int):
-    """Take the lines out of each text that the index gives to an earlier document."""
+def _late(packed: tuple, hashes: np.ndarray, owners: np.ndarray | int) -> np.ndarray:
+    """Which lines a shard's arrays give to another document than their own."""
+    lookup, marks, counts, firsts = packed
+    slots = lookup.slots(hashes[:, 0])
+    known = (slots >= 0) & (marks[slots] == hashes[:, 1].view(np.int64))
+    return known & (counts[slots] > 1) & (firsts[slots] != owners)
+
+
+def _without(docs: DataFrame, min_chars: int, finder: Callable, found: str | None = None) -> DataFrame:
+    """Take lines out of each text and count them.
+
+    ``finder()`` is called once per task and returns a function of the document's
+    id, its line hashes and its value in column ``found``, which says what goes.
+    """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, packed = index.value
-        held = {shard: pickle.loads(arrays) for shard, arrays in packed}
+        late = finder()
         for batch in rows:
-            texts, lines_in, dropped = [], batch["n_lines"].to_pylist(), batch["n_dropped"].to_pylist()
-            for i, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"], strict=True)):
+            texts, n_lines, n_dropped = [], [], []
+            extra = batch[found] if found else pa.nulls(len(batch))
+            for doc_id, text, value in zip(batch["doc_id"].to_pylist(), batch["text"], extra, strict=True):
                 lines = _lines(text.as_py())
-                if lines_in[i] is None:
-                    lines_in[i] = len(lines)
-                elif dropped[i] == lines_in[i]:  # an earlier block left no line at all
-                    lines = []
                 at, hashes = line_keys(lines, min_chars)
-                own, gone = NO_ID if doc_id is None else doc_id, set()
-                shard_of = hashes[:, 0].view(np.int64) % shards if len(at) else np.empty(0, np.int64)
-                for shard in np.unique(shard_of).tolist():
-                    if shard in held:
-                        lookup, marks, counts, firsts = held[shard]
-                        here = np.flatnonzero(shard_of == shard)
-                        slots = lookup.slots(hashes[here, 0])
-                        known = (slots >= 0) & (marks[slots] == hashes[here, 1].view(np.int64))
-                        late = known & (counts[slots] > 1) & (firsts[slots] != own)
-                        gone.update(at[k] for k in here[late].tolist())
-                dropped[i] += len(gone)
+                gone = {at[k] for k in np.flatnonzero(late(NO_ID if doc_id is None else doc_id, hashes, value)).tolist()}
+                n_lines.append(len(lines))
+                n_dropped.append(len(gone))
                 texts.append(b"\n".join(x for k, x in enumerate(lines) if k not in gone).decode())
-            new = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(lines_in, pa.int64()), "n_dropped": pa.array(dropped, pa.int64())}
-            yield pa.RecordBatch.from_arrays([new.get(n, batch[n]) for n in batch.schema.names], batch.schema.names)
+            new = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())}
+            yield pa.RecordBatch.from_arrays([new.get(n, batch[n]) for n in schema.names], schema.names)
+
+    counted = docs.withColumns({"n_lines": F.lit(None).cast("long"), "n_dropped": F.lit(None).cast("long")})
+    schema = (counted.drop(found) if found else counted).schema
+    return counted.mapInArrow(batches, schema)
+
+
+def _probe_everywhere(docs: DataFrame, index: DataFrame, min_chars: int) -> DataFrame:
+    """Send the whole index to the executors; texts stay where they lie."""
+    rows = index.select("shard", "shards", "arrays").collect()
+    shards = rows[0].shards if rows else 1
+    sent = docs.sparkSession.sparkContext.broadcast([(r.shard, bytes(r.arrays)) for r in rows])
 
-    return batches
+    def finder() -> Callable:
+        held = {shard: pickle.loads(arrays) for shard, arrays in sent.value}
+
+        def late(own: int, hashes: np.ndarray, _) -> np.ndarray:
+            out, shard_of = np.zeros(len(hashes), bool), hashes[:, 0].view(np.int64) % shards
+            for shard in np.unique(shard_of).tolist():
+                if shard in held:
+                    here = np.flatnonzero(shard_of == shard)
+                    out[here] = _late(held[shard], hashes[here], own)
+            return out
+
+        return late
+
+    return _without(docs, min_chars, finder)
+
+
+def _probe_in_shards(docs: DataFrame, index: DataFrame, min_chars: int) -> DataFrame:
+    """Send line hashes to the shards of the index, and what must go back to the documents.
+
+    A task reads a shard's arrays first, then the lines sent there in a stream.
+    Shards with very common lines have several copies, among which documents
+    are dealt.
+    """
+    index = index.withColumn("copies", F.ceil(F.col("uses") / COPY_LOOKUPS).cast("int"))
+    sizes = index.select("shard", "shards", "copies").collect()
+    shards = sizes[0].shards
+    copies = np.zeros(shards, np.int64)
+    copies[[r.shard for r in sizes]] = [r.copies for r in sizes]
+
+    def lookups(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            found = [np.unique(line_keys(_lines(t.as_py()), min_chars)[1], axis=0) for t in batch["text"]]
+            hashes = np.concatenate([np.empty((0, 2), np.uint64), *found]).view(np.int64)
+            document = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            shard = hashes[:, 0] % shards
+            known = copies[shard] > 0
+            hashes, document, shard = hashes[known], document[known], shard[known]
+            own, version = (batch[c].to_numpy()[document] for c in ("own", "version"))
+            columns = {
+                "shard": shard.astype(np.int32),
+                "copy": (version % copies[shard]).astype(np.int32),
+                "own": own,
+                "version": version,
+                "key": hashes[:, 0].copy(),
+                "mark": hashes[:, 1].copy(),
+            }
+            yield pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
+
+    def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in rows:
+            arrays = batch["arrays"]
+            starts = np.flatnonzero(arrays.is_valid().to_numpy(zero_copy_only=False)).tolist()
+            for a, b in zip([-1, *starts], [*starts, len(batch)], strict=True):
+                if a >= 0:
+                    held = pickle.loads(arrays[a].as_py())
+                sent = batch.slice(a + 1, b - a - 1).select(["own", "version", "key", "mark"])
+                if len(sent):
+                    hashes = np.column_stack([sent[c].to_numpy().view(np.uint64) for c in ("key", "mark")])
+                    yield sent.filter(pa.array(_late(held, hashes, sent["own"].to_numpy())))
+
+    # rows without an id, or with the same one, are told apart by their texts
+    marked = docs.withColumns({"__own": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "__version": F.xxhash64("text")})
+    sent = marked.select(F.col("__own").alias("own"), F.col("__version").alias("version"), "text").mapInArrow(
+        lookups, "shard int, copy int, own long, version long, key long, mark long"
+    )
+    copied = index.select("shard", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "arrays")
+    gone = (
+        sent.unionByName(copied, allowMissingColumns=True)
+        .repartition("shard", "copy")
+        .sortWithinPartitions("shard", "copy", F.col("arrays").isNull())
+        .mapInArrow(search, "own long, version long, key long, mark long")
+        .groupBy(F.col("own").alias("__own"), F.col("version").alias("__version"))
+        .agg(F.collect_set(F.struct("key", "mark")).alias("__gone"))
+    )
+
+    def finder() -> Callable:
+        def late(own: int, hashes: np.ndarray, value: pa.Scalar) -> np.ndarray:
+            listed = {(g["key"], g["mark"]) for g in value.as_py() or ()}
+            return np.array([tuple(h) in listed for h in hashes.view(np.int64).tolist()], bool)
+
+        return late
+
+    joined = marked.join(gone, ["__own", "__version"], "left").select(*docs.columns, "__gone")
+    return _without(joined, min_chars, finder, "__gone")
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
@@ -140,9 +238,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
 
     Line hashes are counted once, with partial sums where the documents are read.
     Repeated ones are packed into shards of a minimal perfect hash with compact
-    arrays, which the executors receive in blocks of at most ``BLOCK_BYTES``;
-    documents look their lines up there, so no line is joined.  An index of
-    several blocks takes one pass over the documents per block.
+    arrays, where documents look their lines up.  An index of at most
+    ``MAX_BROADCAST_BYTES`` goes to all executors; for a larger one the line
+    hashes go to its shards.  Either way the number of passes over the documents
+    is the same for every size of the index.
 
     Rows that repeat a ``doc_id`` count as one document; a document without an
     id comes after all others.  An empty table gives an empty result.
@@ -154,24 +253,6 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     folder = run_folder(spark, "line-index")
     line_index(repeated_lines(docs, min_chars).checkpoint()).write.parquet(folder)
     index = spark.read.parquet(folder)
-    blocks, held = [[]], 0
-    for row in index.select("shard", F.octet_length("arrays").alias("size")).orderBy("shard").collect():
-        if held + row.size > BLOCK_BYTES and blocks[-1]:
-            blocks.append([])
-            held = 0
-        blocks[-1].append(row.shard)
-        held += row.size
-
-    done = docs.withColumns(
-        {"text": F.col("text").cast("string"), "n_lines": F.lit(None).cast("long"), "n_dropped": F.lit(0).cast("long")}
-    )
-    schema = done.schema
-    for i, block in enumerate(blocks):
-        rows = index.filter(F.col("shard").isin(block)).collect()
-        shards = rows[0].shards if rows else 1
-        packed = spark.sparkContext.broadcast((shards, [(r.shard, bytes(r.arrays)) for r in rows]))
-        done = done.mapInArrow(_probe(packed, min_chars), schema)
-        if i < len(blocks) - 1:
-            done.write.parquet(f"{folder}-{i}")
-            done = spark.read.parquet(f"{folder}-{i}")
-    return done
+    size = index.agg(F.sum(F.octet_length("arrays"))).first()[0] or 0
+    probe = _probe_everywhere if size <= MAX_BROADCAST_BYTES else _probe_in_shards
+    return probe(docs.withColumn("text", F.col("text").cast("string")), index, min_chars)

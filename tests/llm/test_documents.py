@@ -126,10 +126,11 @@ def test_one_document_of_each_group_stays(docs, rows):
     assert ids.count(None) == 1
 
 
-@pytest.mark.parametrize(("shard_lines", "block_bytes"), [(500_000, 1 << 28), (20, 500)])
-def test_repeated_lines_leave_all_but_the_first_document(docs, rows, shard_lines, block_bytes, monkeypatch):
+@pytest.mark.parametrize(("shard_lines", "sent_bytes"), [(500_000, 1 << 28), (20, 1 << 28), (500_000, 0), (20, 0)])
+def test_repeated_lines_leave_all_but_the_first_document(docs, rows, shard_lines, sent_bytes, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARD_LINES", shard_lines)
-    monkeypatch.setattr(line_dedup, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_BYTES", sent_bytes)
+    monkeypatch.setattr(line_dedup, "COPY_LOOKUPS", 50)
 
     def key(line):
         return lowered(line.strip(" \t\n\x0b\x0c\r"))
