@@ -428,6 +428,10 @@ def care_days_per_month(spark: SparkSession, source: Source, **kw) -> DataFrame:
     return states.care_days_per_month(*_ctx(spark, source, **kw))
 
 
+def location_moves_per_month(spark: SparkSession, source: Source, **kw) -> DataFrame:
+    return states.location_moves_per_month(*_ctx(spark, source, **kw))
+
+
 def signature_followup(spark: SparkSession, source: Source, **kw) -> DataFrame:
     return followup.signature_followup(*_ctx(spark, source, **kw))
 

@@ -120,3 +120,42 @@ def care_days_per_month(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
         .groupBy("month", "locationObjectId", "indication")
         .agg(F.sum("days").cast("bigint").alias("careDays"), F.count_distinct(KEY).alias("clients"))
     )
+
+
+def location_moves_per_month(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
+    """Moves of clients between the places they stay at, per month up to the reference date.
+
+    A move is a day on which a client in care is no longer where it was the day
+    before, or somewhere new.  A NULL origin is an arrival (care begins, or a
+    client without a place gets one), a NULL destination a departure.  Where a
+    client leaves or enters several places at once, each pair counts.
+
+    Columns: month, fromLocationObjectId, toLocationObjectId, moves, clients.
+    """
+    in_order = Window.partitionBy(KEY).orderBy("fromDate")
+    nowhere = F.array().cast("array<bigint>")
+    goes_on = F.lag("toDate").over(in_order) == F.date_sub("fromDate", 1)
+    before = F.when(goes_on, F.lag("locationObjectIds").over(in_order)).otherwise(nowhere)
+    stops = F.coalesce(F.lead("fromDate").over(in_order) > F.date_add("toDate", 1), F.col("toDate").isNotNull())
+
+    begin = F.struct(F.col("fromDate").alias("day"), before.alias("before"), F.col("locationObjectIds").alias("after"))
+    end = F.struct(F.date_add("toDate", 1).alias("day"), F.col("locationObjectIds").alias("before"), nowhere.alias("after"))
+    changes = (
+        client_state_history(src, s)
+        .select(KEY, F.array(begin, F.when(stops, end)).alias("changes"))
+        .select(KEY, F.inline("changes"))
+        .filter(F.col("day") <= s.as_of_col())
+        .select(
+            KEY,
+            F.trunc("day", "month").alias("month"),
+            F.array_except("before", "after").alias("left"),
+            F.array_except("after", "before").alias("entered"),
+        )
+        .filter((F.size("left") > 0) | (F.size("entered") > 0))
+    )
+    return (
+        changes.select(KEY, "month", "entered", F.explode_outer("left").alias("fromLocationObjectId"))
+        .select(KEY, "month", "fromLocationObjectId", F.explode_outer("entered").alias("toLocationObjectId"))
+        .groupBy("month", "fromLocationObjectId", "toLocationObjectId")
+        .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct(KEY).alias("clients"))
+    )

@@ -93,3 +93,17 @@ def test_care_days_count_each_pair_of_location_and_label(spark, source, days):
     want = {k: (len(v), len({c for c, _ in v})) for k, v in seen.items()}
     got = jobs.care_days_per_month(spark, source, as_of=as_of).collect()
     assert {(r.month, r.locationObjectId, r.indication): (r.careDays, r.clients) for r in got} == want
+
+
+def test_moves_are_changes_from_one_day_to_the_next(spark, source, days):
+    seen = collections.defaultdict(list)
+    for client in range(12):
+        for n in range(61):
+            before, after = (set(days.get((client, at), ([], []))[0]) for at in (n - 1, n))
+            if before != after:
+                for left in before - after or [None]:
+                    for entered in after - before or [None]:
+                        seen[day(n).replace(day=1), left, entered].append(client)
+    want = {k: (len(v), len(set(v))) for k, v in seen.items()}
+    got = jobs.location_moves_per_month(spark, source, as_of=day(60)).collect()
+    assert {(r.month, r.fromLocationObjectId, r.toLocationObjectId): (r.moves, r.clients) for r in got} == want
