@@ -40,4 +40,23 @@ LICENCE_TEXTS = (
         "mpl",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
+    (
+        "cc-by-nc-nd",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+        "License",
+    ),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License"),
+    (
+        "cc-by-nc-nd",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License",
+    ),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    (
+        "cc-by-nc-sa",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+        "License",
+    ),
 )

@@ -16,6 +16,20 @@ from carelens.llm.sized import broadcast_if_small
 
 #: Phrases that name a licence by themselves.
 PHRASES = ((b"mit license", "mit"), (b"apache license", "apache"), (b"general public license", "gpl"))
+#: Words that tell one licence from another, and what they say; wordings differ in little else.
+NAMING = {
+    word: name
+    for name, words in {
+        b"apache": b"apache",
+        b"gpl": b"gpl gnu general",
+        b"mit": b"mit",
+        b"mpl": b"mpl mozilla",
+        b"nc": b"nc noncommercial commercial",
+        b"nd": b"nd noderivatives noderivs derivatives derivs derivative",
+        b"sa": b"sa sharealike alike",
+    }.items()
+    for word in words.split()
+}
 #: Words in a run that is hashed; every statement looked for is at least this long.
 GRAM = 3
 SLICE_ROWS = 500
@@ -50,6 +64,11 @@ def gram_hashes(words: Sequence[bytes]) -> np.ndarray:
     return out.view(np.int64)
 
 
+def named_by(words: Sequence[bytes]) -> set[bytes]:
+    """What the naming words among these say."""
+    return {NAMING[w] for w in words if w in NAMING}
+
+
 def phrase_places(words: Sequence[bytes]) -> list[tuple[int, str]]:
     """Where the words of a phrase stand one after another: number of the first word, and label."""
     joined, found = b" " + b" ".join(words) + b" ", []
@@ -131,7 +150,8 @@ def find_licences(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: f
     one occurrence lie on one diagonal (place in the document less place in the
     wording), or on neighbouring ones where words were added or left out; these
     are merged, and a band with enough votes gives a stretch of the document.  It
-    counts if its words match the wording but for 1 - ``likeness`` of them.  The
+    counts if its words match the wording but for 1 - ``likeness`` of them and its
+    naming words say the same, as CC BY-ND is one word away from CC BY-NC.  The
     vote needed is the least that such a match can have, so none is missed.  Of
     overlapping matches the most alike, then the longest, counts.
 
@@ -165,7 +185,8 @@ def find_licences(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: f
             alike = 1 - distance / len(wording)
             if alike >= likeness:
                 length = closest(wording[::-1], part[:end][::-1])[1]
-                yield label, s["first"] + end - length, s["first"] + end - 1, alike
+                if named_by(part[end - length : end]) == named_by(wording):
+                    yield label, s["first"] + end - length, s["first"] + end - 1, alike
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:

@@ -199,3 +199,20 @@ def test_licences_by_phrase_and_by_text(spark):
     )
     span = next(r for r in got.collect() if r.doc_id == 2).spans[0]
     assert 499 <= span.first <= 501 and 0.8 <= span.score < 1
+
+
+def test_licences_one_word_apart_keep_their_own_labels(spark):
+    attribution = "This work is licensed under a Creative Commons Attribution"
+    texts = {
+        "Licensed under CC BY-ND 4.0": "cc-by-nd",
+        f"{attribution}-NoDerivatives 4.0 International License": "cc-by-nd",
+        f"{attribution}-NoDerivs 3.0 Unported License": "cc-by-nd",
+        f"{attribution}-Non-Commercial 4.0 International License": "cc-by-nc",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "Licensed under CC BY 3.0": "cc-by",
+        "Licensed under the Artistic License, Version 2.0": "",
+        "Licensed under the Apache License, Version 2": "apache",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: {s.label for s in r.spans} for r in licences.find_licences(docs, LICENCE_TEXTS).collect()}
+    assert got == {i: {label} - {""} for i, label in enumerate(texts.values())}
