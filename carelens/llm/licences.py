@@ -90,7 +90,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: float) -> DataFrame:
-    """Per document, stretches of words where a licence text may stand."""
+    """Per key of a document, stretches of words where a licence text may stand."""
     words = [words_of(text) for _, text in texts]
     places = [(int(h), i, at) for i, ws in enumerate(words) for at, h in enumerate(gram_hashes(ws))]
     # an edited word spoils GRAM runs at most, so a text that is alike enough keeps so many votes
@@ -108,26 +108,25 @@ def _candidates(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: flo
             offsets = np.cumsum([0, *map(len, grams)])
             values = np.concatenate([np.empty(0, np.int64), *grams])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "grams"])
+            yield pa.RecordBatch.from_arrays([batch["key"], lists], ["key", "grams"])
 
     diagonals = (
-        docs.filter("doc_id IS NOT NULL")
-        .mapInArrow(batches, "doc_id long, grams array<long>")
-        .select("doc_id", F.posexplode("grams").alias("at", "gram"))
+        docs.mapInArrow(batches, "key long, grams array<long>")
+        .select("key", F.posexplode("grams").alias("at", "gram"))
         .join(F.broadcast(positions), "gram")
-        .groupBy("doc_id", "template", (F.col("at") - F.col("place")).alias("diagonal"))
+        .groupBy("key", "template", (F.col("at") - F.col("place")).alias("diagonal"))
         .agg(F.count(F.lit(1)).alias("votes"))
         .join(F.broadcast(rules), "template")
     )
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    along = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("edits")
     return (
         diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("band", F.sum("apart").over(along))
-        .groupBy("doc_id", "template", "band", "length", "edits", "least")
+        .groupBy("key", "template", "band", "length", "edits", "least")
         .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("low"), F.max("diagonal").alias("high"))
         .filter("votes >= least")
-        .groupBy("doc_id")
+        .groupBy("key")
         .agg(
             F.sort_array(
                 F.collect_list(
@@ -158,7 +157,8 @@ def find_licences(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: f
     Besides, places where the words of ``PHRASES`` stand one after another are
     labelled as they are.
 
-    A NULL text has no words.  Documents without an id get phrase labels only.
+    A NULL text has no words.  Documents are told apart by id and text, so an id
+    may be missing or stand for several texts.
     Repeated rows each return a row; other columns are ignored.
 
     Output: doc_id, n_words, n_base (places of phrases), first_word and last_word
@@ -167,6 +167,7 @@ def find_licences(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: f
     else 0) and spans (label, first and last word, likeness).
     """
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    narrow = narrow.withColumn("key", F.xxhash64("doc_id", "text"))
     candidates = broadcast_if_small(_candidates(narrow, texts, likeness).checkpoint())
     wordings = [(label, words_of(text)) for label, text in texts]
 
@@ -212,7 +213,7 @@ def find_licences(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: f
                 )
             yield pa.RecordBatch.from_pylist(out, SCHEMA)
 
-    return narrow.join(candidates, "doc_id", "left").mapInArrow(batches, RESULT)
+    return narrow.join(candidates, "key", "left").mapInArrow(batches, RESULT)
 
 
 SCHEMA = pa.schema(

@@ -216,3 +216,10 @@ def test_licences_one_word_apart_keep_their_own_labels(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: {s.label for s in r.spans} for r in licences.find_licences(docs, LICENCE_TEXTS).collect()}
     assert got == {i: {label} - {""} for i, label in enumerate(texts.values())}
+
+
+def test_licence_texts_are_found_without_an_id(spark):
+    mit = LICENCE_TEXTS[13][1]
+    docs = spark.createDataFrame([(None, mit), (None, "nothing here"), (1, mit), (1, "nor here")], "doc_id long, text string")
+    got = licences.find_licences(docs, LICENCE_TEXTS).collect()
+    assert sorted((r.doc_id or 0, r.labels) for r in got) == [(0, ""), (0, "mit"), (1, ""), (1, "mit")]
