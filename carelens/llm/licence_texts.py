@@ -59,4 +59,5 @@ LICENCE_TEXTS = (
         "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
         "License",
     ),
+    ("mit", "Released under the MIT Licence"),
 )

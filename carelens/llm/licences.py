@@ -96,7 +96,7 @@ def _candidates(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: flo
     # an edited word spoils GRAM runs at most, so a text that is alike enough keeps so many votes
     rules = []
     for i, ws in enumerate(words):
-        edits = int((1 - likeness) * len(ws))
+        edits = max(e for e in range(len(ws) + 1) if 1 - e / len(ws) >= likeness)
         rules.append((i, len(ws), edits, max(1, len(ws) - GRAM + 1 - GRAM * edits)))
     spark = docs.sparkSession
     positions = spark.createDataFrame(places, "gram long, template int, place int")

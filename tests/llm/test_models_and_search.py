@@ -223,3 +223,11 @@ def test_licence_texts_are_found_without_an_id(spark):
     docs = spark.createDataFrame([(None, mit), (None, "nothing here"), (1, mit), (1, "nor here")], "doc_id long, text string")
     got = licences.find_licences(docs, LICENCE_TEXTS).collect()
     assert sorted((r.doc_id or 0, r.labels) for r in got) == [(0, ""), (0, "mit"), (1, ""), (1, "mit")]
+
+
+def test_a_fifth_of_a_short_wording_may_differ(spark):
+    texts = ["Released under the MIT Licence", "Released under the BSD License", "Released under the MIT terms"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for wordings in (LICENCE_TEXTS, [("mit", "Released under the MIT License")]):
+        got = licences.find_licences(docs, wordings).collect()
+        assert {r.doc_id: r.labels for r in got} == {0: "mit", 1: "", 2: "mit"}
