@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
@@ -16,8 +17,16 @@ from pyspark.sql import functions as F
 from carelens.llm.edit_distance import closest
 
 WORD = re.compile(r"[^\W_]+")
-#: Shorter items (in normal form) say nothing about where a text comes from.
+#: Shorter items (in normal form) must stand in a text verbatim, as edits soon make another item of them.
 MIN_CHARS = 32
+#: Letters of Chinese and Japanese, and of Thai, Lao, Burmese and Khmer, which put no spaces between words.
+_HAN_KANA = "\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_SOUTHEAST = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+UNSPACED = re.compile(f"[{_HAN_KANA}{_SOUTHEAST}]")
+#: At most one word each; in scripts without spaces, as many letters as one word may have.
+_ONE_WORD = re.compile(
+    f"[\u30a0-\u30ff]+|[{_HAN_KANA}]{{1,4}}|[{_SOUTHEAST}]{{1,10}}|(?:(?![{_HAN_KANA}{_SOUTHEAST}])[^\\W_])+"
+)
 #: Characters of benchmark text searched in one pass over the documents.
 BLOCK_CHARS = 8_000_000
 
@@ -27,17 +36,30 @@ def normal_form(text: str | None) -> str:
     return " ".join(WORD.findall(text or "")).lower()
 
 
+def has_words(text: str) -> bool:
+    """Whether a text has more than one word; a single one says nothing about where a text comes from."""
+    letters = "".join(c for c in text if not unicodedata.category(c).startswith("M"))
+    return len(_ONE_WORD.findall(letters)) > 1
+
+
+def _parts_words(plain: str, at: int) -> bool:
+    """Whether a word may end before this place of a normal form, and another begin there."""
+    around = plain[max(0, at - 1) : at + 1]
+    return at in (0, len(plain)) or " " in around or bool(UNSPACED.search(around))
+
+
 class ItemSearch:
     """Benchmark items cut into pieces, to be looked for in texts.
 
     An item of n characters may differ by ``edit_rate`` times n edits and is cut
     into one piece more than that, so any match has at least one piece intact.
-    What surrounds an intact piece is verified by its edit distance.
+    What surrounds an intact piece is verified by its edit distance.  Items of
+    fewer than ``MIN_CHARS`` characters may not differ, and must be whole words.
     """
 
     def __init__(self, items: list[tuple[int, str]], edit_rate: float):
         self.items = items
-        self.budgets = [int(len(text) * edit_rate) for _, text in items]
+        self.budgets = [int(len(text) * edit_rate) if len(text) >= MIN_CHARS else 0 for _, text in items]
         pieces = defaultdict(list)
         for i, (_, text) in enumerate(items):
             cuts = [len(text) * k // (self.budgets[i] + 1) for k in range(self.budgets[i] + 2)]
@@ -58,6 +80,11 @@ class ItemSearch:
         found = []
         for i, at in sorted(starts.items()):
             (item_id, item), budget = self.items[i], self.budgets[i]
+            if len(item) < MIN_CHARS:
+                whole = (a for a in sorted(at) if _parts_words(plain, a) and _parts_words(plain, a + len(item)))
+                if (begin := next(whole, None)) is not None:
+                    found.append((item_id, 0, *_in_original(text, begin, begin + len(item))))
+                continue
             best = None
             for first, last in _stretches(sorted(at), len(item) + 2 * budget):
                 begin = max(0, first - budget)
@@ -96,7 +123,7 @@ def _searches(items: DataFrame, edit_rate: float) -> Iterator[ItemSearch]:
     blocks = size // BLOCK_CHARS + 1
     for block in range(blocks):
         part = rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        usable = [(r.item_id, plain) for r in part if len(plain := normal_form(r.text)) >= MIN_CHARS]
+        usable = [(r.item_id, normal_form(r.text)) for r in part if has_words(r.text)]
         if usable:
             yield ItemSearch(sorted(usable), edit_rate)
 
@@ -107,9 +134,10 @@ def find_items(docs: DataFrame, items: DataFrame, edit_rate: float = 0.08) -> Da
     Texts and items (item_id, text) are compared as letters and digits in lower
     case with single spaces, so case, punctuation and line breaks do not count.
     An item matches if at most ``edit_rate`` of its characters must be inserted,
-    deleted or replaced.  NULL texts match nothing, nor do items of fewer than
-    ``MIN_CHARS`` characters.  Every document is read whole, once per
-    ``BLOCK_CHARS`` of benchmark text.  Repeated rows each return their matches.
+    deleted or replaced; one of fewer than ``MIN_CHARS`` characters only if its
+    words stand there unchanged.  NULL texts match nothing, nor do items of a
+    single word.  Every document is read whole, once per ``BLOCK_CHARS`` of
+    benchmark text.  Repeated rows each return their matches.
 
     Output: doc_id, item_id, distance, start and end (characters of the text);
     one row per document and item, for the closest match.

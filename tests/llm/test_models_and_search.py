@@ -231,3 +231,19 @@ def test_a_fifth_of_a_short_wording_may_differ(spark):
     for wordings in (LICENCE_TEXTS, [("mit", "Released under the MIT License")]):
         got = licences.find_licences(docs, wordings).collect()
         assert {r.doc_id: r.labels for r in got} == {0: "mit", 1: "", 2: "mit"}
+
+
+def test_short_benchmark_items_are_found_verbatim(spark):
+    items = [(1, "What is the capital of Mongolia?"), (2, "蒙古国的首都是哪里？"), (3, "Mongolia"), (4, "北京"), (5, "Who am I"), (6, "हिन्दी")]
+    texts = [
+        "Quiz: what is the CAPITAL of Mongolia",
+        "请问蒙古国的首都是哪里？北京",
+        "What is the capitol of Mongolia?",
+        "He asked who am i.",
+        "Who am Ines? हिन्दी",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.distance) for r in decontaminate.find_items(docs, bench).collect()}
+    assert got == {(0, 1, 0), (1, 2, 0), (3, 5, 0)}
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()) == [2, 4]
