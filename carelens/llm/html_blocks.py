@@ -9,10 +9,15 @@ from html import unescape
 
 #: Elements whose content is not markup and never shown as page text.
 RAW = "script|style|title|textarea|iframe|noscript|noembed|noframes|xmp"
-#: Elements whose text belongs to controls or drawings.
-SILENT = {"template", "svg", "math", "select", "button", "object", "canvas", "audio", "video", "datalist"}
+#: Elements whose text belongs to controls or drawings, or is the source of a formula.  They stand within a line.
+SILENT = set(
+    "template svg foreignobject annotation annotation-xml select button object canvas audio video datalist".split()
+)
+#: Those of them that '/>' closes, and those that end where a block begins.
+SELF_CLOSING = {"svg", "foreignobject", "annotation", "annotation-xml"}
+DRAWN = {"svg", "annotation"}
 #: Elements that part one block from the next.
-BLOCKS = SILENT | set(
+BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html label legend li main menu nav ol p pre search section summary "
     "table tbody td tfoot th thead tr ul".split()
@@ -57,7 +62,8 @@ def _path(above: frozenset[str], tag: str, rest: str) -> frozenset[str]:
 def leaf_blocks(html: str | None) -> list[Block]:
     """The page's blocks in order, with character references decoded and white space made single.
 
-    Scripts, styles, comments and controls give no text.  Unclosed and stray tags
+    Scripts, styles, comments, drawings and controls give no text and do not part
+    the text around them; formulas give theirs.  Unclosed and stray tags
     are taken as browsers take them, as far as blocks are concerned; inline tags
     do not part words, line breaks do.
     """
@@ -70,14 +76,15 @@ def leaf_blocks(html: str | None) -> list[Block]:
         nonlocal linked
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
-            if text and not stack[-1][2]:
-                out.append(Block(text, min(1.0, linked / len(text)), stack[-1][0], stack[-1][1]))
+            if text:
+                tag, path, _ = next(element for element in reversed(stack) if not element[2])
+                out.append(Block(text, min(1.0, linked / len(text)), tag, path))
             pieces.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if text:
+        if text and not stack[-1][2]:
             pieces.append(text)
             if in_link:
                 linked += len(text)
@@ -91,13 +98,22 @@ def leaf_blocks(html: str | None) -> list[Block]:
             in_link = not token["end"]
         elif tag == "br":
             pieces.append(" ")
-        elif tag in BLOCKS:
-            flush()
+        elif tag in BLOCKS or tag in SILENT:
             if token["end"]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
+                if tag in BLOCKS and not stack[depth or -1][2]:
+                    flush()
                 if depth:
                     del stack[depth:]
                 continue
+            if tag in SILENT:
+                if tag not in SELF_CLOSING or not token["rest"].endswith("/"):
+                    stack.append((tag, stack[-1][1], True))
+                continue
+            while stack[-1][0] in DRAWN:
+                stack.pop()
+            if not stack[-1][2]:
+                flush()
             if stack[-1][0] == "p":
                 stack.pop()
             ended, bounds = IMPLIED_ENDS.get(tag, ((), ()))
@@ -105,10 +121,12 @@ def leaf_blocks(html: str | None) -> list[Block]:
                 if stack[i][0] in bounds or not ended:
                     break
                 if stack[i][0] in ended:
+                    if not stack[i][2]:
+                        flush()
                     del stack[i:]
                     break
             if tag not in VOID:
-                stack.append((tag, _path(stack[-1][1], tag, token["rest"]), stack[-1][2] or tag in SILENT))
+                stack.append((tag, _path(stack[-1][1], tag, token["rest"]), stack[-1][2]))
     add(page[at:])
     flush()
     return out

@@ -247,3 +247,13 @@ def test_short_benchmark_items_are_found_verbatim(spark):
     got = {(r.doc_id, r.item_id, r.distance) for r in decontaminate.find_items(docs, bench).collect()}
     assert got == {(0, 1, 0), (1, 2, 0), (3, 5, 0)}
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()) == [2, 4]
+
+
+def test_drawings_and_controls_do_not_part_or_swallow_text():
+    html = (
+        "<article><svg class='i'/><p>one <svg><text>no</text></svg>two <button><div>no</div></button>three</p>"
+        "<math/><p>so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math> holds</p>"
+        "<p>four <svg>no<p>five</p><ul><li>six <button>no<li>seven</ul>eight</article>nine"
+    )
+    want = ["one two three", "so x=1 holds", "four", "five", "six", "seven", "eight", "nine"]
+    assert [b.text for b in html_blocks.leaf_blocks(html)] == want
