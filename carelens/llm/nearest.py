@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.session import shared_dir
+
 #: Vectors on which the number of probes is fitted, and how many of them serve as queries.
 SAMPLE_ROWS, SAMPLE_QUERIES = 10_000, 200
 #: Hash tables, bucket width (for vectors of length 1) and vectors wanted in a bucket on average.
@@ -19,6 +21,8 @@ TABLES, WIDTH, BUCKET_ROWS = 4, 3.0, 200
 BLOCK_ROWS = 1024
 #: Pairs scored exactly at once, and results held before they are thinned out.
 EXACT_PAIRS, HELD_ROWS = 1 << 16, 1 << 20
+#: Queries that every task may receive to compare them with all vectors.
+SENT_QUERIES = 50_000
 
 
 @dataclass
@@ -45,6 +49,11 @@ class Hashes:
             random.random((TABLES, projections)),
         )
 
+    @classmethod
+    def single(cls, dimensions: int, longest: float) -> Hashes:
+        """One bucket that holds everything."""
+        return cls(longest, np.zeros((dimensions + 1, 1, 0)), np.zeros((1, 0)))
+
     def _places(self, vectors: np.ndarray, last: np.ndarray) -> np.ndarray:
         return np.einsum("nd,dtk->ntk", np.column_stack((vectors, last)), self.directions) + self.shifts
 
@@ -203,6 +212,7 @@ def nearest_by_inner_product(
     among them are found.  Candidates of all tables are merged and ranked by
     their exact inner products.  Buckets are compared in blocks, so that neither
     a crowded bucket nor copies of one vector ever meet in one task as a whole.
+    Queries whose buckets hold fewer than k vectors are compared with all vectors.
 
     A vector never finds its own id.  Vectors that are NULL, zero or hold NULL or
     non-finite components take no part, nor do those whose length is not the
@@ -260,12 +270,31 @@ def nearest_by_inner_product(
         yield result(_nearest(held, k))
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (
-        _blocks(asked, hashes, True, "q")
-        .join(_blocks(pool, hashes, False, "v"), ["table", "bucket"])
-        .mapInArrow(search, "query_id long, id long, score double")
-        .dropDuplicates(["query_id", "id"])
-        .withColumn("rank", F.row_number().over(best))
-        .filter(F.col("rank") <= k)
-        .select("query_id", "rank", "id", "score")
+
+    def compared(theirs: DataFrame, ours: DataFrame) -> DataFrame:
+        return (
+            theirs.join(ours, ["table", "bucket"])
+            .mapInArrow(search, "query_id long, id long, score double")
+            .dropDuplicates(["query_id", "id"])
+            .withColumn("rank", F.row_number().over(best))
+            .filter(F.col("rank") <= k)
+            .select("query_id", "rank", "id", "score")
+        )
+
+    found = compared(_blocks(asked, hashes, True, "q"), _blocks(pool, hashes, False, "v"))
+    if not hashes.directions.shape[2]:  # a single bucket, so all were compared
+        return found
+    shared_dir(spark)
+    found = found.checkpoint()
+    full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = asked.join(full, "id", "left_anti").checkpoint()
+    missing = short.count()
+    if not missing:
+        return found
+    everything = Hashes.single(lengths.dimensions, lengths.longest)
+    theirs = _blocks(short, everything, True, "q")
+    rest = compared(
+        F.broadcast(theirs) if missing <= SENT_QUERIES else theirs, _blocks(pool, everything, False, "v")
     )
+    whole = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti")
+    return whole.unionByName(rest)

@@ -257,3 +257,12 @@ def test_drawings_and_controls_do_not_part_or_swallow_text():
     )
     want = ["one two three", "so x=1 holds", "four", "five", "six", "seven", "eight", "nine"]
     assert [b.text for b in html_blocks.leaf_blocks(html)] == want
+
+
+def test_queries_in_sparse_buckets_get_all_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BUCKET_ROWS", 3)
+    points = np.random.default_rng(7).standard_normal((1000, 8))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<double>")
+    got = nearest.nearest_by_inner_product(vectors, vectors.filter("id % 50 = 0"), k=15, recall=0.01).collect()
+    assert collections.Counter(g.query_id for g in got) == {q: 15 for q in range(0, 1000, 50)}
+    assert {(g.query_id, g.rank) for g in got} == {(q, n) for q in range(0, 1000, 50) for n in range(1, 16)}
