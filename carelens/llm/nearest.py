@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from carelens.session import shared_dir
@@ -215,8 +216,9 @@ def nearest_by_inner_product(
     Queries whose buckets hold fewer than k vectors are compared with all vectors.
 
     A vector never finds its own id.  Vectors that are NULL, zero or hold NULL or
-    non-finite components take no part, nor do those whose length is not the
-    commonest.  An empty table gives an empty result.
+    non-finite components take no part.  Vectors are compared with those of as
+    many components, in one search for each such number.  An empty table gives an
+    empty result.
 
     Output: query_id, rank (from 1), id, score; ties go to the smaller id.
     """
@@ -232,13 +234,19 @@ def nearest_by_inner_product(
     lengths = (
         pool.groupBy(F.size("vector").alias("dimensions"))
         .agg(F.count(F.lit(1)).alias("rows"), F.max(norm).alias("longest"))
-        .orderBy(F.desc("rows"), F.desc("dimensions"))
-        .first()
+        .orderBy("dimensions")
+        .collect()
     )
-    if lengths is None:
-        return spark.createDataFrame([], schema)
-    fits = F.size("vector") == lengths.dimensions
-    pool, asked = pool.filter(fits), clean(queries).filter(fits)
+    asked = clean(queries)
+    results = []
+    for length in lengths:
+        fits = F.size("vector") == length.dimensions
+        results.append(_search(pool.filter(fits), asked.filter(fits), length, k, recall))
+    return reduce(DataFrame.unionByName, results) if results else spark.createDataFrame([], schema)
+
+
+def _search(pool: DataFrame, asked: DataFrame, lengths: Row, k: int, recall: float) -> DataFrame:
+    """The search among vectors of one number of components; ``lengths`` has it, their number and the longest."""
     hashes = Hashes.draw(lengths.dimensions, lengths.rows, lengths.longest)
     sample = pool.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
     hashes.fit_probes(_matrix(sample.combine_chunks()), k, recall)
@@ -284,7 +292,7 @@ def nearest_by_inner_product(
     found = compared(_blocks(asked, hashes, True, "q"), _blocks(pool, hashes, False, "v"))
     if not hashes.directions.shape[2]:  # a single bucket, so all were compared
         return found
-    shared_dir(spark)
+    shared_dir(pool.sparkSession)
     found = found.checkpoint()
     full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
     short = asked.join(full, "id", "left_anti").checkpoint()

@@ -266,3 +266,10 @@ def test_queries_in_sparse_buckets_get_all_their_neighbours(spark, monkeypatch):
     got = nearest.nearest_by_inner_product(vectors, vectors.filter("id % 50 = 0"), k=15, recall=0.01).collect()
     assert collections.Counter(g.query_id for g in got) == {q: 15 for q in range(0, 1000, 50)}
     assert {(g.query_id, g.rank) for g in got} == {(q, n) for q in range(0, 1000, 50) for n in range(1, 16)}
+
+
+def test_vectors_of_each_length_find_their_own_kind(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(6)] + [(i, [float(i), 1.0, 1.0]) for i in range(10, 13)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<float>")
+    got = nearest.nearest_by_inner_product(vectors, vectors.filter("id IN (3, 10)"), k=2).collect()
+    assert sorted((g.query_id, g.rank, g.id) for g in got) == [(3, 1, 5), (3, 2, 4), (10, 1, 12), (10, 2, 11)]
