@@ -143,6 +143,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     Output: doc_id, fingerprint (16 hexadecimal digits), component_id (the
     smallest doc_id of the group).
     """
+    return _groups(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """doc_id, fingerprint (long), component (one value per group) and component_id of every document."""
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
@@ -151,22 +158,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    named = grouped.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """Keep one document of each group: the one with the smallest ``doc_id``.
 
-    Rows that repeat a ``doc_id`` count as copies of one document, of which one
-    stays.  Rows without an id cannot be told apart and all stay.
+    Of rows that share a ``doc_id``, one stays for each group in which that is the
+    smallest.  Rows without an id cannot be told apart and all stay.
     """
+    groups = _groups(docs, shingle_words, max_bits).filter("doc_id IS NOT NULL")
     ids = (
-        near_duplicates(docs, shingle_words, max_bits)
-        .filter("doc_id IS NOT NULL")
-        .groupBy("doc_id")
+        groups.groupBy("doc_id")
         .agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("surplus"), F.count(F.lit(1)).alias("rows"))
         .filter("surplus OR rows > 1")
         .checkpoint()
@@ -175,5 +179,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) ->
     kept = docs.join(broadcast_if_small(ids.select("doc_id")), "doc_id", "left_anti").select(*docs.columns)
     if repeated.isEmpty():
         return kept
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.unionByName(once)
+    firsts = (
+        groups.filter("doc_id = component_id")
+        .join(repeated, "doc_id", "left_semi")
+        .groupBy("doc_id", "component")
+        .agg(F.min("fingerprint").alias("__fingerprint"))
+        .select("doc_id", "__fingerprint")
+    )
+    printed = F.udf(lambda text: fingerprint(text, shingle_words), "long")(F.col("text").cast("string"))
+    once = (
+        docs.join(repeated, "doc_id", "left_semi")
+        .withColumn("__fingerprint", printed)
+        .join(firsts, ["doc_id", "__fingerprint"], "left_semi")
+        .dropDuplicates(["doc_id", "__fingerprint"])
+    )
+    return kept.unionByName(once.select(*docs.columns))

@@ -126,6 +126,12 @@ def test_one_document_of_each_group_stays(docs, rows):
     assert ids.count(None) == 1
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    rows = [(5, "a first text of its own"), (5, "quite another one follows here"), (5, "A first text of its own"), (2, "seen before"), (5, "seen before")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 2).collect()
+    assert sorted((r.doc_id, r.text.lower()) for r in kept) == sorted([rows[0], rows[1], rows[3]])
+
+
 @pytest.mark.parametrize(("shard_lines", "sent_bytes"), [(500_000, 1 << 28), (20, 1 << 28), (500_000, 0), (20, 0)])
 def test_repeated_lines_leave_all_but_the_first_document(docs, rows, shard_lines, sent_bytes, monkeypatch):
     monkeypatch.setattr(line_dedup, "SHARD_LINES", shard_lines)
