@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import decontaminate, licences, line_dedup, mixing, nearest, quality, sharding, simhash, warc
+from carelens.llm import (
+    decontaminate,
+    fill_in_middle,
+    licences,
+    line_dedup,
+    mixing,
+    nearest,
+    phrases,
+    quality,
+    secret_examples,
+    secret_scan,
+    sharding,
+    simhash,
+    warc,
+)
 from carelens.llm.licence_texts import LICENCE_TEXTS
 from carelens.session import run_folder
 
@@ -95,3 +109,43 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = _table(spark, source_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = nearest.nearest_by_inner_product(vectors, vectors.filter("id % 20 = 0"), k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def middles_to_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents rearranged to train filling in, and proof that each can be restored."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    original = fill_in_middle.restored(F.col("text"), F.col("form"))
+    return fill_in_middle.fill_in_middle(docs, seed=42).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(original.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def common_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The two thousand strongest phrases of each language."""
+    return phrases.collocations(_table(spark, source_dir, "documents"), min_count=30, top=2000)
+
+
+def secrets_found(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where documents hold passwords, keys and tokens."""
+    model = secret_scan.fit_secrets(secret_examples.labelled_findings())
+    found = secret_scan.find_secrets(_table(spark, source_dir, "documents"), model)
+    base = F.filter("findings", lambda f: f.kind.isin(*secret_scan.PATTERNS))
+
+    def places(findings):
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *[
+            F.size(F.filter("findings", lambda f, kind=kind: f.kind == kind)).cast("long").alias(f"n_{kind}")
+            for kind in secret_scan.PATTERNS
+        ],
+        F.sha2(places(base).cast("binary"), 256).alias("base_sha256"),
+        places(F.col("findings")).alias("spans"),
+    )
