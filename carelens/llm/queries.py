@@ -7,7 +7,7 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm import (
@@ -135,17 +135,16 @@ def secrets_found(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where documents hold passwords, keys and tokens."""
     model = secret_scan.fit_secrets(secret_examples.labelled_findings())
     found = secret_scan.find_secrets(_table(spark, source_dir, "documents"), model)
-    base = F.filter("findings", lambda f: f.kind.isin(*secret_scan.PATTERNS))
 
-    def places(findings):
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda f: f.kind.isin(*kinds))
+
+    def places(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end)), ",")
 
     return found.select(
         "doc_id",
-        *[
-            F.size(F.filter("findings", lambda f, kind=kind: f.kind == kind)).cast("long").alias(f"n_{kind}")
-            for kind in secret_scan.PATTERNS
-        ],
-        F.sha2(places(base).cast("binary"), 256).alias("base_sha256"),
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
+        F.sha2(places(of_kinds(*secret_scan.PATTERNS)).cast("binary"), 256).alias("base_sha256"),
         places(F.col("findings")).alias("spans"),
     )

@@ -3,6 +3,7 @@
 All credentials here are made up for the tests.
 """
 
+import hashlib
 import random
 import re
 
@@ -10,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from carelens.llm import char_network, secret_scan
+from carelens.llm import char_network, queries, secret_scan
 from carelens.llm.secret_examples import labelled_findings
 from carelens.llm.text_chunks import bytes_of, closed
+from tests.compare import data_dir
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -49,6 +51,19 @@ def test_fixed_patterns_equal_regular_expressions(spark, model):
     assert secret_scan.find_secrets(docs.limit(0), model).isEmpty()
 
 
+def test_query_reports_all_places(spark):
+    folder = data_dir("odd")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = queries.secrets_found(spark, folder).collect()
+    assert len(found) >= len(texts)
+    for f in found:
+        base = by_hand(texts[f.doc_id])
+        places = [":".join(map(str, b)) for b in base]
+        assert [f.n_assign, f.n_access, f.n_hex] == [sum(b[0] == k for b in base) for k in secret_scan.PATTERNS]
+        assert f.base_sha256 == hashlib.sha256(",".join(places).encode()).hexdigest()
+        assert set(places) <= set(f.spans.split(","))
+
+
 def test_unseen_secrets_are_found_and_harmless_strings_are_not(spark, model):
     unseen = labelled_findings(count=2000, seed=77)
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(unseen)], "doc_id long, text string")
