@@ -20,7 +20,7 @@ from carelens.llm.text_chunks import (
     strings_of,
     word_bounds,
 )
-from carelens.session import shared_dir
+from carelens.session import run_folder
 
 #: Longest phrase; longer ones would need chunks that overlap more.
 MAX_WORDS = OVERLAP + 1
@@ -28,6 +28,8 @@ MAX_WORDS = OVERLAP + 1
 SCALE = 2_000_000
 #: Bits of the largest sieve: 32 MB for every task, whatever the size of the corpus.
 MAX_SIEVE_BITS = 1 << 28
+#: Parts in which a language's phrases are ranked before the best of each part are ranked together.
+PARTS = 64
 
 
 def chunk_dictionary(docs: DataFrame) -> DataFrame:
@@ -201,17 +203,23 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, inside_s
     phrase, a (its uses), l and r (uses of its parts), n (words of the language
     in all) and score.
     """
-    shared_dir(docs.sparkSession)
-    dictionary = chunk_dictionary(docs).checkpoint()
+    folder = run_folder(docs.sparkSession, "phrases")
+    # read once per length, so it is saved where it takes least room
+    chunk_dictionary(docs).write.option("compression", "zstd").parquet(folder)
+    dictionary = docs.sparkSession.read.parquet(folder)
     total = F.sum(F.col("own") * F.col("times")).alias("n")
     sizes = dictionary.groupBy("lang").agg(total)
     frequent = frequent_phrases(dictionary, min_count)
     candidates = frequent.filter("words > 1")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("times"), "phrase")
+    scored = _weakest_cut(candidates, frequent).join(
+        _inside_longer(candidates, inside_share), ["lang", "phrase"], "left_anti"
+    )
+    best = (F.desc("score"), F.desc("times"), "phrase")
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
     return (
-        _weakest_cut(candidates, frequent)
-        .join(_inside_longer(candidates, inside_share), ["lang", "phrase"], "left_anti")
-        .withColumn("rank", F.row_number().over(order))
+        scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*best)))
+        .filter(F.col("rank") <= top)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*best)))
         .filter(F.col("rank") <= top)
         .join(sizes, "lang")
         .select("lang", F.col("rank").cast("long"), "phrase", F.col("times").alias("a"), "l", "r", "n", "score")
