@@ -62,8 +62,8 @@ def mix(
     words are shared out by it, and no source gets more than ``max_repeats``
     times its own words.  Sources that a mapping leaves out get nothing.
 
-    Within a source documents stand in a fixed random order (a hash of the id),
-    read up to ``max_repeats`` times over.  A document's place in that order is
+    Within a source documents stand in a fixed random order (a hash of the id, or
+    of the text where that is missing), read up to ``max_repeats`` times over.  A document's place in that order is
     an amount of words; the time at which the source's cumulative demand reaches
     this amount is its training position.  Documents beyond the target are not
     taken.  Places come from word counts per hash slice, so no source, however
@@ -80,7 +80,8 @@ def mix(
     """
     shared_dir(docs.sparkSession)
     new = ("size", "source_size", "target", "taken", "positions")
-    place = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    named = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    place = F.xxhash64(named, F.lit(seed))
     rows = docs.drop(*new).withColumns(
         {
             "size": F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"),
@@ -147,7 +148,8 @@ def mix(
 def training_sequence(docs: DataFrame, schedules, total_share: float, max_repeats: int) -> DataFrame:
     """The documents as trained on: ``mix`` carried out, with the columns of ``docs``.
 
-    A document has one row per use, and rows are range-sorted by position.
+    A document has one row per use, and rows are range-sorted by position.  Written
+    to files, they keep that order (see ``sharding.in_written_order``).
     """
     whole = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("document"))
     uses = mix(whole, schedules, total_share, max_repeats).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ def with_size_and_checksum(docs: DataFrame) -> DataFrame:
     )
 
 
+def _cut(rows: DataFrame, order: Sequence[str], shards: int) -> DataFrame:
+    """Lay rows with a ``size`` end to end and give each the shard in which its middle byte lies."""
+    line = running_totals(rows.withColumn("one", F.lit(1)), order, ("size", "one"))
+    total = line.agg(F.sum("size")).first()[0] or 1
+    return line.withColumn("shard", F.expr(f"int((2 * size_before + size) * {shards} div (2 * {total}))"))
+
+
 def shard_layout(docs: DataFrame, shards: int) -> DataFrame:
     """Give every document a shard and a slot in it.
 
@@ -34,31 +43,43 @@ def shard_layout(docs: DataFrame, shards: int) -> DataFrame:
 
     Output: doc_id, size, text_crc32, shard, slot.
     """
-    rows = with_size_and_checksum(docs.select("doc_id", "text")).select(*ORDER, F.lit(1).alias("one"))
-    line = running_totals(rows, ORDER, ("size", "one"))
-    total = line.agg(F.sum("size")).first()[0] or 1
-    cut = line.withColumn("shard", F.expr(f"int((2 * size_before + size) * {shards} div (2 * {total}))"))
+    cut = _cut(with_size_and_checksum(docs.select("doc_id", "text")).select(*ORDER), ORDER, shards)
     starts = cut.groupBy("shard").agg(F.min("one_before").alias("start"))
     return cut.join(F.broadcast(starts), "shard").select(
         "doc_id", "size", "text_crc32", "shard", (F.col("one_before") - F.col("start")).alias("slot")
     )
 
 
-def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
-    """The documents with their ``shard`` of ``shard_layout``, all columns kept.
+def shard_documents(docs: DataFrame, shards: int, order: Sequence[str] = ORDER) -> DataFrame:
+    """The documents with their ``shard``, all columns kept.
 
-    A contiguous shard is known by its first document, so each row finds its
-    shard by comparing itself with one key per shard: texts are read where they
-    lie and not shuffled.  Repeated rows that a cut would part stay together in
-    the later shard.  A ``shard`` column already present is replaced.
+    Documents are laid end to end in the order of ``shard_layout``, or in that of
+    other whole-number columns, such as a place in a training sequence.  A
+    contiguous shard is known by its first document, so each row finds its shard
+    by comparing itself with one key per shard: texts are read where they lie and
+    not shuffled.  Rows that tie in ``order`` and that a cut would part stay
+    together in the later shard.  A ``shard`` column already present is replaced.
     """
-    firsts = shard_layout(docs, shards).groupBy("shard").agg(F.min(F.struct(*ORDER)).alias("first")).collect()
-    text = F.coalesce(F.col("text"), F.lit(""))
-    here = F.struct(
-        F.col("doc_id").cast("long"), F.crc32(text.cast("binary")), (F.octet_length(text) + 1).cast("long")
-    )
-    shard = F.lit(None).cast("int")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    keys = {c: F.col(c).cast("long") for c in order if c in docs.columns}
+    keys |= {"size": (F.octet_length(text) + 1).cast("long"), "text_crc32": F.crc32(text.cast("binary"))}
+    cut = _cut(docs.select(*[k.alias(c) for c, k in keys.items()]), order, shards)
+    firsts = cut.groupBy("shard").agg(F.min(F.struct(*order)).alias("first")).collect()
+    here, shard = F.struct(*[keys[c] for c in order]), F.lit(None).cast("int")
     for row in sorted(firsts):
-        first = F.struct(*[F.lit(row.first[c]).cast("long") for c in ORDER])
+        first = F.struct(*[F.lit(row.first[c]).cast("long") for c in order])
         shard = F.when(here >= first, F.lit(row.shard)).otherwise(shard)
     return docs.withColumn("shard", shard)
+
+
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """Add ``__file`` and ``__row``, the place of each row of a table read from Parquet files.
+
+    A table that was written in sorted order has its rows in that order; one that
+    does not come from files cannot be asked.
+    """
+    return docs.select(
+        "*",
+        F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long").alias("__file"),
+        F.col("_metadata.row_index").alias("__row"),
+    )

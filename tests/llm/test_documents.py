@@ -214,3 +214,11 @@ def test_empty_tables_give_empty_results(spark):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
     assert mixing.mix(empty, [((0, 1), (1, 1))], 1.5, 2).count() == 0
     assert mixing.training_sequence(empty, [((0, 1), (1, 1))], 1.5, 2).count() == 0
+
+
+def test_documents_without_an_id_are_mixed_one_by_one(spark):
+    rows = [(None, f"text number {i} of many", "a") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix(docs, [((0, 1), (1, 1))], 1.5, 2).collect()
+    assert {len(g.positions) for g in got} == {1, 2}
+    assert sum(g.taken for g in got) == pytest.approx(1.5 * 5 * 400, rel=0.05)
