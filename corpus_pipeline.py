@@ -14,11 +14,13 @@ from carelens.llm.decontaminate import drop_contaminated
 from carelens.llm.mixing import training_sequence
 from carelens.llm.quality import fit_quality, with_quality
 from carelens.llm.queries import CURRICULUM, QUALITY_THRESHOLD
-from carelens.llm.sharding import shard_documents
+from carelens.llm.sharding import in_written_order, shard_documents
 from carelens.llm.simhash import drop_near_duplicates
 from carelens.session import run_folder
 
 SHARDS = 8
+#: Where a row of the table before stands.
+PLACE = ("__file", "__row")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -44,8 +46,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Add each document's shard, of near-equal bytes."""
-    return shard_documents(docs, SHARDS)
+    """Add each document's shard, of near-equal bytes, so that shards follow the training order of the mix.
+
+    That order is the one in which the stage before wrote its rows.  Documents
+    that come from no files are dealt in order of their ids.
+    """
+    if not docs.inputFiles():
+        return shard_documents(docs, SHARDS)
+    return shard_documents(in_written_order(docs), SHARDS, order=PLACE).drop(*PLACE)
 
 
 STAGES = [
