@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from carelens.llm import (
     decontaminate,
     fill_in_middle,
+    labelled_pages,
     licences,
     line_dedup,
+    main_text,
     mixing,
     nearest,
     phrases,
@@ -148,3 +150,10 @@ def secrets_found(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(places(of_kinds(*secret_scan.PATTERNS)).cast("binary"), 256).alias("base_sha256"),
         places(F.col("findings")).alias("spans"),
     )
+
+
+def main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, source_dir, "pages").select("page_id", "url", "html")
+    found = main_text.with_main_text(pages, main_text.fit_main_text(labelled_pages.labelled_pages(spark)))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
