@@ -35,7 +35,7 @@ from carelens.plans import (
     states,
 )
 from carelens.operators.joins import add_all_client_info, add_client_columns
-from carelens.session import stable_folder
+from carelens.session import run_folder, stable_folder
 from carelens.settings import Settings
 from carelens.sources import checks, ingest, snapshot
 from carelens.sources.sql import sql_over_sources
@@ -367,12 +367,15 @@ def snapshot_source_table(
 ) -> DataFrame:
     """Copy one source table into a Parquet snapshot and return the snapshot.
 
-    The table is read as ``partitions`` ranges of ``split_column`` at a time.  For
-    a database, pass a ``SourceTables`` whose loader is
-    ``carelens.sources.snapshot.read_jdbc_split`` with the caller's credentials.
+    Files are read as they are split already.  What a loader of the source
+    returns, such as a database table, is read as ``partitions`` ranges of
+    ``split_column`` at a time, each pushed down to the source.
     """
     out = target or _folder(spark, source, "snapshot", table)
-    rows = snapshot.read_split(_tables(spark, source).table(table), split_column, partitions)
+    src = _tables(spark, source)
+    rows = src.table(table)
+    if table in src.loaders:
+        rows = snapshot.read_split(rows, split_column, partitions)
     return snapshot.write_snapshot(rows, out)
 
 
@@ -413,9 +416,9 @@ def careplan_signature_model(spark: SparkSession, source: Source, **kw) -> DataF
 def purge_expired_dossiers(
     spark: SparkSession, source: Source, keep_years: int = 5, target: str | None = None, **kw
 ) -> DataFrame:
-    """Write all client tables without dossiers past their retention period."""
+    """Write all client tables without dossiers past their retention period to ``target``, or to a new folder."""
     src, s = _ctx(spark, source, **kw)
-    return retention.purge_expired_dossiers(src, target or _folder(spark, source, "retained"), s, keep_years)
+    return retention.purge_expired_dossiers(src, target or run_folder(spark, "retained"), s, keep_years)
 
 
 # -- histories and work lists ----------------------------------------------------

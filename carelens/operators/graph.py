@@ -7,6 +7,34 @@ from pyspark.sql import functions as F
 
 from carelens.session import shared_dir
 
+#: A value is crowded if one row in so many has it, so at most this many values are.
+CROWDS = 100
+
+
+def _crowded(rows: DataFrame, key: str) -> list:
+    """The values that a hundredth of the rows or more share."""
+    uses = rows.groupBy(key).count()
+    return [r[0] for r in uses.filter(F.col("count") * CROWDS >= rows.count()).filter("count > 1").collect()]
+
+
+def _look_up(rows: DataFrame, key: str, values: DataFrame, value: str, crowded: list) -> DataFrame:
+    """Add to each row the value of its key, of which ``values`` has one row each.
+
+    Rows with a crowded key take it from a broadcast of those few and lie spread
+    over all tasks by their node; the others meet their key's value by shuffle.
+    """
+    if not crowded:
+        return rows.join(values, key, "left")
+    few = values.filter(F.col(key).isin(crowded)).select(F.col(key).alias("__key"), F.col(value).alias("__value"))
+    apart = F.when(F.col(key).isin(crowded), F.pmod(F.xxhash64("n"), F.lit(1 << 30)) + 1).otherwise(0)
+    return (
+        rows.join(F.broadcast(few), F.col(key) == F.col("__key"), "left")
+        .withColumn("__apart", apart)
+        .join(values.withColumn("__apart", F.lit(0).cast("long")), [key, "__apart"], "left")
+        .withColumn(value, F.coalesce("__value", value))
+        .drop("__key", "__value", "__apart")
+    )
+
 
 def components_through_hubs(links: DataFrame, node: str, hub: str) -> DataFrame:
     """Label every node with the smallest node of its connected component.
@@ -15,14 +43,15 @@ def components_through_hubs(links: DataFrame, node: str, hub: str) -> DataFrame:
     hub, transitively.  A round has three steps, each of which only lowers
     labels:
 
+    * jump: a node takes the label of its label;
     * spread: a node takes the least label found at any of its hubs;
     * hook: the node that a label names takes the least label that its former
-      followers have just found, so whole groups merge at once;
-    * jump: a node takes the label of its label.
+      followers have just found, so whole groups merge at once.
 
     Hooking keeps the number of rounds near the logarithm of the longest chain,
-    also when ids are scattered along it.  The steps are aggregations combined
-    map-side, so a hub shared by a large share of all nodes stays cheap.  Each
+    also when ids are scattered along it.  Aggregations are combined map-side, and
+    labels and hubs shared by a large part of all nodes are looked up where those
+    nodes lie, so a giant group never meets in one task.  Each
     round's labels are checkpointed to the shared folder, which cuts the lineage
     and survives lost executors.
 
@@ -38,20 +67,21 @@ def components_through_hubs(links: DataFrame, node: str, hub: str) -> DataFrame:
 def label_components(links: DataFrame, node: str, hub: str) -> tuple[DataFrame, int]:
     """As ``components_through_hubs``, with the number of rounds it took."""
     shared_dir(links.sparkSession)
-    edges = links.select(F.col(node).alias("n"), F.col(hub).alias("h")).dropDuplicates().checkpoint()
+    edges = links.select(F.col(node).alias("n"), F.col(hub).alias("h")).dropna().distinct().checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n"))
-    rounds = 0
+    busy_hubs, rounds = _crowded(edges, "h"), 0
     while True:
         rounds += 1
-        near = edges.join(labels, "n").groupBy("h").agg(F.min("label").alias("low"))
-        spread = edges.join(near, "h").groupBy("n").agg(F.min("low").alias("label"))
-        moved = spread.join(labels.select("n", F.col("label").alias("old")), "n")
-        hooks = moved.groupBy(F.col("old").alias("n")).agg(F.min("label").alias("hook"))
-        hooked = moved.join(hooks, "n", "left").select("n", "old", F.least("label", "hook").alias("label"))
-        far = hooked.select(F.col("n").alias("label"), F.col("label").alias("far"))
+        far = labels.select(F.col("n").alias("label"), F.col("label").alias("far"))
+        jumped = _look_up(labels, "label", far, "far", _crowded(labels, "label") if rounds > 1 else [])
+        jumped = jumped.select("n", F.col("label").alias("old"), F.least("label", "far").alias("label"))
+        near = edges.join(jumped.select("n", "label"), "n").groupBy("h").agg(F.min("label").alias("low"))
+        spread = _look_up(edges, "h", near, "low", busy_hubs).groupBy("n").agg(F.min("low").alias("label"))
+        moved = spread.join(jumped.select("n", "old", F.col("label").alias("former")), "n")
+        hooks = moved.groupBy(F.col("former").alias("n")).agg(F.min("label").alias("hook"))
         labels = (
-            hooked.join(far, "label", "left")
-            .select("n", F.least("label", "far").alias("label"), (F.least("label", "far") < F.col("old")).alias("moved"))
+            moved.join(hooks, "n", "left")
+            .select("n", F.least("label", "hook").alias("label"), (F.least("label", "hook") < F.col("old")).alias("moved"))
             .checkpoint()
         )
         if labels.filter("moved").isEmpty():

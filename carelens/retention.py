@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.session import shared_dir
 from carelens.settings import DEFAULT, Settings
 from carelens.sources.tables import SourceTables
 
@@ -43,12 +44,14 @@ def purge_expired_dossiers(src: SourceTables, folder: str, s: Settings = DEFAULT
     """Write every table without the dossiers of expired clients; report what stayed and what went.
 
     The kept rows go to ``folder`` as ``<table>.parquet``, unchanged, so that the
-    folder can take the place of the source once the run is complete.  The source
-    is only read: an interrupted run loses nothing, and a rerun writes the same
-    tables again.  Requests for signatures go with their care plan; rows without a
-    client or plan stay.
+    folder can take the place of the source once the report is there.  Nothing is
+    ever overwritten: a folder that holds such tables already, the source itself
+    included, is refused before anything is written.  After an interrupted run,
+    give a new folder; the same tables come out.  Requests for signatures go with
+    their care plan; rows without a client or plan stay.
     """
-    expired = expired_clients(src, s, keep_years)
+    shared_dir(src.spark)
+    expired = expired_clients(src, s, keep_years).checkpoint()
     gone_plans = src.table("careplans").join(expired, F.col("clientObjectId") == F.col("__expired"), "left_semi")
     removals = {t: (expired, F.col(c) == F.col("__expired")) for t, c in CLIENT_TABLES.items()}
     removals[REQUESTS] = (
@@ -59,7 +62,7 @@ def purge_expired_dossiers(src: SourceTables, folder: str, s: Settings = DEFAULT
     for table, (gone, same) in removals.items():
         rows = src.table(table)
         path = f"{folder}/{table}.parquet"
-        rows.join(gone, same, "left_anti").write.mode("overwrite").parquet(path)
+        rows.join(gone, same, "left_anti").write.mode("errorifexists").parquet(path)
         kept = src.spark.read.schema(rows.schema).parquet(path).agg(F.count(F.lit(1)).alias("rowsKept"))
         before = rows.agg(F.count(F.lit(1))).scalar()
         one = kept.select(F.lit(table).alias("tableName"), "rowsKept", (before - F.col("rowsKept")).alias("rowsRemoved"))

@@ -158,6 +158,15 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_components_of_a_giant_group(spark):
+    """Half of all nodes share one hub, and chains hang on to some of them."""
+    links = [(n, 0) for n in range(1000, 2000)] + [(n, n + 10_000) for n in range(1500, 2000)]
+    links += [(n - 1400, n + 10_000) for n in range(1500, 1600)] + [(n, n + 50_000) for n in range(5000, 5900)]
+    df = spark.createDataFrame([*links, (77, None), (None, 0)], "node bigint, hub bigint")
+    got = {r.node: r.component for r in components_through_hubs(df, "node", "hub").collect()}
+    assert got == {n: n if n >= 5000 else 100 for n, _ in links}
+
+
 def test_override_where_tests_the_row_before_any_change(spark):
     df = spark.createDataFrame([(1, "one"), (2, "two"), (None, "none")], "site bigint, name string")
     out = override_where(df, F.col("site") == 1, {"site": F.lit(9).cast("bigint"), "name": F.lit("nine")})

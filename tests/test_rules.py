@@ -3,9 +3,11 @@
 import collections
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from carelens import jobs, schemas
+from carelens import jobs, retention, schemas
 from carelens.operators.hierarchy import ancestry
 from carelens.operators.history import pick_one_per_key
 from carelens.plans.model import plan_features
@@ -119,3 +121,18 @@ def test_purge_removes_whole_dossiers_once(spark, tmp_path):
     assert report["careplan_signature_requests"].rowsRemoved > 0
     again = jobs.purge_expired_dossiers(spark, str(tmp_path), 3, str(tmp_path) + "-again", as_of=as_of).collect()
     assert {r.rowsRemoved for r in again} == {0}
+
+
+def test_purge_never_writes_over_tables(spark, tmp_path):
+    """A source given as its own target is refused untouched, and so is the rest of a run that was stopped."""
+    for table in (*retention.CLIENT_TABLES, retention.REQUESTS):
+        spark.read.parquet(f"{compare.data_dir('odd')}/{table}.parquet").write.parquet(f"{tmp_path}/in/{table}.parquet")
+    before = {t: spark.read.parquet(f"{tmp_path}/in/{t}.parquet").count() for t in retention.CLIENT_TABLES}
+    for target in ("in", "stopped"):
+        if target == "stopped":
+            spark.range(1).write.parquet(f"{tmp_path}/stopped/care_recipients.parquet")
+        with pytest.raises(AnalysisException, match="already exists"):
+            jobs.purge_expired_dossiers(spark, f"{tmp_path}/in", 3, f"{tmp_path}/{target}", as_of=dt.date(2026, 6, 1))
+    assert {t: spark.read.parquet(f"{tmp_path}/in/{t}.parquet").count() for t in before} == before
+    report = jobs.purge_expired_dossiers(spark, f"{tmp_path}/in", 3, f"{tmp_path}/new", as_of=dt.date(2026, 6, 1)).collect()
+    assert {r.tableName: r.rowsKept + r.rowsRemoved for r in report if r.tableName in before} == before
