@@ -20,6 +20,7 @@ from carelens import publish, retention
 from carelens.plans import (
     approx,
     careplans,
+    changes,
     cohorts,
     contacts,
     documents,
@@ -27,12 +28,14 @@ from carelens.plans import (
     followup,
     funding,
     groups,
+    identity,
     locations,
     model,
     periods,
     quality,
     reports,
     states,
+    wards,
 )
 from carelens.operators.joins import add_all_client_info, add_client_columns
 from carelens.session import run_folder, stable_folder
@@ -456,3 +459,29 @@ def enrich_with_client_expressions(
     """Append (SQL expression over the client record, name) columns to a client-keyed table."""
     src = _tables(spark, source)
     return add_client_columns(src.table(table), src.table("care_recipients"), expressions)
+
+
+# -- people and wards --------------------------------------------------------------
+
+def probable_duplicate_clients(spark: SparkSession, source: Source, max_edits: int = 2, **kw) -> DataFrame:
+    return identity.probable_duplicate_clients(*_ctx(spark, source, **kw), max_edits=max_edits)
+
+
+def notifications_with_ward(spark: SparkSession, source: Source, **kw) -> DataFrame:
+    return wards.notifications_with_ward(*_ctx(spark, source, **kw))
+
+
+def care_duration_curves(spark: SparkSession, source: Source, **kw) -> DataFrame:
+    return wards.care_duration_curves(*_ctx(spark, source, **kw))
+
+
+def dataset_changes(
+    spark: SparkSession,
+    source: Source,
+    from_date: dt.date | None = None,
+    to_date: dt.date | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Changes of clients in the published datasets between two dates, saved to ``target`` or a new folder."""
+    src, s = _ctx(spark, source, as_of=to_date)
+    return changes.dataset_changes(src, target or run_folder(spark, "changes"), s, from_date)

@@ -5,36 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.operators.skew import crowded_keys, look_up
 from carelens.session import shared_dir
 
-#: A value is crowded if one row in so many has it, so at most this many values are.
-CROWDS = 100
-
-
-def _crowded(rows: DataFrame, key: str) -> list:
-    """The values that a hundredth of the rows or more share."""
-    uses = rows.groupBy(key).count()
-    return [r[0] for r in uses.filter(F.col("count") * CROWDS >= rows.count()).filter("count > 1").collect()]
-
-
-def _look_up(rows: DataFrame, key: str, values: DataFrame, value: str, crowded: list) -> DataFrame:
-    """Add to each row the value of its key, of which ``values`` has one row each.
-
-    Rows with a crowded key take it from a broadcast of those few and lie spread
-    over all tasks by their node; the others meet their key's value by shuffle.
-    """
-    if not crowded:
-        return rows.join(values, key, "left")
-    few = values.filter(F.col(key).isin(crowded)).select(F.col(key).alias("__key"), F.col(value).alias("__value"))
-    apart = F.when(F.col(key).isin(crowded), F.pmod(F.xxhash64("n"), F.lit(1 << 30)) + 1).otherwise(0)
-    return (
-        rows.join(F.broadcast(few), F.col(key) == F.col("__key"), "left")
-        .withColumn("__apart", apart)
-        .join(values.withColumn("__apart", F.lit(0).cast("long")), [key, "__apart"], "left")
-        .withColumn(value, F.coalesce("__value", value))
-        .drop("__key", "__value", "__apart")
-    )
-
 
 def components_through_hubs(links: DataFrame, node: str, hub: str) -> DataFrame:
     """Label every node with the smallest node of its connected component.
@@ -69,14 +42,14 @@ def label_components(links: DataFrame, node: str, hub: str) -> tuple[DataFrame,
     shared_dir(links.sparkSession)
     edges = links.select(F.col(node).alias("n"), F.col(hub).alias("h")).dropna().distinct().checkpoint()
     labels = edges.select("n").distinct().withColumn("label", F.col("n"))
-    busy_hubs, rounds = _crowded(edges, "h"), 0
+    busy_hubs, rounds = crowded_keys(edges, "h"), 0
     while True:
         rounds += 1
         far = labels.select(F.col("n").alias("label"), F.col("label").alias("far"))
-        jumped = _look_up(labels, "label", far, "far", _crowded(labels, "label") if rounds > 1 else [])
+        jumped = look_up(labels, "label", far, "far", crowded_keys(labels, "label") if rounds > 1 else [], "n")
         jumped = jumped.select("n", F.col("label").alias("old"), F.least("label", "far").alias("label"))
         near = edges.join(jumped.select("n", "label"), "n").groupBy("h").agg(F.min("label").alias("low"))
-        spread = _look_up(edges, "h", near, "low", busy_hubs).groupBy("n").agg(F.min("low").alias("label"))
+        spread = look_up(edges, "h", near, "low", busy_hubs, "n").groupBy("n").agg(F.min("low").alias("label"))
         moved = spread.join(jumped.select("n", "old", F.col("label").alias("former")), "n")
         hooks = moved.groupBy(F.col("former").alias("n")).agg(F.min("label").alias("hook"))
         labels = (

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions import equals_ci, usable_text
+from carelens.functions import usable_text
 from carelens.plans.contacts import legal_representatives, responsible_employees
 from carelens.plans.periods import care_episodes
+from carelens.plans.wards import with_ward
 from carelens.settings import DEFAULT, Settings
 from carelens.sources.tables import SourceTables
 
@@ -76,29 +77,4 @@ def readmissions_within_days(src: SourceTables, s: Settings = DEFAULT, days: int
         .withColumn("gapDays", F.datediff("returnDate", "previousEnd"))
         .filter(F.col("gapDays") <= days)
     )
-    wards = src.table("care_locations").filter(F.col("type") == 2).select(F.col("objectId").alias("__ward"), "name")
-    stays = (
-        src.table("location_assignments")
-        .filter(equals_ci("locationType", s.main_assignment_type))
-        .join(wards, F.col("locationObjectId") == F.col("__ward"))
-        .select(F.col(KEY).alias("__guest"), "beginDate", "endDate", "__ward", "name")
-    )
-    there = (
-        (F.col(KEY) == F.col("__guest"))
-        & (F.col("beginDate") <= F.col("returnDate"))
-        & (F.col("endDate").isNull() | (F.col("endDate") >= F.col("returnDate")))
-    )
-    latest = F.max(F.when(F.col("__ward").isNotNull(), F.struct("beginDate", -F.col("__ward"), "__ward", "name")))
-    return (
-        returns.join(stays, there, "left")
-        .groupBy(KEY, "previousEnd", "returnDate", "gapDays")
-        .agg(latest.alias("__stay"))
-        .select(
-            KEY,
-            "previousEnd",
-            "returnDate",
-            "gapDays",
-            F.col("__stay.__ward").alias("locationObjectId"),
-            F.col("__stay.name").alias("afdelingNaam"),
-        )
-    )
+    return with_ward(returns, "returnDate", src, s)

@@ -678,6 +678,94 @@ SELECT n.*, c.identificationNo, c.name || ' (' || c.gender || ')' AS clientLabel
        CASE WHEN c.objectId IS NOT NULL THEN c.emailAddress IS NULL OR c.emailAddress = '' END AS lacksEmail
 FROM client_notifications n LEFT JOIN care_recipients c ON c.objectId = n.clientObjectId"""
 
+NOTIFICATIONS_WITH_WARD = """
+WITH stays AS (
+  SELECT DISTINCT a.clientObjectId, a.beginDate, a.endDate, l.objectId, l.name
+  FROM location_assignments a JOIN care_locations l ON l.objectId = a.locationObjectId
+  WHERE lower(a.locationType) = 'main' AND l.type = 2
+),
+days AS (SELECT DISTINCT clientObjectId, CAST(createdAt AS DATE) AS day FROM client_notifications),
+found AS (
+  SELECT d.*, s.objectId, s.name,
+         row_number() OVER (PARTITION BY d.clientObjectId, d.day ORDER BY s.beginDate DESC NULLS LAST, s.objectId) AS pick
+  FROM days d LEFT JOIN stays s ON s.clientObjectId = d.clientObjectId AND s.beginDate <= d.day
+                               AND (s.endDate IS NULL OR s.endDate >= d.day)
+)
+SELECT n.clientObjectId, n.notificationTypeObjectId, n.createdAt, f.objectId AS locationObjectId, f.name AS afdelingNaam
+FROM client_notifications n
+JOIN found f ON f.clientObjectId = n.clientObjectId AND f.day = CAST(n.createdAt AS DATE) AND f.pick = 1"""
+
+CARE_DURATION_CURVES = """
+WITH episodes AS (""" + CARE_EPISODES + """),
+stays AS (
+  SELECT a.*, l.name FROM location_assignments a JOIN care_locations l ON l.objectId = a.locationObjectId
+  WHERE lower(a.locationType) = 'main' AND l.type = 2
+),
+placed AS (
+  SELECT e.*, s.locationObjectId,
+         row_number() OVER (PARTITION BY e.clientObjectId, e.episodeBegin
+                            ORDER BY s.beginDate DESC NULLS LAST, s.locationObjectId) AS pick
+  FROM episodes e LEFT JOIN stays s ON s.clientObjectId = e.clientObjectId AND s.beginDate <= e.episodeBegin
+                                   AND (s.endDate IS NULL OR s.endDate >= e.episodeBegin)
+  WHERE e.episodeBegin <= CURRENT_DATE
+),
+lengths AS (
+  SELECT locationObjectId, coalesce(episodeEnd <= CURRENT_DATE, FALSE) AS over,
+         CAST(CASE WHEN episodeEnd <= CURRENT_DATE THEN episodeEnd ELSE CURRENT_DATE END - episodeBegin + 1 AS INTEGER) AS days
+  FROM placed WHERE pick = 1
+),
+steps AS (
+  SELECT locationObjectId, days, count(*) FILTER (WHERE over) AS ended,
+         sum(count(*)) OVER (PARTITION BY locationObjectId ORDER BY days DESC) AS atRisk
+  FROM lengths GROUP BY locationObjectId, days
+)
+SELECT locationObjectId, days, CAST(atRisk AS BIGINT) AS atRisk, ended,
+       product(1 - ended / atRisk) OVER (PARTITION BY locationObjectId ORDER BY days) AS stayShare
+FROM steps WHERE ended > 0"""
+
+
+def _changes(dataset: str, statement: str) -> str:
+    """Clients with different rows of a dataset 30 days before the reference date and on it."""
+    return f"""
+SELECT * FROM (
+  WITH newer AS ({statement}), older AS ({statement.replace("CURRENT_DATE", "(CURRENT_DATE - 30)")}),
+  changed AS (
+    SELECT clientObjectId, 1 AS added, 0 AS removed FROM (SELECT * FROM newer EXCEPT ALL SELECT * FROM older)
+    UNION ALL
+    SELECT clientObjectId, 0, 1 FROM (SELECT * FROM older EXCEPT ALL SELECT * FROM newer)
+  )
+  SELECT '{dataset}' AS dataset, c.clientObjectId,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM older o WHERE o.clientObjectId IS NOT DISTINCT FROM c.clientObjectId) THEN 'new'
+              WHEN NOT EXISTS (SELECT 1 FROM newer n WHERE n.clientObjectId IS NOT DISTINCT FROM c.clientObjectId) THEN 'gone'
+              ELSE 'changed' END AS change,
+         CAST(sum(added) AS BIGINT) AS rowsAdded, CAST(sum(removed) AS BIGINT) AS rowsRemoved
+  FROM changed c GROUP BY c.clientObjectId
+)"""
+
+
+DATASET_CHANGES = "\nUNION ALL".join(
+    _changes(dataset, statement)
+    for dataset, statement in {
+        "all_clients": ALL_CLIENTS,
+        "clients_in_care": CLIENTS_IN_CARE,
+        "main_assignments": MAIN_ASSIGNMENTS,
+        "clients_at_locations": CLIENTS_AT_LOCATIONS,
+        "residential_clients": RESIDENTIAL_CLIENTS,
+        "home_care_clients": HOME_CARE_CLIENTS,
+        "psychogeriatric_clients": PSYCHOGERIATRIC_CLIENTS,
+        "indications": INDICATIONS,
+        "indications_per_client": INDICATIONS_PER_CLIENT,
+        "responsible_employees": RESPONSIBLE_EMPLOYEES,
+        "legal_representatives": LEGAL_REPRESENTATIVES,
+        "care_agreements": CARE_AGREEMENTS,
+        "admission_notifications": ADMISSION_NOTIFICATIONS,
+        "calculation_modules": CALCULATION_MODULES,
+        "active_careplans": ACTIVE_CAREPLANS,
+        "careplan_documents": CAREPLAN_DOCUMENTS,
+        "first_careplans": FIRST_CAREPLANS,
+    }.items()
+)
+
 # Query name -> statement.
 BY_QUERY: dict[str, str] = {
     "all_clients": ALL_CLIENTS,
@@ -746,6 +834,9 @@ BY_QUERY: dict[str, str] = {
     "signature_followup": SIGNATURE_FOLLOWUP,
     "readmissions_within_days": READMISSIONS_WITHIN_DAYS,
     "enrich_with_client_expressions": ENRICH_WITH_CLIENT_EXPRESSIONS,
+    "notifications_with_ward": NOTIFICATIONS_WITH_WARD,
+    "care_duration_curves": CARE_DURATION_CURVES,
+    "dataset_changes": DATASET_CHANGES,
 }
 
 

@@ -37,7 +37,8 @@ DATED = sorted(name for name, statement in BY_QUERY.items() if "CURRENT_DATE" in
 @pytest.mark.parametrize("day", DATES)
 @pytest.mark.parametrize("name", DATED)
 def test_matches_reference_sql_at_a_past_date(spark, connections, name, day):
-    df = getattr(jobs, name)(spark, compare.data_dir("odd"), as_of=dt.date.fromisoformat(day))
+    date = "to_date" if name == "dataset_changes" else "as_of"
+    df = getattr(jobs, name)(spark, compare.data_dir("odd"), **{date: dt.date.fromisoformat(day)})
     problem = compare.diff(df.collect(), connections["odd"].execute(at_date(BY_QUERY[name], day)).fetchall())
     assert not problem, problem
 
