@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from carelens.sources.tables import SourceTables
 KEY = "clientObjectId"
 #: Days between the two dates where only the later one is given.
 USUAL_DAYS = 30
+#: Datasets compared at once.
+SIDE_BY_SIDE = 8
+REPORT = "clientObjectId long, change string, rowsAdded long, rowsRemoved long, dataset string"
 
 
 def row_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -45,39 +49,37 @@ def dataset_changes(
 
     Each dataset that has clients is saved for both dates, and so are the rows
     added and removed, with their number, as ``<dataset>/changes`` (see
-    ``apply_changes``).  Give a new folder for each run.
+    ``apply_changes``).  Datasets are worked on side by side.  Give a new folder
+    for each run.
     """
     to_date = reference_date(src, s)
     from_date = from_date or to_date - dt.timedelta(days=USUAL_DAYS)
-    report = None
-    for dataset in datasets:
-        if KEY not in dataset(src, s).columns:
-            continue
-        name = dataset.__name__
+    with_clients = [d for d in datasets if KEY in d(src, s).columns]
+
+    def compare(dataset: Dataset) -> None:
         saved_at = {day: save_dataset(src, s.with_(as_of=day), dataset, folder) for day in {from_date, to_date}}
-        older, newer = saved_at[from_date], saved_at[to_date]
-        path = f"{folder}/{name}/changes"
-        changes = row_changes(older, newer)
+        older = saved_at[from_date]
+        changes, path = row_changes(older, saved_at[to_date]), f"{folder}/{dataset.__name__}/changes"
         changes.write.parquet(path)
-        saved = src.spark.read.schema(changes.schema).parquet(path)
-        counts = saved.groupBy(KEY).agg(
-            F.sum(F.greatest("copies", F.lit(0))).alias("rowsAdded"),
-            F.sum(F.greatest(-F.col("copies"), F.lit(0))).alias("rowsRemoved"),
+        counts = (
+            src.spark.read.schema(changes.schema)
+            .parquet(path)
+            .groupBy(KEY)
+            .agg(
+                F.sum(F.greatest("copies", F.lit(0))).alias("rowsAdded"),
+                F.sum(F.greatest(-F.col("copies"), F.lit(0))).alias("rowsRemoved"),
+            )
         )
         had = older.groupBy(F.col(KEY).alias("__client")).agg(F.count(F.lit(1)).alias("before"))
-        one = (
-            counts.join(had, F.col(KEY).eqNullSafe(F.col("__client")), "left")
-            .withColumn("before", F.coalesce("before", F.lit(0)))
-            .withColumn("after", F.col("before") + F.col("rowsAdded") - F.col("rowsRemoved"))
-            .select(
-                F.lit(name).alias("dataset"),
-                KEY,
-                F.when(F.col("before") == 0, "new").when(F.col("after") == 0, "gone").otherwise("changed").alias("change"),
-                "rowsAdded",
-                "rowsRemoved",
-            )
+        before = F.coalesce("before", F.lit(0))
+        gone = before + F.col("rowsAdded") == F.col("rowsRemoved")
+        change = F.when(before == 0, "new").when(gone, "gone").otherwise("changed")
+        clients = counts.join(had, F.col(KEY).eqNullSafe(F.col("__client")), "left").withColumn("change", change)
+        clients.select(KEY, "change", "rowsAdded", "rowsRemoved").write.parquet(
+            f"{folder}/changedClients/dataset={dataset.__name__}"
         )
-        report = one if report is None else report.unionByName(one)
-    if report is None:
-        raise ValueError("no dataset has clients")
-    return report
+
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        list(pool.map(compare, with_clients))
+    report = src.spark.read.schema(REPORT).parquet(f"{folder}/changedClients")
+    return report.select("dataset", KEY, "change", "rowsAdded", "rowsRemoved")
