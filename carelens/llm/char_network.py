@@ -62,7 +62,7 @@ class CharNetwork:
         return np.maximum(sum(filters[k][codes[k : k + size]] for k in range(WIDTH)) + self.weights["offsets"], 0)
 
     def _dense(self, largest: np.ndarray, mean: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        pooled = np.hstack([largest.reshape(len(mean), -1), mean])
+        pooled = np.hstack([largest.reshape(len(mean), REGIONS * FILTERS), mean])
         hidden = np.maximum(pooled @ self.weights["hidden"] + self.weights["hidden_offsets"], 0)
         return pooled, hidden, hidden @ self.weights["out"] + self.weights["out_offset"]
 

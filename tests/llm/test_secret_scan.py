@@ -49,6 +49,8 @@ def test_fixed_patterns_equal_regular_expressions(spark, model):
         assert [(x.kind, x.start, x.end) for x in f.findings if x.kind in secret_scan.PATTERNS] == want[f.doc_id]
         assert all(0 <= x.score <= 1 for x in f.findings)
     assert secret_scan.find_secrets(docs.limit(0), model).isEmpty()
+    plain = spark.createDataFrame([(1, "nothing to see here"), (2, None)], "doc_id long, text string")
+    assert [f.findings for f in secret_scan.find_secrets(plain, model).collect()] == [[], []]
 
 
 def test_query_reports_all_places(spark):
