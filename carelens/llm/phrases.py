@@ -53,69 +53,77 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
 
 
 def _marks(langs: pa.Array, hashes: np.ndarray) -> np.ndarray:
-    """Hashes of phrases, made to differ between languages."""
+    """40-bit numbers that stand for phrases, made to differ between languages."""
     coded = langs.dictionary_encode()
     data, offsets = bytes_of(coded.dictionary)
     names = StretchHashes(data).of(offsets[:-1], offsets[1:])
-    return hashes ^ names[np.asarray(coded.indices)]
+    return ((hashes ^ names[np.asarray(coded.indices)]) >> np.uint64(24)).view(np.int64)
 
 
-def _sieve(phrases: DataFrame) -> np.ndarray:
-    """A bit for the hash of each phrase; a phrase whose bit is not set is not among them.
+def _sieve(marks: DataFrame) -> np.ndarray:
+    """A bit for each mark; a phrase whose bit is not set is not among them.
 
-    The sieve has 16 bits a phrase up to ``MAX_SIEVE_BITS``.  Beyond that it
-    fills up and lets more through, which costs time but changes no result.
+    The sieve has 64 bits a mark up to ``MAX_SIEVE_BITS``.  Beyond that it fills
+    up and lets more through, which costs time but changes no result.
     """
-    bits = min(MAX_SIEVE_BITS, 1 << max(16, (16 * phrases.count()).bit_length()))
+    bits = min(MAX_SIEVE_BITS, 1 << max(16, (64 * marks.count()).bit_length()))
+    word = F.expr(f"int(mark % {bits} div 64)").alias("word")
+    set_bits = marks.select(word, F.expr(f"shiftleft(1L, int(mark % {bits} % 64))").alias("bit"))
+    words = set_bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    sieve = np.zeros(bits // 64, np.int64)
+    sieve[np.asarray(words["word"])] = np.asarray(words["bits"])
+    return sieve.view(np.uint64)
+
+
+def _held(sieve: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    at = marks % (64 * len(sieve))
+    return (sieve[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1) == 1
+
+
+def _places(block: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """Phrases of ``length`` words in some chunks: the bytes, all words' starts and ends, and each phrase's first word and chunk."""
+    # a line end after every chunk keeps phrases from running on into the next
+    data, offsets = bytes_of(closed(block["chunk"]))
+    starts, ends = word_bounds(data)
+    own = np.asarray(block["own"])
+    chunk = np.repeat(np.arange(len(block)), own)
+    at = np.arange(len(chunk)) + np.repeat(np.searchsorted(starts, offsets[:-1]) - np.r_[0, np.cumsum(own)[:-1]], own)
+    breaks = np.r_[0, np.cumsum(data == BREAK)]
+    fits = at + length <= len(starts)
+    at, chunk = at[fits], chunk[fits]
+    whole = breaks[starts[at]] == breaks[ends[at + length - 1]]
+    return data, starts, ends, at[whole], chunk[whole]
+
+
+def _count_marks(dictionary: DataFrame, length: int, parts: np.ndarray | None) -> DataFrame:
+    """How often phrases of ``length`` words occur, by mark; left out are those with a part, one word shorter, not in a sieve."""
+    shared = dictionary.sparkSession.sparkContext.broadcast(parts)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            data, offsets = bytes_of(batch["phrase"])
-            at = _marks(batch["lang"], StretchHashes(data).of(offsets[:-1], offsets[1:])) % np.uint64(bits)
-            columns = [(at // 64).astype(np.int32), (np.uint64(1) << at % np.uint64(64)).view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "bit"])
-
-    words = (
-        phrases.select("lang", "phrase").mapInArrow(batches, "word int, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits"))
-    ).toArrow()
-    sieve = np.zeros(bits // 64, np.uint64)
-    sieve[np.asarray(words["word"])] = np.asarray(words["bits"]).view(np.uint64)
-    return sieve
-
+        for block in blocks(rows, "chunk"):
+            data, starts, ends, at, chunk = _places(block, length)
+            hashes = StretchHashes(data)
+            for a in (0, 1) if shared.value is not None else ():
+                part = hashes.of(starts[at + a], ends[at + a + length - 2])
+                likely = _held(shared.value, _marks(block["lang"].take(pa.array(chunk)), part))
+                at, chunk = at[likely], chunk[likely]
+            marks = _marks(block["lang"].take(pa.array(chunk)), hashes.of(starts[at], ends[at + length - 1]))
+            table = pa.table({"mark": marks, "times": block["times"].take(pa.array(chunk))})
+            yield from table.group_by("mark").aggregate([("times", "sum")]).rename_columns(["mark", "times"]).to_batches()
 
-def _count(dictionary: DataFrame, length: int, sieve: np.ndarray | None) -> DataFrame:
-    """How often each phrase of ``length`` words occurs: lang, phrase, times.
+    return dictionary.mapInArrow(batches, "mark long, times long").groupBy("mark").agg(F.sum("times").alias("times"))
 
-    Phrases are counted inside the different chunks, each time as often as the
-    chunk occurs.  Left out are those with a part, one word shorter, that the
-    sieve does not hold.
-    """
-    shared = dictionary.sparkSession.sparkContext.broadcast(sieve)
 
-    def held(langs: pa.Array, hashes: np.ndarray) -> np.ndarray:
-        at = _marks(langs, hashes) % np.uint64(64 * len(shared.value))
-        return (shared.value[(at // np.uint64(64)).astype(np.int64)] >> at % np.uint64(64)) & np.uint64(1) == 1
+def _count_phrases(dictionary: DataFrame, length: int, likely: np.ndarray) -> DataFrame:
+    """How often each phrase of ``length`` words occurs whose mark a sieve holds: lang, phrase, times."""
+    shared = dictionary.sparkSession.sparkContext.broadcast(likely)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(rows, "chunk"):
-            # a line end after every chunk keeps phrases from running on into the next
-            data, offsets = bytes_of(closed(block["chunk"]))
-            starts, ends = word_bounds(data)
-            first = np.searchsorted(starts, offsets[:-1])
-            own = np.asarray(block["own"])
-            chunk = np.repeat(np.arange(len(block)), own)
-            at = np.arange(len(chunk)) + np.repeat(first - np.r_[0, np.cumsum(own)[:-1]], own)
-            breaks = np.r_[0, np.cumsum(data == BREAK)]
-            fits = at + length <= len(starts)
-            at, chunk = at[fits], chunk[fits]
-            whole = breaks[starts[at]] == breaks[ends[at + length - 1]]
-            at, chunk = at[whole], chunk[whole]
-            if shared.value is not None:
-                hashes = StretchHashes(data)
-                for a in (0, 1):
-                    part = hashes.of(starts[at + a], ends[at + a + length - 2])
-                    likely = held(block["lang"].take(pa.array(chunk)), part)
-                    at, chunk = at[likely], chunk[likely]
+            data, starts, ends, at, chunk = _places(block, length)
+            hashes = StretchHashes(data).of(starts[at], ends[at + length - 1])
+            held = _held(shared.value, _marks(block["lang"].take(pa.array(chunk)), hashes))
+            at, chunk = at[held], chunk[held]
             table = pa.table(
                 {
                     "lang": block["lang"].take(pa.array(chunk)),
@@ -126,26 +134,26 @@ def _count(dictionary: DataFrame, length: int, sieve: np.ndarray | None) -> Data
             counted = table.group_by(["lang", "phrase"]).aggregate([("times", "sum")])
             yield from counted.select(["lang", "phrase", "times_sum"]).rename_columns(["lang", "phrase", "times"]).to_batches()
 
-    return (
-        dictionary.mapInArrow(batches, "lang string, phrase string, times long")
-        .groupBy("lang", "phrase")
-        .agg(F.sum("times").alias("times"))
-    )
+    counted = dictionary.mapInArrow(batches, "lang string, phrase string, times long")
+    return counted.groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
 
 
 def frequent_phrases(dictionary: DataFrame, min_count: int) -> DataFrame:
     """All phrases of one to ``MAX_WORDS`` words that occur often enough: lang, phrase, words, times.
 
-    Length by length: a phrase can only be frequent if both its parts of one
-    word less are.
+    Phrases are counted inside the different chunks, each time as often as the
+    chunk occurs, length by length: a phrase can only be frequent if both its
+    parts of one word less are.  Short numbers stand for the phrases first.  Two
+    phrases may share one, which only makes it look more frequent, so those
+    whose number is rare are out, and the few others are counted by their words.
     """
     found, sieve = None, None
     for length in range(1, MAX_WORDS + 1):
-        frequent = _count(dictionary, length, sieve).filter(F.col("times") >= min_count)
+        marks = _count_marks(dictionary, length, sieve).filter(F.col("times") >= min_count).select("mark").checkpoint()
+        sieve = _sieve(marks)
+        frequent = _count_phrases(dictionary, length, sieve).filter(F.col("times") >= min_count)
         frequent = frequent.withColumn("words", F.lit(length)).checkpoint()
         found = frequent if found is None else found.unionByName(frequent)
-        if length < MAX_WORDS:
-            sieve = _sieve(frequent)
     return found
 
 
