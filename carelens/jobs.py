@@ -16,8 +16,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelens import publish, retention
+from carelens import merging, publish, retention
 from carelens.plans import (
+    anonymity,
     approx,
     careplans,
     changes,
@@ -25,6 +26,7 @@ from carelens.plans import (
     contacts,
     documents,
     extract,
+    features,
     followup,
     funding,
     groups,
@@ -485,3 +487,23 @@ def dataset_changes(
     """Changes of clients in the published datasets between two dates, saved to ``target`` or a new folder."""
     src, s = _ctx(spark, source, as_of=to_date)
     return changes.dataset_changes(src, target or run_folder(spark, "changes"), s, from_date)
+
+
+def merge_duplicate_clients(
+    spark: SparkSession, source: Source, pairs: DataFrame | None = None, target: str | None = None, **kw
+) -> DataFrame:
+    """Write all client tables with one number per person to ``target``, or to a new folder."""
+    src, s = _ctx(spark, source, **kw)
+    return merging.merge_duplicate_clients(src, target or run_folder(spark, "merged"), s, pairs)
+
+
+def ward_demand_forecast(spark: SparkSession, source: Source, months: int = 12, **kw) -> DataFrame:
+    return wards.ward_demand_forecast(*_ctx(spark, source, **kw), months=months)
+
+
+def k_anonymous_extract(spark: SparkSession, source: Source, k: int = 10, **kw) -> DataFrame:
+    return anonymity.k_anonymous_extract(*_ctx(spark, source, **kw), k=k)
+
+
+def client_month_features(spark: SparkSession, source: Source, **kw) -> DataFrame:
+    return features.client_month_features(*_ctx(spark, source, **kw))

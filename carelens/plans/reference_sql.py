@@ -724,6 +724,117 @@ SELECT locationObjectId, days, CAST(atRisk AS BIGINT) AS atRisk, ended,
 FROM steps WHERE ended > 0"""
 
 
+WARD_DEMAND_FORECAST = """
+WITH RECURSIVE base AS (
+  SELECT CASE WHEN CURRENT_DATE = last_day(CURRENT_DATE) THEN CURRENT_DATE
+              ELSE last_day(CURRENT_DATE - INTERVAL 1 MONTH) END AS last
+),
+ends AS (
+  SELECT i AS step, CAST(last_day(last - to_months(CAST(12 - i AS INTEGER))) AS DATE) AS day FROM base, range(13) t(i)
+),
+stays AS (
+  SELECT a.* FROM location_assignments a JOIN care_locations l ON l.objectId = a.locationObjectId
+  WHERE lower(a.locationType) = 'main' AND l.type = 2 AND a.clientObjectId IS NOT NULL
+),
+placed AS (
+  SELECT clientObjectId, step, locationObjectId AS ward FROM (
+    SELECT s.*, e.step, row_number() OVER (PARTITION BY s.clientObjectId, e.step
+                                           ORDER BY s.beginDate DESC NULLS LAST, s.locationObjectId) AS pick
+    FROM ends e JOIN stays s ON s.beginDate <= e.day AND (s.endDate IS NULL OR s.endDate >= e.day)
+  ) WHERE pick = 1
+),
+wards AS (
+  SELECT w.ward,
+         (SELECT count(*) FROM placed p WHERE p.ward = w.ward AND p.step < 12) AS starts,
+         (SELECT count(*) FROM placed p WHERE p.ward = w.ward AND p.step = 12) AS present,
+         (SELECT count(*) FROM placed p WHERE p.ward = w.ward AND p.step > 0 AND NOT EXISTS (
+            SELECT 1 FROM placed b WHERE b.clientObjectId = p.clientObjectId AND b.step = p.step - 1)) / 12 AS arrivals
+  FROM (SELECT DISTINCT ward FROM placed) w
+),
+shares AS (
+  SELECT a.ward AS x, b.ward AS y, count(*) / any_value(w.starts) AS share
+  FROM placed a JOIN placed b ON b.clientObjectId = a.clientObjectId AND b.step = a.step + 1 JOIN wards w ON w.ward = a.ward
+  GROUP BY a.ward, b.ward
+  UNION ALL SELECT ward, ward, 1 FROM wards WHERE starts = 0
+  UNION ALL SELECT NULL, ward, arrivals FROM wards
+),
+forecast AS (
+  SELECT 0 AS month, ward, CAST(present AS DOUBLE) AS clients FROM wards
+  UNION ALL
+  SELECT any_value(f.month) + 1, s.y, sum(f.clients * s.share)
+  FROM (SELECT * FROM forecast UNION ALL SELECT DISTINCT month, CAST(NULL AS BIGINT), CAST(1 AS DOUBLE) FROM forecast) f
+  JOIN shares s ON s.x IS NOT DISTINCT FROM f.ward
+  WHERE f.month < 12 GROUP BY s.y
+)
+SELECT CAST(last_day(last + to_months(month)) AS DATE) AS monthEnd, ward AS locationObjectId, clients
+FROM forecast, base WHERE month > 0"""
+
+
+CLIENT_MONTH_FEATURES = _with(_INDICATIONS) + """,
+months AS (
+  SELECT CAST(last_day(m) AS DATE) AS monthEnd
+  FROM range(DATE '2010-01-01', CURRENT_DATE + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(m) WHERE last_day(m) <= CURRENT_DATE
+),
+known AS (
+  SELECT DISTINCT m.monthEnd, a.clientObjectId, a.dateBegin, coalesce(a.dateEnd, DATE '9999-12-30') AS dateEnd
+  FROM months m JOIN care_allocations a ON CAST(a.createdAt AS DATE) <= m.monthEnd
+  WHERE a.clientObjectId IS NOT NULL AND a.dateBegin <= coalesce(a.dateEnd, DATE '9999-12-30')
+),
+reached AS (
+  SELECT *, max(dateEnd) OVER (PARTITION BY monthEnd, clientObjectId ORDER BY dateBegin, dateEnd
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM known
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN reach IS NULL OR dateBegin > reach + 1 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY monthEnd, clientObjectId ORDER BY dateBegin, dateEnd ROWS UNBOUNDED PRECEDING) AS episode
+  FROM reached
+),
+care AS (
+  SELECT clientObjectId, monthEnd, min(dateBegin) AS since FROM numbered
+  GROUP BY clientObjectId, monthEnd, episode HAVING min(dateBegin) <= monthEnd AND max(dateEnd) >= monthEnd
+),
+stays AS (
+  SELECT c.clientObjectId, c.monthEnd, list_sort(list(DISTINCT a.locationObjectId)) AS ids
+  FROM care c JOIN location_assignments a ON a.clientObjectId = c.clientObjectId AND lower(a.locationType) = 'main'
+    AND a.locationObjectId IS NOT NULL AND a.beginDate <= c.monthEnd AND coalesce(a.endDate, c.monthEnd) >= c.monthEnd
+  GROUP BY ALL
+),
+funding AS (
+  SELECT c.clientObjectId, c.monthEnd, list_sort(list(DISTINCT i.indication)) AS labels
+  FROM care c JOIN labelled i ON i.clientObjectId = c.clientObjectId AND i.indication IS NOT NULL
+    AND i.startIndicationDate <= c.monthEnd AND coalesce(i.endIndicationDate, c.monthEnd) >= c.monthEnd
+  GROUP BY ALL
+),
+staff AS (
+  SELECT c.clientObjectId, c.monthEnd, count(DISTINCT e.employeeObjectId) AS n
+  FROM care c JOIN employee_relations e ON e.clientObjectId = c.clientObjectId
+    AND e.validFrom <= c.monthEnd AND coalesce(e.validTo, c.monthEnd) >= c.monthEnd
+  GROUP BY ALL
+),
+plans AS (
+  SELECT c.clientObjectId, c.monthEnd, count(DISTINCT p.objectId) AS n
+  FROM care c JOIN careplans p ON p.clientObjectId = c.clientObjectId AND CAST(p.createdAt AS DATE) <= c.monthEnd
+    AND p.beginDate <= c.monthEnd AND coalesce(p.endDate, c.monthEnd) >= c.monthEnd
+  GROUP BY ALL
+),
+recent AS (
+  SELECT c.clientObjectId, c.monthEnd, count(*) AS n
+  FROM care c JOIN (SELECT DISTINCT * FROM client_notifications) n ON n.clientObjectId = c.clientObjectId
+    AND CAST(n.createdAt AS DATE) BETWEEN c.monthEnd - 89 AND c.monthEnd AND CAST(n.receivedAt AS DATE) <= c.monthEnd
+  GROUP BY ALL
+)
+SELECT c.clientObjectId, c.monthEnd, CAST(c.monthEnd - c.since + 1 AS INTEGER) AS daysInCare,
+       coalesce(s.ids, []) AS locationObjectIds, coalesce(f.labels, []) AS indications,
+       coalesce(e.n, 0) AS employees, coalesce(p.n, 0) AS careplans, coalesce(r.n, 0) AS notifications
+FROM care c
+LEFT JOIN stays s USING (clientObjectId, monthEnd)
+LEFT JOIN funding f USING (clientObjectId, monthEnd)
+LEFT JOIN staff e USING (clientObjectId, monthEnd)
+LEFT JOIN plans p USING (clientObjectId, monthEnd)
+LEFT JOIN recent r USING (clientObjectId, monthEnd)"""
+
+
 def _changes(dataset: str, statement: str) -> str:
     """Clients with different rows of a dataset 30 days before the reference date and on it."""
     return f"""
@@ -837,6 +948,8 @@ BY_QUERY: dict[str, str] = {
     "notifications_with_ward": NOTIFICATIONS_WITH_WARD,
     "care_duration_curves": CARE_DURATION_CURVES,
     "dataset_changes": DATASET_CHANGES,
+    "ward_demand_forecast": WARD_DEMAND_FORECAST,
+    "client_month_features": CLIENT_MONTH_FEATURES,
 }
 
 

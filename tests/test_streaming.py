@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from carelens import schemas
-from carelens.streaming import agreements, history, notifications
+from carelens.settings import Settings
+from carelens.streaming import agreements, history, notifications, unanswered
 
 ADMISSION = 152
 
@@ -134,3 +135,40 @@ def test_agreements_of_a_feed_without_any_are_an_empty_table(spark, tmp_path):
     landing, work, ckpt = (str(tmp_path / n) for n in ("landing", "work", "ckpt"))
     _land(spark, [_doc(1, 1, _ts(9), "plan.pdf", (32,))], schemas.SCHEMAS["client_files"], landing)
     assert agreements.maintain_care_agreements(spark, landing, work, ckpt).count() == 0
+
+
+def test_late_documents_answer_admissions(spark, tmp_path):
+    notes, docs, work, ckpt = (str(tmp_path / n) for n in ("notes", "docs", "work", "ckpt"))
+    settings = Settings(as_of=dt.date(2024, 3, 12))
+
+    def overdue(new_notes, new_docs):
+        _land(spark, new_notes, schemas.SCHEMAS["client_notifications"], notes)
+        _land(spark, new_docs, schemas.SCHEMAS["client_files"], docs)
+        out = unanswered.maintain_unanswered_admissions(spark, notes, docs, work, ckpt, settings, days=2)
+        return sorted((r.clientObjectId, r.admittedAt.day, r.dueAt.day) for r in out.collect())
+
+    admitted = [_note(client, ADMISSION, _ts(9, day), _ts(9, day), None) for client, day in ((1, 3), (1, 8), (2, 3), (3, 11))]
+    other = [_note(4, 5, _ts(9, 3), _ts(9, 3), None)]
+    early_or_untagged = [_doc(1, 1, _ts(8, 3), "early"), _doc(2, 2, _ts(9, 3), "plan", (32,)), _doc(3, None, _ts(9, 3), "none")]
+    assert overdue([*admitted, *other], early_or_untagged) == [(1, 3, 5), (1, 8, 10), (2, 3, 5)]
+    # one arrives at the last moment allowed, one just after it; an admission and a document come again
+    assert overdue([admitted[0]], [_doc(4, 1, _ts(9, 10), "late"), _doc(5, 2, _ts(10, 5), "too late")]) == [(1, 3, 5), (2, 3, 5)]
+    assert overdue([_note(5, ADMISSION, _ts(9), _ts(9, 20), None)], [_doc(4, 1, _ts(9, 10), "late")]) == [(1, 3, 5), (2, 3, 5), (5, 1, 3)]
+
+
+@pytest.mark.parametrize("days", [1, 2, 7])
+def test_unanswered_equals_plain_comparison(spark, days):
+    hours = range(0, 24 * 20, 7)
+    start = _ts(0)
+    admitted = [(c, start + dt.timedelta(hours=h)) for c in (1, 2) for h in hours]
+    agreed = [(1, start + dt.timedelta(hours=h)) for h in (0, 49, 96, 97, 300)] + [(2, start + dt.timedelta(hours=168))]
+    moments = "clientObjectId long, at timestamp_ntz"
+    found = unanswered.unanswered(
+        spark.createDataFrame(admitted, moments), spark.createDataFrame(agreed, moments), days, Settings(as_of=dt.date(2024, 3, 18))
+    )
+    span = dt.timedelta(days=days)
+    want = {
+        (c, a, a + span) for c, a in admitted
+        if a + span < _ts(0, 18) and not any(c == d and a <= b <= a + span for d, b in agreed)
+    }
+    assert {tuple(r) for r in found.collect()} == want
