@@ -34,7 +34,7 @@ def split_into_groups(cells: DataFrame, k: int) -> DataFrame:
     of each trait; its ordered passes are no longer than there are values.
     """
     shared_dir(cells.sparkSession)
-    cells = cells.withColumns({"group": F.lit(""), "open": F.lit(True)})
+    cells = cells.withColumns({"group": F.lit(""), "open": F.lit(True)}).checkpoint()
     in_order = Window.partitionBy("group", "at.trait").orderBy("at")
     below = F.sum("clients").over(in_order)
     above = F.sum("clients").over(Window.partitionBy("group", "at.trait")) - below
