@@ -151,8 +151,9 @@ def find_licences(docs: DataFrame, texts: Sequence[tuple[str, str]], likeness: f
     are merged, and a band with enough votes gives a stretch of the document.  It
     counts if its words match the wording but for 1 - ``likeness`` of them and its
     naming words say the same, as CC BY-ND is one word away from CC BY-NC.  The
-    vote needed is the least that such a match can have, so none is missed.  Of
-    overlapping matches the most alike, then the longest, counts.
+    vote needed is the least that such a match can have, so none is missed, but
+    for one case: a wording of five words whose middle word differs has no run of
+    three left.  Of overlapping matches the most alike, then the longest, counts.
 
     Besides, places where the words of ``PHRASES`` stand one after another are
     labelled as they are.
