@@ -60,4 +60,23 @@ LICENCE_TEXTS = (
         "License",
     ),
     ("mit", "Released under the MIT Licence"),
+    ("cc0", "Released under CC0 1.0 Universal"),
+    (
+        "cc0",
+        "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and "
+        "related or neighboring rights to this work",
+    ),
+    ("epl", "Licensed under the Eclipse Public License, version 2.0"),
+    (
+        "epl",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0 which is available at",
+    ),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    ("mpl", "Licensed under the Mozilla Public License, version 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
 )

@@ -21,6 +21,8 @@ NAMING = {
     word: name
     for name, words in {
         b"apache": b"apache",
+        b"cc0": b"cc0",
+        b"epl": b"epl eclipse",
         b"gpl": b"gpl gnu general",
         b"mit": b"mit",
         b"mpl": b"mpl mozilla",

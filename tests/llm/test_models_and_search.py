@@ -212,6 +212,13 @@ def test_licences_one_word_apart_keep_their_own_labels(spark):
         "Licensed under CC BY 3.0": "cc-by",
         "Licensed under the Artistic License, Version 2.0": "",
         "Licensed under the Apache License, Version 2": "apache",
+        "Licensed under the Eclipse Public License, version 1.0": "epl",
+        "Licensed under the Mozilla Public License, version 2.0": "mpl",
+        "Released under CC0 1.0 Universal.": "cc0",
+        "Released under GPL 1.0 Universal.": "",
+        "This is free and unencumbered software, released into the public domain.": "unlicense",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: {s.label for s in r.spans} for r in licences.find_licences(docs, LICENCE_TEXTS).collect()}
