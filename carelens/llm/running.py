@@ -24,8 +24,8 @@ def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str]
     """
     shared_dir(rows.sparkSession)
     placed = (
-        rows.withColumn("__row", F.monotonically_increasing_id())
-        .repartitionByRange(*order, "__row")
+        rows.withColumn("__tie", F.monotonically_increasing_id())
+        .repartitionByRange(*order, "__tie")
         .withColumn("__range", F.spark_partition_id())
         .checkpoint()
     )
@@ -35,7 +35,7 @@ def running_totals(rows: DataFrame, order: Sequence[str], amounts: Sequence[str]
         F.col("__range").alias("__of"),
         *[F.coalesce(F.sum(a).over(earlier_ranges), F.lit(0)).alias(f"__{a}_offset") for a in amounts],
     )
-    earlier_rows = Window.partitionBy("__range").orderBy(*order, "__row").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy("__range").orderBy(*order, "__tie").rowsBetween(Window.unboundedPreceding, -1)
     return (
         placed.join(F.broadcast(offsets), F.col("__range") == F.col("__of"))
         .withColumns(

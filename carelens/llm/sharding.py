@@ -25,7 +25,7 @@ def _cut(rows: DataFrame, order: Sequence[str], shards: int) -> DataFrame:
     """Lay rows with a ``size`` end to end and give each the shard in which its middle byte lies."""
     line = running_totals(rows.withColumn("one", F.lit(1)), order, ("size", "one"))
     total = line.agg(F.sum("size")).first()[0] or 1
-    return line.withColumn("shard", F.expr(f"int((2 * size_before + size) * {shards} div (2 * {total}))"))
+    return line.withColumn("shard", F.expr(f"int((2 * size_before + size) * {shards} div {2 * total}L)"))
 
 
 def shard_layout(docs: DataFrame, shards: int) -> DataFrame:

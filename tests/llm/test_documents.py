@@ -50,6 +50,19 @@ def test_shards_are_contiguous_and_balanced(docs, rows):
         assert slots == list(range(len(slots)))
 
 
+def test_shards_of_more_bytes_than_half_the_largest_int(spark):
+    rows = spark.createDataFrame([(i, 200_000_000) for i in range(8)], "doc_id long, size long")
+    got = sharding._cut(rows, ["doc_id"], 4).collect()
+    assert sorted((r.doc_id, r.shard) for r in got) == [(i, i // 2) for i in range(8)]
+
+
+def test_shards_in_written_order_have_equal_bytes(spark, tmp_path):
+    spark.range(0, 800, 1, 4).selectExpr("id AS doc_id", "'some text' AS text").write.parquet(f"{tmp_path}/docs")
+    placed = sharding.in_written_order(spark.read.parquet(f"{tmp_path}/docs"))
+    got = sharding.shard_documents(placed, 5, order=("__file", "__row"))
+    assert all(r.shard == r.doc_id // 160 for r in got.collect())
+
+
 def test_documents_find_the_shard_of_the_layout(docs):
     layout = {(r.doc_id, r.size): r.shard for r in sharding.shard_layout(docs, 8).collect()}
     got = sharding.shard_documents(docs, 8)
