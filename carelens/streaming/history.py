@@ -32,15 +32,17 @@ def append_new_rows(batch: DataFrame, path: str, part_col: str) -> list:
     that the batch touches are read.  Returns their values (bounded by the number
     of partitions, e.g. months).  Rows are grouped by partition before writing,
     and a large partition is split over several files.
+
+    One aggregation finds copies within the batch and in the history, so the
+    rows of both are shuffled once for it.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates()
-    values = [r[0] for r in rows.select(part_col).distinct().collect()]
+    values = [r[0] for r in batch.select(part_col).distinct().collect()]
     if not values:
         return []
-    known = read_or_empty(spark, path, rows.schema).filter(_among(part_col, values))
-    same = [F.col(f"__n.{c}").eqNullSafe(F.col(f"__k.{c}")) for c in rows.columns]
-    rows = rows.alias("__n").join(known.alias("__k"), same, "left_anti")
+    known = read_or_empty(spark, path, batch.schema).filter(_among(part_col, values))
+    both = batch.withColumn("__known", F.lit(False)).unionByName(known.withColumn("__known", F.lit(True)))
+    rows = both.groupBy(*batch.columns).agg(F.bool_or("__known").alias("__known")).filter("NOT __known").drop("__known")
     rows.hint("rebalance", part_col).write.mode("append").partitionBy(part_col).parquet(path)
     return values
 
