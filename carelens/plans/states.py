@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions import equals_ci
@@ -28,7 +28,7 @@ def _spells(rows: DataFrame, value: str, begin: str, end: str) -> DataFrame:
     return found.select(F.col(KEY).alias("client"), F.col(value).alias("value"), F.col("segBegin").alias("since"), F.col("segEnd").alias("until"))
 
 
-def _during(day: str) -> F.Column:
+def _during(day: str) -> Column:
     return (F.col("since") <= F.col(day)) & (F.col("until").isNull() | (F.col("until") > F.col(day)))
 
 
@@ -102,23 +102,57 @@ def care_days_per_month(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     A day counts under each pair of one of its locations and one of its labels;
     where a list is empty, NULL stands for it.  So a NULL indication is care
     without funding.
+
+    A stretch of care, however long, adds only the changes where it begins and
+    ends; running sums per location and label turn these into months.  So nothing
+    is held for each client and month.
     """
     runs = client_state_history(src, s).filter(F.col("fromDate") <= s.as_of_col())
     last = F.least(F.coalesce("toDate", s.as_of_col()), s.as_of_col())
-    months = F.sequence(F.trunc("fromDate", "month"), F.trunc("last", "month"), F.expr("interval 1 month"))
-    per_month = (
-        runs.withColumn("last", last)
-        .withColumn("month", F.explode(months))
-        .withColumn(
-            "days",
-            F.datediff(F.least("last", F.last_day("month")), F.greatest("fromDate", F.col("month"))) + 1,
-        )
+    place = ["locationObjectId", "indication"]
+    stretches = (
+        runs.select(KEY, "fromDate", last.alias("last"), "indications", F.explode_outer("locationObjectIds").alias(place[0]))
+        .select(KEY, "fromDate", "last", place[0], F.explode_outer("indications").alias(place[1]))
+        .withColumn("before", F.lag("last").over(Window.partitionBy(KEY, *place).orderBy("fromDate")))
+    )
+
+    def change(day: Column, running: int, days: Column, clients: int) -> Column:
+        values = {"running": F.lit(running), "days": days, "clients": F.lit(clients)}
+        return F.struct(F.trunc(day, "month").alias("month"), *[v.cast("long").alias(n) for n, v in values.items()])
+
+    # care that runs on a day counts for its whole month, less the days before it began or after it ended
+    begin, end, none = F.col("fromDate"), F.date_add("last", 1), F.lit(0)
+    # a client that was here earlier in the month is new only in the next one
+    counted = F.trunc("before", "month") == F.trunc(begin, "month")
+    changes = F.array(
+        change(begin, 1, 1 - F.dayofmonth(begin), 0),
+        change(end, -1, F.dayofmonth(end) - 1, 0),
+        change(F.when(counted, F.add_months(begin, 1)).otherwise(begin), 0, none, 1),
+        change(F.add_months("last", 1), 0, none, -1),
     )
+    in_order = Window.partitionBy(*place).orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), F.col("month"))
     return (
-        per_month.select(KEY, "month", "days", "indications", F.explode_outer("locationObjectIds").alias("locationObjectId"))
-        .select(KEY, "month", "days", "locationObjectId", F.explode_outer("indications").alias("indication"))
-        .groupBy("month", "locationObjectId", "indication")
-        .agg(F.sum("days").cast("bigint").alias("careDays"), F.count_distinct(KEY).alias("clients"))
+        stretches.select(*place, F.inline(changes))
+        .groupBy(*place, "month")
+        .agg(*[F.sum(c).alias(c) for c in ("running", "days", "clients")])
+        .select(
+            *place,
+            F.col("month").alias("since"),
+            until.alias("until"),
+            F.sum("running").over(in_order).alias("running"),
+            "days",
+            F.sum("clients").over(in_order).alias("clients"),
+        )
+        .filter("clients > 0")
+        .withColumn("month", F.explode(F.sequence("since", "until", F.expr("interval 1 month"))))
+        .withColumn("days", F.when(F.col("month") == F.col("since"), F.col("days")).otherwise(0))
+        .select(
+            "month",
+            *place,
+            (F.col("running") * F.dayofmonth(F.last_day("month")) + F.col("days")).alias("careDays"),
+            "clients",
+        )
     )
 
 

@@ -38,3 +38,10 @@ def test_scans_read_only_needed_columns(spark):
 def test_enrichment_scans_clients_once(spark):
     text = plan_text(jobs.enrich_with_client_info(spark, compare.data_dir("sf0.001")))
     assert text.count("care_recipients.parquet") == 1
+
+
+def test_care_days_keep_nothing_per_client_and_month(spark):
+    text = plan_text(jobs.care_days_per_month(spark, compare.data_dir("sf0.001")))
+    keys = [line.split("keys=[")[1].split("]")[0] for line in text.splitlines() if "Aggregate(keys=[" in line]
+    assert any("month#" in k for k in keys)
+    assert not any("month#" in k and "clientObjectId#" in k for k in keys)
