@@ -12,9 +12,12 @@ from carelens.settings import DEFAULT, Settings
 from carelens.sources.tables import SourceTables
 
 KEY = "clientObjectId"
-AT = (KEY, "monthEnd")
 #: Days over which notifications are counted.
 RECENT_DAYS = 90
+#: Tables whose periods are looked at on every month end.
+PERIOD_TABLES = ("care_allocations", "location_assignments", "care_orders", "employee_relations", "careplans")
+#: Periods that one task turns into months.
+PERIODS_PER_TASK = 100_000
 
 
 def at_month_ends(rows: DataFrame, begin: Column, end: Column, s: Settings) -> DataFrame:
@@ -30,7 +33,7 @@ def at_month_ends(rows: DataFrame, begin: Column, end: Column, s: Settings) -> D
 
 
 def _known_care(src: SourceTables, s: Settings) -> DataFrame:
-    """Clients in care at each month end, with the days since that care began, from what was entered by then.
+    """Periods in which a client's running episode began on ``since``, by what was entered at the time.
 
     A client's episodes are formed anew only for months in which allocations were
     entered, from all that were known by then, and hold until the next such month.
@@ -42,17 +45,15 @@ def _known_care(src: SourceTables, s: Settings) -> DataFrame:
         .groupBy(KEY, "dateBegin", "dateEnd")
         .agg(F.last_day(F.min("createdAt")).alias("known"))
     )
-    in_order = Window.partitionBy(KEY).orderBy("since")
-    versions = entered.select(KEY, F.col("known").alias("since")).distinct()
-    versions = versions.withColumn("next", F.lead("since").over(in_order))
-    known = entered.join(versions.select(KEY, "since"), KEY).filter("known <= since")
-    keys = [KEY, "since"]
-    episodes = covered_segments(day_events(known, keys, begin, F.date_add(end, 1)), keys).join(versions, keys)
-    first = F.greatest("segBegin", "since")
+    in_order = Window.partitionBy(KEY).orderBy("version")
+    versions = entered.select(KEY, F.col("known").alias("version")).distinct()
+    versions = versions.withColumn("next", F.lead("version").over(in_order))
+    known = entered.join(versions, KEY).filter("known <= version")
+    keys = [KEY, "version", "next"]
+    episodes = covered_segments(day_events(known, keys, begin, F.date_add(end, 1)), keys)
+    first = F.greatest("segBegin", "version")
     last = F.least(F.date_sub("segEnd", 1), F.date_sub("next", 1))
-    return at_month_ends(episodes, first, last, s).select(
-        *AT, (F.datediff("monthEnd", "segBegin") + 1).alias("daysInCare")
-    )
+    return episodes.select(KEY, first.alias("begin"), last.alias("end"), F.col("segBegin").alias("since"))
 
 
 def client_month_features(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
@@ -61,31 +62,53 @@ def client_month_features(src: SourceTables, s: Settings = DEFAULT) -> DataFrame
     Care, care plans and notifications count only if they had been entered by then,
     so a model trained on past months sees no more than it will in the present one.
 
+    Each client's periods are brought together first and turned into months where
+    they then lie, so what is shuffled does not grow with the length of periods.
+
     Columns: clientObjectId, monthEnd, daysInCare (since the running episode began),
     locationObjectIds and indications (main places of stay and funding labels of
     that day), employees, careplans, notifications (of the last 90 days).
     """
+    def periods(rows: DataFrame, begin: Column, end: Column, **value: str) -> DataFrame:
+        ((name, column),) = value.items()
+        return rows.select(KEY, begin.alias("begin"), end.alias("end"), F.col(column).alias(name))
+
     main = src.table("location_assignments").filter(equals_ci("locationType", s.main_assignment_type))
-    stays = at_month_ends(main, F.col("beginDate"), F.col("endDate"), s)
-    labels = at_month_ends(indication_history(src, s), F.col("startIndicationDate"), F.col("endIndicationDate"), s)
-    staff = at_month_ends(src.table("employee_relations"), F.col("validFrom"), F.col("validTo"), s)
+    labels, staff = indication_history(src, s), src.table("employee_relations")
     plans = src.table("careplans").filter("beginDate IS NOT NULL AND createdAt IS NOT NULL")
-    plans = at_month_ends(plans, F.greatest("beginDate", F.to_date("createdAt")), F.col("endDate"), s)
+    plan_begin = F.greatest("beginDate", F.to_date("createdAt"))
     created, received = F.to_date("createdAt"), F.to_date("receivedAt")
     recent = src.table("client_notifications").filter("createdAt IS NOT NULL AND receivedAt IS NOT NULL").distinct()
-    recent = at_month_ends(recent, F.greatest(created, received), F.date_add(created, RECENT_DAYS - 1), s)
-
-    none = F.lit(0).cast("long")
-    features = (
-        (stays, F.array_sort(F.collect_set("locationObjectId")), "locationObjectIds", F.array().cast("array<bigint>")),
-        (labels, F.array_sort(F.collect_set("indication")), "indications", F.array().cast("array<string>")),
-        (staff, F.count_distinct("employeeObjectId"), "employees", none),
-        (plans, F.count_distinct("objectId"), "careplans", none),
-        (recent, F.count(F.lit(1)), "notifications", none),
+    recent = recent.groupBy(
+        KEY, F.greatest(created, received).alias("begin"), F.date_add(created, RECENT_DAYS - 1).alias("end")
     )
-    found = _known_care(src, s)
-    for rows, value, name, otherwise in features:
-        found = found.join(rows.groupBy(*AT).agg(value.alias(name)), list(AT), "left").withColumn(
-            name, F.coalesce(name, otherwise)
+
+    known = _known_care(src, s)
+    for more in (
+        periods(main, F.col("beginDate"), F.col("endDate"), location="locationObjectId"),
+        periods(labels, F.col("startIndicationDate"), F.col("endIndicationDate"), indication="indication"),
+        periods(staff, F.col("validFrom"), F.col("validTo"), employee="employeeObjectId"),
+        periods(plans, plan_begin, F.col("endDate"), careplan="objectId"),
+        recent.agg(F.count(F.lit(1)).alias("received")),
+    ):
+        known = known.unionByName(more, allowMissingColumns=True)
+    tasks = sum(src.table(t).count() for t in PERIOD_TABLES) // PERIODS_PER_TASK
+    tasks = max(tasks, src.spark.sparkContext.defaultParallelism)
+    per_client = known.filter(F.col(KEY).isNotNull()).repartition(tasks, KEY)
+
+    def different(name: str) -> Column:
+        return F.size(F.collect_set(name)).cast("long")
+
+    return (
+        at_month_ends(per_client, F.col("begin"), F.col("end"), s)
+        .groupBy(KEY, "monthEnd")
+        .agg(
+            (F.datediff("monthEnd", F.min("since")) + 1).alias("daysInCare"),
+            F.array_sort(F.collect_set("location")).alias("locationObjectIds"),
+            F.array_sort(F.collect_set("indication")).alias("indications"),
+            different("employee").alias("employees"),
+            different("careplan").alias("careplans"),
+            F.coalesce(F.sum("received"), F.lit(0)).cast("long").alias("notifications"),
         )
-    return found
+        .filter("daysInCare IS NOT NULL")
+    )

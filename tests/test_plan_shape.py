@@ -45,3 +45,9 @@ def test_care_days_keep_nothing_per_client_and_month(spark):
     keys = [line.split("keys=[")[1].split("]")[0] for line in text.splitlines() if "Aggregate(keys=[" in line]
     assert any("month#" in k for k in keys)
     assert not any("month#" in k and "clientObjectId#" in k for k in keys)
+
+
+def test_monthly_features_are_shuffled_as_periods(spark):
+    text = plan_text(jobs.client_month_features(spark, compare.data_dir("sf0.001")))
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not any("monthEnd#" in line for line in shuffles)
