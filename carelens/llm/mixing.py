@@ -145,14 +145,18 @@ def mix(
     )
 
 
-def training_sequence(docs: DataFrame, schedules, total_share: float, max_repeats: int) -> DataFrame:
-    """The documents as trained on: ``mix`` carried out, with the columns of ``docs``.
+def in_training_order(mixed: DataFrame) -> DataFrame:
+    """Carry out a plan of ``mix``: one row per use of a document, range-sorted by its training position.
 
-    A document has one row per use, and rows are range-sorted by position.  Written
-    to files, they keep that order (see ``sharding.in_written_order``).
+    ``positions`` gives way to ``use`` (a document's uses, numbered from 0) and
+    ``position``.  Written to files, rows keep their order (see ``sharding.in_written_order``).
     """
+    uses = mixed.select(*[c for c in mixed.columns if c != "positions"], F.posexplode("positions").alias("use", "position"))
+    return uses.orderBy("position", "doc_id")
+
+
+def training_sequence(docs: DataFrame, schedules, total_share: float, max_repeats: int) -> DataFrame:
+    """The documents as trained on: ``mix`` carried out by ``in_training_order``, with the columns of ``docs``."""
     whole = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("document"))
-    uses = mix(whole, schedules, total_share, max_repeats).select(
-        "document", "doc_id", F.explode("positions").alias("position")
-    )
-    return uses.orderBy("position", "doc_id").select("document.*")
+    mixed = mix(whole, schedules, total_share, max_repeats).select("document", "doc_id", "positions")
+    return in_training_order(mixed).select("document.*")

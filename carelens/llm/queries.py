@@ -42,11 +42,34 @@ QUALITY_THRESHOLD = 0.3
 CURRICULUM = (((0.0, 6.0), (1.0, 4.0)), ((0.0, 2.0), (1.0, 2.0)), ((0.0, 0.5), (1.0, 1.5)))
 
 
-def training_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Words each document gives to a mix of one and a half times the corpus, and when it is used."""
-    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source")
+def training_mix(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Words each document gives to a mix of one and a half times the corpus, and when it is used.
+
+    The mix itself, one row per use in training order, is saved to ``target`` or
+    a new folder; words and positions are those of the uses found there.
+    """
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "source", F.xxhash64("text").alias("text_hash"))
     mixed = mixing.mix(docs, CURRICULUM, total_share=1.5, max_repeats=2)
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    sequence = mixing.in_training_order(mixed.select(*docs.columns, "positions"))
+    folder = target or run_folder(spark, "mix")
+    sequence.write.parquet(folder, compression="zstd")
+
+    # rows that are repeated in the table share their positions, so each has every use once
+    found = (
+        spark.read.schema(sequence.schema)
+        .parquet(folder)
+        .groupBy(F.col("doc_id").alias("id"), F.col("source").alias("of"), F.col("text_hash").alias("hash"))
+        .agg(F.array_sort(F.collect_set(F.struct("use", "position"))).alias("uses"))
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of"))
+    positions = F.coalesce("uses.position", F.array().cast("array<double>"))
+    return (
+        mixed.drop("positions")
+        .join(found, same & (F.col("text_hash") == F.col("hash")), "left")
+        .withColumn("positions", positions)
+        .withColumn("taken", F.size("positions") * F.col("size"))
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    )
 
 
 def byte_balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 import xxhash
 
-from carelens.llm import line_dedup, mixing, sharding, simhash
+from carelens.llm import line_dedup, mixing, queries, sharding, simhash
 from carelens.llm.perfect_hash import PerfectHash
 
 SCHEMA = "doc_id long, text string, source string, size int, shard string, fingerprint string"
@@ -235,3 +235,14 @@ def test_documents_without_an_id_are_mixed_one_by_one(spark):
     got = mixing.mix(docs, [((0, 1), (1, 1))], 1.5, 2).collect()
     assert {len(g.positions) for g in got} == {1, 2}
     assert sum(g.taken for g in got) == pytest.approx(1.5 * 5 * 400, rel=0.05)
+
+
+def test_training_mix_saves_what_it_reports_in_training_order(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.training_mix(spark, str(tmp_path), f"{tmp_path}/mix").collect()
+    assert len(got) == docs.count()
+    saved = sharding.in_written_order(spark.read.parquet(f"{tmp_path}/mix")).orderBy("__file", "__row").collect()
+    assert [r.position for r in saved] == sorted(p for g in got for p in g.positions)
+    words = sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text)) for r in saved)
+    assert words == sum(g.taken for g in got) > 0
+    assert all(g.taken == len(g.positions) * g.size for g in got)
