@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.plans.cohorts import PAIR_LISTINGS, cohort_sides, pair_up
 from carelens.publish import DATASETS, Dataset, reference_date, save_dataset
 from carelens.settings import DEFAULT, Settings
 from carelens.sources.tables import SourceTables
@@ -31,6 +32,28 @@ def row_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
     return both.groupBy(*older.columns).agg(F.sum("__copies").alias("copies")).filter("copies <> 0")
 
 
+def _seen(older: DataFrame, newer: DataFrame, before: str, after: str) -> DataFrame:
+    """The distinct rows of two tables, with 1 or 0 for whether the older and the newer one have each."""
+    yes, no = F.lit(1).cast("long"), F.lit(0).cast("long")
+    both = older.withColumns({before: yes, after: no}).unionByName(newer.withColumns({before: no, after: yes}))
+    return both.groupBy(*older.columns).agg(F.max(before).alias(before), F.max(after).alias(after))
+
+
+def pair_changes(older: tuple[DataFrame, DataFrame], newer: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """``row_changes`` between what ``pair_up`` makes of the distinct rows of two older and of two newer tables.
+
+    Each side is compared first, so every pair tells by itself whether it was
+    added or removed: the pairs, which may be many more than the rows of both
+    sides, are never grouped.
+    """
+    pairs = pair_up(
+        _seen(older[0], newer[0], "__before", "__after"), _seen(older[1], newer[1], "__care_before", "__care_after")
+    )
+    copies = F.expr("__after * __care_after - __before * __care_before")
+    counts = ("__before", "__after", "__care_before", "__care_after")
+    return pairs.withColumn("copies", copies).drop(*counts).filter("copies <> 0")
+
+
 def apply_changes(older: DataFrame, changes: DataFrame) -> DataFrame:
     """The newer table, from the older one and the ``row_changes`` between them."""
     counted = older.withColumn("copies", F.lit(1).cast("long")).unionByName(changes)
@@ -59,7 +82,12 @@ def dataset_changes(
     def compare(dataset: Dataset) -> None:
         saved_at = {day: save_dataset(src, s.with_(as_of=day), dataset, folder) for day in {from_date, to_date}}
         older = saved_at[from_date]
-        changes, path = row_changes(older, saved_at[to_date]), f"{folder}/{dataset.__name__}/changes"
+        if dataset in PAIR_LISTINGS:
+            sides = (cohort_sides(src, s.with_(as_of=day), PAIR_LISTINGS[dataset]) for day in (from_date, to_date))
+            changes = pair_changes(*sides).select(*older.columns, "copies")
+        else:
+            changes = row_changes(older, saved_at[to_date])
+        path = f"{folder}/{dataset.__name__}/changes"
         changes.write.parquet(path)
         counts = (
             src.spark.read.schema(changes.schema)

@@ -6,9 +6,10 @@ not overlap, and a NULL client id matches a NULL client id.
 
 Scale notes.  The pair listing (``clients_at``) deduplicates each side before
 the client join, so its output is exactly the distinct result and no repeated
-input row multiplies it.  The census and totals never build the pairs at all:
-they semi-join the distinct (location, client) set against the distinct set of
-clients in care, then count.
+input row multiplies it; rows without a client, which all match each other, are
+spread over many tasks (``pair_up``).  The census and totals never build the
+pairs at all: they semi-join the distinct (location, client) set against the
+distinct set of clients in care, then count.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from carelens.settings import DEFAULT, Settings
 from carelens.sources.tables import SourceTables
 
 KEY = "clientObjectId"
+#: Parts over which the assignments without a client are spread when they meet their periods of care.
+PARTS = 64
 
 
 def all_clients(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
@@ -63,10 +66,29 @@ def main_assignments(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
 # -- cohort building blocks --------------------------------------------------
 
 def _assigned(src: SourceTables, s: Settings, locations: DataFrame, id_col: str, name_col: str, out_name: str) -> DataFrame:
-    """Distinct running main assignments at the given locations, with the name."""
+    """Running main assignments at the given locations, with the name."""
     locs = locations.select(F.col(id_col).alias("__lid"), F.col(name_col).alias(out_name)).distinct()
     ma = main_assignments(src, s)
-    return inner_join_on(ma, locs, "locationObjectId", "__lid").drop("__lid").distinct()
+    return inner_join_on(ma, locs, "locationObjectId", "__lid").drop("__lid")
+
+
+def pair_up(assigned: DataFrame, care: DataFrame) -> DataFrame:
+    """Each assignment with each period of care of the same client, NULL matching NULL.
+
+    Rows without a client all match each other, so their pairs grow with the
+    square of the table.  Those assignments are dealt over ``PARTS`` parts, and
+    each part meets a copy of those periods of care, so no task makes all pairs.
+    """
+    unknown = F.col(KEY).isNull()
+    part = F.when(unknown, F.pmod(F.xxhash64(*assigned.columns), F.lit(PARTS)).cast("int")).otherwise(0)
+    parts = F.when(unknown, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    copied = care.withColumn("__care_part", F.explode(parts)).withColumnRenamed(KEY, "__care_client")
+    same = F.col(KEY).eqNullSafe(F.col("__care_client")) & (F.col("__part") == F.col("__care_part"))
+    return assigned.withColumn("__part", part).join(copied, same, "inner").drop("__part", "__care_part", "__care_client")
+
+
+def _care_periods(src: SourceTables, s: Settings) -> DataFrame:
+    return clients_in_care(src, s).select(KEY, "startCareDate", "endCareDate")
 
 
 def clients_at(
@@ -84,8 +106,7 @@ def clients_at(
     (allocation, assignment) pair of a client counts.
     """
     assigned = _assigned(src, s, locations, id_col, name_col, out_name)
-    care = clients_in_care(src, s).select(F.col(KEY).alias("__care_client"), "startCareDate", "endCareDate").distinct()
-    return assigned.join(care, F.col(KEY).eqNullSafe(F.col("__care_client")), "inner").select(
+    return pair_up(assigned.distinct(), _care_periods(src, s).distinct()).select(
         KEY, "startCareDate", "endCareDate", "locationObjectId", out_name, "startLocationDate", "endLocationDate"
     )
 
@@ -110,6 +131,11 @@ def cohort_clients(src: SourceTables, s: Settings, cohort: str) -> DataFrame:
     return clients_at(src, s, locs, id_col, name_col, out)
 
 
+def cohort_sides(src: SourceTables, s: Settings, cohort: str) -> tuple[DataFrame, DataFrame]:
+    """The assignments and periods of care whose distinct rows, paired up, are a cohort's pair listing."""
+    return _assigned(src, s, *_cohort_locations(src, s, cohort)), _care_periods(src, s)
+
+
 def cohort_client_locations(src: SourceTables, s: Settings, cohort: str, distinct: bool = True) -> DataFrame:
     """Distinct (clientObjectId, locationObjectId, <name>) of a cohort.
 
@@ -156,6 +182,15 @@ def clients_at_locations(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     return cohort_clients(src, s, "all")
 
 
+#: The cohort of each dataset that is a pair listing.
+PAIR_LISTINGS = {
+    residential_clients: "residential",
+    home_care_clients: "home_care",
+    psychogeriatric_clients: "psychogeriatric",
+    clients_at_locations: "all",
+}
+
+
 def clients_per_ward(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     return census(src, s, "residential")
 
