Monthly client features: work out what is known only when it changes

Symptom: client_month_features spent most of its CPU time on grouping one row per period and month, and spilled while doing so.
Evidence: On the tenfold tables one stage took 109 of about 125 CPU seconds and spilled 424 MB; all other stages together were small.
Fix: A client's periods are put together only at month ends where one of them begins to count or stops; the result is repeated for the months between. Notifications are a running sum.
Effect: at 1 GB of input CPU 2288 -> 1146 s, shuffle 2.12 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 11446 -> 5069 s, shuffle 12.88 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2098 -> 1416 s, shuffle 2.01 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 2215 -> 2181 MB.

@@ -56,6 +56,53 @@ def _known_care(src: SourceTables, s: Settings) -> DataFrame:
     return episodes.select(KEY, first.alias("begin"), last.alias("end"), F.col("segBegin").alias("since"))
 
 
+def _states(periods: DataFrame) -> DataFrame:
+    """What is known about clients in care from one month end (``month``) until the ``next`` at which it may differ.
+
+    A period counts from the first month end that it reaches (``first``) to the
+    one before ``after`` (NULL: open).  A client's periods are put together only
+    at month ends where one of them begins to count or no longer does.
+
+    Notifications come too often for that: their number is a running sum.
+    """
+    of_client = Window.partitionBy(KEY)
+    in_order = of_client.orderBy("month")
+    lasting = F.col("received").isNull()
+    begins, ends = (F.collect_set(F.when(lasting, F.col(c))).over(of_client) for c in ("first", "after"))
+    changes = F.filter("changes", lambda m: (m >= F.col("first")) & (F.col("after").isNull() | (m <= F.col("after"))))
+    counts = F.col("after").isNull() | (F.col("month") < F.col("after"))
+
+    def different(name: str) -> Column:
+        return F.collect_set(F.when(counts, F.col(name)))
+
+    state = F.struct("since", "locationObjectIds", "indications", "employees", "careplans")
+    return (
+        periods.withColumns({"first": F.last_day("begin"), "after": F.last_day(F.date_add("end", 1))})
+        .filter("first < after OR (first IS NOT NULL AND after IS NULL)")
+        .withColumn("changes", F.array_union(begins, ends))
+        .withColumn("month", F.explode(F.when(lasting, changes).otherwise(F.array("first", "after"))))
+        .groupBy(KEY, "month")
+        .agg(
+            F.bool_or(lasting).alias("changed"),
+            F.min(F.when(counts, F.col("since"))).alias("since"),
+            F.array_sort(different("location")).alias("locationObjectIds"),
+            F.array_sort(different("indication")).alias("indications"),
+            F.size(different("employee")).cast("long").alias("employees"),
+            F.size(different("careplan")).cast("long").alias("careplans"),
+            F.sum(F.when(counts, F.col("received")).otherwise(-F.col("received"))).alias("more"),
+        )
+        .select(
+            KEY,
+            "month",
+            F.lead("month").over(in_order).alias("next"),
+            F.last(F.when(F.col("changed"), state), ignorenulls=True).over(in_order).alias("state"),
+            F.coalesce(F.sum("more").over(in_order), F.lit(0)).alias("notifications"),
+        )
+        .select(KEY, "month", "next", "state.*", "notifications")
+        .filter("since IS NOT NULL")
+    )
+
+
 def client_month_features(src: SourceTables, s: Settings = DEFAULT) -> DataFrame:
     """One row per client and month end in care, with what was known when that month ended.
 
@@ -64,6 +111,7 @@ def client_month_features(src: SourceTables, s: Settings = DEFAULT) -> DataFrame
 
     Each client's periods are brought together first and turned into months where
     they then lie, so what is shuffled does not grow with the length of periods.
+    What stays the same for months is worked out once and then repeated for each.
 
     Columns: clientObjectId, monthEnd, daysInCare (since the running episode began),
     locationObjectIds and indications (main places of stay and funding labels of
@@ -95,20 +143,13 @@ def client_month_features(src: SourceTables, s: Settings = DEFAULT) -> DataFrame
     tasks = sum(src.table(t).count() for t in PERIOD_TABLES) // PERIODS_PER_TASK
     tasks = max(tasks, src.spark.sparkContext.defaultParallelism)
     per_client = known.filter(F.col(KEY).isNotNull()).repartition(tasks, KEY)
-
-    def different(name: str) -> Column:
-        return F.size(F.collect_set(name)).cast("long")
-
-    return (
-        at_month_ends(per_client, F.col("begin"), F.col("end"), s)
-        .groupBy(KEY, "monthEnd")
-        .agg(
-            (F.datediff("monthEnd", F.min("since")) + 1).alias("daysInCare"),
-            F.array_sort(F.collect_set("location")).alias("locationObjectIds"),
-            F.array_sort(F.collect_set("indication")).alias("indications"),
-            different("employee").alias("employees"),
-            different("careplan").alias("careplans"),
-            F.coalesce(F.sum("received"), F.lit(0)).cast("long").alias("notifications"),
-        )
-        .filter("daysInCare IS NOT NULL")
+    return at_month_ends(_states(per_client), F.col("month"), F.date_sub("next", 1), s).select(
+        KEY,
+        "monthEnd",
+        (F.datediff("monthEnd", "since") + 1).alias("daysInCare"),
+        "locationObjectIds",
+        "indications",
+        "employees",
+        "careplans",
+        "notifications",
     )
