Admission stream: find the distinct rows of a batch once

Symptom: admission_notifications_stream removed copies from the same batch again for every step that used it, and joined old and new times in several rounds.
Evidence: On sf0.1 it ran 356 stages and shuffled 72 MB; on the tenfold tables it shuffled 728 MB.
Fix: The distinct rows of a batch are kept while it is worked on. One aggregation finds each client's newest admission, and one join picks the rows at that time from the stored rows and the history.
Effect: at 1 GB of input CPU 1554 -> 1141 s, shuffle 7.34 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 19.28 -> 12.29 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 4991 -> 3292 s, shuffle 43.97 -> 31.80 GB, spill 0.00 -> 0.00 GB, read 115.61 -> 73.58 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 503 -> 306 MB; with hot keys, at 1 GB of input CPU 1224 -> 1364 s, shuffle 7.15 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 19.23 -> 12.28 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 203 MB.

@@ -37,11 +37,12 @@ def read_feed(spark: SparkSession, landing_dir: str, files_per_batch: int | None
     return r.parquet(landing_dir)
 
 
-def _run(feed: DataFrame, handle, checkpoint_dir: str) -> None:
-    """Give each available batch to ``handle``, kept at hand while it is worked on."""
+def _run(feed: DataFrame, handle, checkpoint_dir: str, distinct: bool = False) -> None:
+    """Give each available batch, or its distinct rows, to ``handle``, kept at hand while it is worked on."""
 
     def kept(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*COLUMNS).persist()
+        batch = batch.select(*COLUMNS)
+        batch = (batch.distinct() if distinct else batch).persist()
         try:
             handle(batch)
         finally:
@@ -98,10 +99,10 @@ def maintain_admission_notifications(
 
     * new distinct rows are appended to the history; only the months the batch
       touches are read to recognise redelivered copies;
-    * a client whose newest admission time does not move keeps its stored rows
-      plus the batch's rows at that time;
-    * a client whose newest admission time moves gets the history's rows at the
-      new time, read from the batch's months only;
+    * the newest admission time of each client in the touched buckets is that of
+      its stored rows or of an admission in the batch;
+    * the rows at that time are stored ones or lie in the history's months that
+      the batch touches, so only these are read;
     * the touched client buckets of the target are rewritten.
 
     Late rows count whenever they arrive, and a batch costs the touched buckets
@@ -113,38 +114,25 @@ def maintain_admission_notifications(
     key = "clientObjectId"
 
     def upsert(batch: DataFrame) -> None:
-        rows = batch.filter(F.col(key).isNotNull()).dropDuplicates()
+        rows = batch.filter(F.col(key).isNotNull())
         months = append_new_rows(rows.withColumn("month", _month("createdAt")), history, "month")
         if not months:
             return
-        rows = rows.withColumn("bucket", bucket_of(key, buckets))
-        touched = [r[0] for r in rows.select("bucket").distinct().collect()]
-        old = target.read(touched)
-        clients = rows.select(F.col(key).alias("__c")).distinct()
-        stored = old.groupBy(F.col(key).alias("__c")).agg(F.max("createdAt").alias("__old"))
-        arrived = (
-            rows.filter(F.col("notificationTypeObjectId") == s.admission_type)
-            .groupBy(F.col(key).alias("__c"))
-            .agg(F.max("createdAt").alias("__new"))
+        touched = [r[0] for r in rows.select(bucket_of(key, buckets)).distinct().collect()]
+        stored = target.read(touched).select(*COLUMNS)
+        arrived = rows.filter(F.col("notificationTypeObjectId") == s.admission_type)
+        newest = (
+            stored.select(key, "createdAt")
+            .unionByName(arrived.select(key, "createdAt"))
+            .groupBy(key)
+            .agg(F.max("createdAt").alias("createdAt"))
         )
-        times = clients.join(stored, "__c", "left").join(arrived, "__c", "left")
-        moves = F.col("__new").isNotNull() & (F.col("__old").isNull() | (F.col("__new") > F.col("__old")))
-        times = times.withColumn("__moves", moves)
+        # the history holds this batch by now, and with it every row at a time that has just become the newest
+        known = read_or_empty(spark, history, BY_MONTH).filter(F.col("month").isin(months)).select(*COLUMNS)
+        current = stored.unionByName(known).join(newest, [key, "createdAt"], "left_semi").distinct()
+        target.replace(current.withColumn("bucket", bucket_of(key, buckets)), touched)
 
-        at_time = (F.col(key) == F.col("__c")) & (F.col("createdAt") == F.col("__t"))
-        stay = times.filter(~F.col("__moves") & F.col("__old").isNotNull()).select("__c", F.col("__old").alias("__t"))
-        kept = old.unionByName(rows).join(stay, at_time, "left_semi").dropDuplicates()
-
-        # a new newest time is the time of a row of this batch, so it lies in
-        # one of the batch's months
-        moved = times.filter(F.col("__moves")).select("__c", F.col("__new").alias("__t"))
-        known = read_or_empty(spark, history, BY_MONTH).filter(F.col("month").isin(months))
-        fresh = known.join(moved, at_time, "left_semi").select(*COLUMNS, bucket_of(key, buckets).alias("bucket"))
-
-        others = old.join(clients, F.col(key) == F.col("__c"), "left_anti")
-        target.replace(others.unionByName(kept).unionByName(fresh), touched)
-
-    _run(read_feed(spark, landing_dir, files_per_batch), upsert, checkpoint_dir)
+    _run(read_feed(spark, landing_dir, files_per_batch), upsert, checkpoint_dir, distinct=True)
     return target.read().select("clientObjectId", "createdAt", "title", "subtitle")
 
 

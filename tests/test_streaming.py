@@ -59,6 +59,23 @@ def test_admissions_keep_distinct_rows_that_look_alike(spark, tmp_path):
     assert out == collections.Counter({(3, _ts(7), "same"): 2})
 
 
+def test_admissions_work_out_distinct_rows_once_a_batch(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def seen(batch, path, part_col, append=history.append_new_rows):
+        plans.append(batch._jdf.queryExecution().optimizedPlan().toString().partition("InMemoryRelation"))
+        return append(batch, path, part_col)
+
+    monkeypatch.setattr(notifications, "append_new_rows", seen)
+    admitted = _note(1, ADMISSION, _ts(10), _ts(11), "A")
+    odd = [_note(None, ADMISSION, _ts(10), _ts(11), "no client"), _note(1, ADMISSION, None, _ts(12), "no time")]
+    out = _admissions(spark, tmp_path, [[admitted, admitted, *odd], [*odd, admitted]])
+    assert out == collections.Counter({(1, _ts(10), "A"): 1})
+    assert len(plans) == 2
+    for above, kept, below in plans:
+        assert kept and "Aggregate" not in above and "Aggregate" in below
+
+
 def _doc(oid, client, updated, filename, tags=(14,)):
     return (oid, client, 50, filename, None, 1, updated, list(tags))
 
